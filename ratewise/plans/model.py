@@ -9,7 +9,7 @@ from ratewise.operators import scoring as sc
 from ratewise.operators.indexing import ranked_lists
 from ratewise.operators.stores import upsert_store
 from ratewise.plans.reviews import CLEAN_REVIEWS_SQL, SPLIT_NAME_SQL, clean
-from ratewise.plans.stores import store
+from ratewise.plans.stores import CURRENT_STORE_SQL, store
 from ratewise.session import run_dir
 from ratewise.sources.model import FactorModel, save_model_bundle as _save_bundle
 from ratewise.sources.store import read_store, write_store
@@ -233,3 +233,14 @@ def upsert_recommendation_store(spark: SparkSession, data_dir: str, path: str |
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("user_id", "recommendations", "source")
 
+
+
+UPSERT_RECOMMENDATION_STORE_SQL = f"""
+WITH fresh AS (
+  SELECT user_id, list(product_id ORDER BY rank) AS recommendations FROM ({LABELLED_TOP5_SQL}) GROUP BY user_id
+)
+SELECT user_id, recommendations, 'model' AS source FROM fresh
+UNION ALL
+SELECT user_id, recommendations, 'store' AS source FROM ({CURRENT_STORE_SQL})
+WHERE user_id NOT IN (SELECT user_id FROM fresh)
+"""
