@@ -75,14 +75,21 @@ def parse_whole(c: str | Column) -> Column:
     return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
 
 
+def score_in_range(score: Column) -> Column:
+    """True for 1 <= score <= 5; null and NaN fail.
+
+    Written as one distance test so the parsed score is evaluated once per
+    row: Spark orders NaN above every number, and the subtraction is exact
+    in double precision for any float score.
+    """
+    return F.abs(score.cast("double") - F.lit(3.0)) <= F.lit(2.0)
+
+
 def is_clean(user_id: Column, product_id: Column, score_text: Column, time_text: Column) -> Column:
     """The training job's row rule: all four fields present, score in [1, 5], whole-number time."""
-    score = parse_score(score_text)
     return (
         all_present(user_id, product_id, score_text, time_text)
-        & score.isNotNull()
-        & ~F.isnan(score)
-        & score.between(1.0, 5.0)
+        & score_in_range(parse_score(score_text))
         & parse_whole(time_text).isNotNull()
     )
 

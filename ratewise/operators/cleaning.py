@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.reviews import (
     all_present,
+    is_clean,
     parse_decimal,
     parse_score,
     parse_whole,
@@ -59,8 +60,14 @@ def clean_reviews(export: DataFrame) -> DataFrame:
 
     Repeated rows and repeated (user, product) pairs all stay.
     """
-    typed = filter_score_range(export).withColumn("time", parse_whole("time"))
-    return typed.where(F.col("time").isNotNull()).select(*CLEAN_COLUMNS)
+    keep = is_clean(F.col("user_id"), F.col("product_id"), F.col("score"), F.col("time"))
+    return export.where(keep).select(
+        "review_id",
+        "user_id",
+        "product_id",
+        parse_score("score").alias("score"),
+        parse_whole("time").alias("time"),
+    )
 
 
 def quarantine_reasons(export: DataFrame) -> DataFrame:
