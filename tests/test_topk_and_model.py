@@ -90,7 +90,7 @@ def test_empty_sides_give_no_rows(spark, vectors):
 
 @pytest.fixture(scope="module")
 def small_model(spark):
-    # Made-up two-user, three-product model; product p9 has no label.
+    # Made-up model: product vector 3 has no label and label "cold" has no vector.
     vectors = spark.createDataFrame(
         [
             ("user", 0, [1.0, 0.0]),
