@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, limit: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``limit`` rows.
 
-    The count is one cheap pass; above the limit the join falls back to a
-    shuffle join, where adaptive execution splits skewed partitions.
+    ``rows`` is a known upper bound on its size; without it the rows are
+    counted in one pass. Above the limit the join falls back to a shuffle
+    join, where adaptive execution splits skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df

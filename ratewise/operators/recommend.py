@@ -24,10 +24,14 @@ def recommend_top_n(model_vectors: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def _name(top: DataFrame, queries: DataFrame, items: DataFrame, q_name: str, i_name: str) -> DataFrame:
-    q = queries.select(F.col("id").alias("qid"), F.col("label").alias(q_name))
-    i = items.select(F.col("id").alias("iid"), F.col("label").alias(i_name))
-    return top.join(q, "qid").join(i, "iid")
+def _name(top: DataFrame, model: FactorModel, q_side: str, i_side: str, q_name: str, i_name: str) -> DataFrame:
+    """Replace vector ids by labels, reading only the labels table."""
+    q = model.names(q_side).select(F.col("id").alias("qid"), F.col("label").alias(q_name))
+    i = small_side(
+        model.names(i_side).select(F.col("id").alias("iid"), F.col("label").alias(i_name)),
+        rows=model.side_rows(i_side),
+    )
+    return top.join(i, "iid").join(q, "qid")
 
 
 def labelled_top_n(
@@ -45,20 +49,26 @@ def labelled_top_n(
     """
     user_vecs = model.users() if users is None else users
     product_vecs = model.products()
+    n_users, n_products = model.side_rows(USER), model.side_rows(PRODUCT)
     exclude = None
     if exclude_pairs is not None:
+        product_names = model.names(PRODUCT).select(F.col("label").alias("product_id"), F.col("id").alias("iid"))
         exclude = (
             exclude_pairs.select("user_id", "product_id")
             .distinct()
-            .join(user_vecs.select(F.col("label").alias("user_id"), F.col("id").alias("qid")), "user_id")
-            .join(
-                small_side(product_vecs.select(F.col("label").alias("product_id"), F.col("id").alias("iid"))),
-                "product_id",
-            )
+            .join(small_side(product_names, rows=n_products), "product_id")
+            .join(model.names(USER).select(F.col("label").alias("user_id"), F.col("id").alias("qid")), "user_id")
             .select("qid", "iid")
         )
-    top = top_k(user_vecs.select("id", "features"), product_vecs.select("id", "features"), n, exclude=exclude)
-    named = _name(top, user_vecs, product_vecs, "user_id", "product_id")
+    top = top_k(
+        user_vecs.select("id", "features"),
+        product_vecs.select("id", "features"),
+        n,
+        exclude=exclude,
+        query_rows=None if users is not None else n_users,
+        item_rows=n_products,
+    )
+    named = _name(top, model, USER, PRODUCT, "user_id", "product_id")
     return named.select(
         "user_id", "rank", "product_id", F.col("score").cast("float").alias("predicted_score")
     )
@@ -67,8 +77,14 @@ def labelled_top_n(
 def top_users_for_product(model: FactorModel, n: int = 5) -> DataFrame:
     """For each labelled product, the ``n`` labelled users predicted to rate it highest."""
     products, users = model.products(), model.users()
-    top = top_k(products.select("id", "features"), users.select("id", "features"), n)
-    named = _name(top, products, users, "product_id", "user_id")
+    top = top_k(
+        products.select("id", "features"),
+        users.select("id", "features"),
+        n,
+        query_rows=model.side_rows(PRODUCT),
+        item_rows=model.side_rows(USER),
+    )
+    named = _name(top, model, PRODUCT, USER, "product_id", "user_id")
     return named.select(
         "product_id", "rank", "user_id", F.col("score").cast("float").alias("predicted_score")
     )
@@ -78,8 +94,9 @@ def similar_products(model: FactorModel, n: int = 10) -> DataFrame:
     """For each labelled non-zero product vector, the ``n`` most similar other products by cosine."""
     products = model.products().where(F.exists("features", lambda x: x != 0))
     vecs = products.select("id", "features")
-    top = top_k(vecs, vecs, n, cosine=True, skip_self=True)
-    named = _name(top, products, products, "product_id", "similar_product_id")
+    bound = model.side_rows(PRODUCT)
+    top = top_k(vecs, vecs, n, cosine=True, skip_self=True, query_rows=bound, item_rows=bound)
+    named = _name(top, model, PRODUCT, PRODUCT, "product_id", "similar_product_id")
     return named.select("product_id", "rank", "similar_product_id", F.col("score").alias("similarity"))
 
 

@@ -36,7 +36,7 @@ def predict(reviews: DataFrame, model: FactorModel) -> DataFrame:
     side is joined by shuffle, where no single user dominates.
     """
     users = _vectors(model, "user", "user_id", "_u")
-    products = small_side(_vectors(model, "product", "product_id", "_p"))
+    products = small_side(_vectors(model, "product", "product_id", "_p"), rows=model.side_rows("product"))
     joined = reviews.join(products, "product_id").join(users, "user_id")
     return joined.withColumn("prediction", dot(F.col("_u"), F.col("_p"))).drop("_u", "_p")
 
@@ -97,7 +97,8 @@ def cold_start_report(clean: DataFrame, model: FactorModel) -> DataFrame:
     """How many clean reviews the model can score, and how many are cold on each side."""
     users = model.labelled("user").select(F.col("label").alias("user_id"), F.lit(True).alias("_hu"))
     products = small_side(
-        model.labelled("product").select(F.col("label").alias("product_id"), F.lit(True).alias("_hp"))
+        model.labelled("product").select(F.col("label").alias("product_id"), F.lit(True).alias("_hp")),
+        rows=model.side_rows("product"),
     )
     flags = clean.join(products, "product_id", "left").join(users, "user_id", "left").select(
         "user_id",

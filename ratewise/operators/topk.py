@@ -42,9 +42,6 @@ CANDIDATE_SCHEMA = T.StructType(
     ]
 )
 
-_LEFT_SCHEMA = "qb int, ib int, id bigint, features array<float>, ex_item bigint"
-
-
 def _stack(cells: np.ndarray) -> np.ndarray:
     return np.vstack([np.asarray(c, dtype=np.float64) for c in cells])
 
@@ -130,6 +127,8 @@ def top_k(
     exclude: DataFrame | None = None,
     cosine: bool = False,
     skip_self: bool = False,
+    query_rows: int | None = None,
+    item_rows: int | None = None,
 ) -> DataFrame:
     """For every query vector, the ``k`` best items: ``qid, rank, iid, score``.
 
@@ -137,11 +136,13 @@ def top_k(
     with unique ids. ``exclude`` holds ``(qid, iid)`` pairs that may not be
     recommended; ``skip_self`` drops the item whose id equals the query id;
     ``cosine`` ranks by cosine similarity instead of dot product. Queries
-    with fewer than ``k`` eligible items get all of them.
+    with fewer than ``k`` eligible items get all of them. ``query_rows`` and
+    ``item_rows`` are optional upper bounds on the input sizes (say, from a
+    cheaper table); given, they size the blocks instead of a count.
     """
     spark = queries.sparkSession
-    n_queries = queries.count()
-    n_items = items.count()
+    n_queries = queries.count() if query_rows is None else query_rows
+    n_items = items.count() if item_rows is None else item_rows
     if n_queries == 0 or n_items == 0 or k <= 0:
         schema = "qid bigint, rank int, iid bigint, score double"
         return spark.createDataFrame([], schema)

@@ -45,6 +45,17 @@ class FactorModel:
     def labelled(self, side: str) -> DataFrame:
         return labelled_vectors(self.vectors, self.labels, side)
 
+    def side_rows(self, side: str) -> int:
+        """Vectors of one side, labelled or not: an upper bound on the labelled ones.
+
+        Counting reads only the ``side`` column of the vectors table.
+        """
+        return self.vectors.where(F.col("side") == side).count()
+
+    def names(self, side: str) -> DataFrame:
+        """``id, label`` pairs of one side, from the labels table alone."""
+        return side_labels(self.labels, side)
+
     def users(self) -> DataFrame:
         return self.labelled(USER)
 

@@ -133,7 +133,8 @@ def score_events(
     ev = _events(records)
     users = model.users().select(F.col("label").alias("user_id"), F.col("features").alias("_u"))
     products = small_side(
-        model.products().select(F.col("label").alias("product_id"), F.col("features").alias("_p"))
+        model.products().select(F.col("label").alias("product_id"), F.col("features").alias("_p")),
+        rows=model.side_rows("product"),
     )
     scored = ev.join(products, "product_id").join(users, "user_id").select(
         "partition",
