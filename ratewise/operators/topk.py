@@ -42,6 +42,7 @@ CANDIDATE_SCHEMA = T.StructType(
     ]
 )
 
+
 def _stack(cells: np.ndarray) -> np.ndarray:
     return np.vstack([np.asarray(c, dtype=np.float64) for c in cells])
 
