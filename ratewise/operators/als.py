@@ -31,7 +31,7 @@ class AlsParams:
     seed: int = 42
     user_blocks: int = 10
     item_blocks: int = 10
-    checkpoint_interval: int = 5
+    checkpoint_interval: int = 10
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
@@ -45,9 +45,10 @@ def require_rows(train: DataFrame) -> None:
 def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     """Fit on ``user_index, product_index, rating`` rows; empty input raises ``ValueError``.
 
-    Iterations checkpoint every ``checkpoint_interval`` steps to the shared
-    checkpoint folder, so long fits do not grow an unbounded lineage and a
-    lost executor recomputes from the last checkpoint.
+    Iterations checkpoint every ``checkpoint_interval`` steps (MLlib's own
+    default of 10) to the shared checkpoint folder, so long fits do not grow
+    an unbounded lineage and a lost executor recomputes from the last
+    checkpoint.
     """
     require_rows(train)
     shared_root(train.sparkSession)

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators.log import check_limit, recent_events, serve_recent_events
+from ratewise.operators.log import check_limit, recent_events, recent_events_in_folder, serve_recent_events
 from ratewise.sources.event_log import read_event_log_dir
 from ratewise.sources.topic import read_record_table_stream
 from ratewise.streaming import queries as sq
@@ -129,3 +131,17 @@ def test_serve_recent_events_validates_limit_text(spark):
     top = recent_events(events, 2).orderBy("rank").select("user_id").collect()
     assert [r["user_id"] for r in top] == ["u2", "u1"]
     assert events.where(F.col("score") == 5).count() == 3
+
+
+def test_recent_events_read_from_a_sink_folder_in_arrival_order(spark, tmp_path):
+    topic, log, ck = str(tmp_path / "topic"), str(tmp_path / "log"), str(tmp_path / "ck")
+    write_records(spark, topic, FIRST)
+    ingest_available(read_record_table_stream(spark, topic), log, ck)
+    old = [f for f in os.listdir(log) if f.startswith("part-")]
+    past = time.time() - 3600
+    for f in old:
+        os.utime(os.path.join(log, f), (past, past))
+    write_records(spark, topic, SECOND)
+    ingest_available(read_record_table_stream(spark, topic), log, ck)
+    got = recent_events_in_folder(read_event_log_dir(spark, log), 4).orderBy("rank").collect()
+    assert [(r["user_id"], r["time"]) for r in got] == [("u1", 100), ("u1", 300), (None, None), ("u1", 100)]
