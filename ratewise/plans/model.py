@@ -230,7 +230,7 @@ def upsert_recommendation_store(spark: SparkSession, data_dir: str, path: str |
     fresh = ranked_lists(rc.labelled_top_n(model(spark, data_dir), 5))
     merged = upsert_store(store(spark, data_dir), fresh)
     target = path or run_dir(spark, "store")
-    merged.write.mode("overwrite").parquet(target)
+    write_store(merged, target)
     return spark.read.parquet(target).select("user_id", "recommendations", "source")
 
 

@@ -17,6 +17,7 @@ from ratewise.operators.events import encode_payloads
 from ratewise.operators.indexing import build_id_dictionary, encode_ids, to_ratings
 from ratewise.operators.scoring import mean_baseline_rmse as _mean_baseline
 from ratewise.operators.scoring import split_ratings as _split_ratings
+from ratewise.session import run_dir
 from ratewise.sources.tables import read_table
 
 
@@ -113,9 +114,14 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(spark, data_dir)
 
 
-def quarantine_bad_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected export row with the first rule it fails."""
-    return cleaning.quarantine_reasons(export(spark, data_dir))
+def quarantine_bad_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean table and, beside it, every rejected row with its first failing rule.
+
+    Returns the quarantine table read back.
+    """
+    target = out_dir or run_dir(spark, "cleaning")
+    cleaning.split_clean_and_quarantine(export(spark, data_dir), f"{target}/clean", f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 QUARANTINE_BAD_REVIEWS_SQL = f"""

@@ -46,10 +46,13 @@ def current_store(store_docs: DataFrame) -> DataFrame:
 
 
 def write_store(store: DataFrame, path: str) -> None:
-    """Replace the store at ``path`` in one overwrite, range-partitioned and sorted by user id."""
+    """Replace the store at ``path`` in one overwrite, range-partitioned and sorted by user id.
+
+    Columns besides ``user_id`` and ``recommendations`` (such as where a list
+    came from) are kept.
+    """
     (
-        store.select("user_id", "recommendations")
-        .repartitionByRange("user_id")
+        store.repartitionByRange("user_id")
         .sortWithinPartitions("user_id")
         .write.mode("overwrite")
         .parquet(path)
