@@ -97,17 +97,20 @@ def stream_overlap(events: DataFrame, clean: DataFrame) -> DataFrame:
     """Complete streamed events split into repeats of export reviews and new ones.
 
     A message repeats a review when some clean review has the same user,
-    product and time and a score that truncates to the message's score. The
-    export side is reduced to distinct match keys first, so the join carries
-    one row per key however often a review was exported.
+    product and time and a score that truncates to the message's score. Both
+    sides are reduced to distinct match keys first (messages with their
+    copy counts), so a payload resent many times or a review exported many
+    times is one row in the join.
     """
+    key = ["user_id", "product_id", "time", "score"]
     keys = (
         clean.select("user_id", "product_id", "time", F.col("score").cast("int").alias("score"))
         .distinct()
         .withColumn("_in", F.lit(True))
     )
-    marked = complete(events).join(keys, ["user_id", "product_id", "time", "score"], "left")
+    sent = complete(events).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    marked = sent.join(keys, key, "left")
     outcome = F.when(F.col("_in"), F.lit("in_export")).otherwise(F.lit("new"))
     return marked.groupBy(outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("distinct_users")
+        F.sum("_n").cast("bigint").alias("messages"), F.count_distinct("user_id").alias("distinct_users")
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.reviews import split_bucket, split_name
 from ratewise.functions.vectors import dot
-from ratewise.operators.joins import small_side
+from ratewise.operators.joins import BROADCAST_ROWS, small_side
+from ratewise.operators.skew import skew_join
 from ratewise.sources.model import FactorModel
 
 SPLITS = ("train", "validation", "test")
@@ -32,12 +33,18 @@ def predict(reviews: DataFrame, model: FactorModel) -> DataFrame:
     """Reviews whose user and product both have vectors, with ``prediction`` (double, unclipped).
 
     Products are few next to reviews and one product can hold a tenth of
-    them, so the product side is broadcast when its size allows; the user
-    side is joined by shuffle, where no single user dominates.
+    them, so the product side is broadcast when its size allows and
+    otherwise joined with the hot products split off; users are joined
+    the same skew-aware way, since one reviewer can also hold many rows.
     """
     users = _vectors(model, "user", "user_id", "_u")
-    products = small_side(_vectors(model, "product", "product_id", "_p"), rows=model.side_rows("product"))
-    joined = reviews.join(products, "product_id").join(users, "user_id")
+    products = _vectors(model, "product", "product_id", "_p")
+    n_products = model.side_rows("product")
+    if n_products <= BROADCAST_ROWS:
+        with_products = reviews.join(F.broadcast(products), "product_id")
+    else:
+        with_products = skew_join(reviews, products, "product_id")
+    joined = skew_join(with_products, users, "user_id")
     return joined.withColumn("prediction", dot(F.col("_u"), F.col("_p"))).drop("_u", "_p")
 
 
@@ -100,7 +107,7 @@ def cold_start_report(clean: DataFrame, model: FactorModel) -> DataFrame:
         model.labelled("product").select(F.col("label").alias("product_id"), F.lit(True).alias("_hp")),
         rows=model.side_rows("product"),
     )
-    flags = clean.join(products, "product_id", "left").join(users, "user_id", "left").select(
+    flags = skew_join(clean.join(products, "product_id", "left"), users, "user_id", "left").select(
         "user_id",
         "product_id",
         F.col("_hu").isNotNull().alias("hu"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.operators.skew import skew_join
 from ratewise.sources.store import parse_store_body
 
 
@@ -13,13 +14,13 @@ def serve_recommendation_lookups(requests: DataFrame, store: DataFrame) -> DataF
 
     The store is first joined to the distinct requested ids, so each store
     row is matched once however often a user asks; the answers then go back
-    to the requests, where adaptive execution splits the partition of a
-    user who makes a large share of the requests.
+    to the requests with a skew-aware join, so a user who makes a large
+    share of the requests is answered by broadcast rather than in one task.
     """
     asked = requests.where(F.col("route") == "recommendations").select("request_id", "user_id")
     ids = asked.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     answers = ids.join(store.select("user_id", "recommendations"), "user_id")
-    out = asked.join(answers.withColumn("_found", F.lit(True)), "user_id", "left")
+    out = skew_join(asked, answers.withColumn("_found", F.lit(True)), "user_id", "left")
     return out.select(
         "request_id",
         "user_id",

@@ -142,3 +142,19 @@ def test_vectors_column_types(small_model):
     users = small_model.users()
     assert dict(users.dtypes)["features"] == "array<float>"
     assert users.where(F.col("label") == "cold").count() == 0
+
+
+def test_skew_join_matches_plain_join_with_hot_keys(spark):
+    from ratewise.operators.skew import skew_join
+
+    # Made-up rows: key "hot" holds most of the big side; "none" has no match.
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 4 else f"k{i % 7}") for i in range(400)] + [(1000, None), (1001, "none")],
+        "rid bigint, k string",
+    )
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k4", 3)], "k string, v int")
+    for how in ("inner", "left"):
+        want = sorted(tuple(r) for r in big.join(small, "k", how).select("rid", "k", "v").collect())
+        got = sorted(tuple(r) for r in skew_join(big, small, "k", how, share=0.1, min_rows=10)
+                     .select("rid", "k", "v").collect())
+        assert got == want
