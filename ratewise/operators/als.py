@@ -94,6 +94,23 @@ def objective(train: DataFrame, model: ALSModel, reg_param: float) -> DataFrame:
     )
 
 
+def split_errors(model: ALSModel, ratings: DataFrame) -> DataFrame:
+    """Per ``split`` of the ratings: rows, rows the model can score, and their RMSE, in one pass.
+
+    Rows whose user or product was not trained are counted but not scored;
+    the RMSE is null for a split with nothing scorable.
+    """
+    scoring = model.copy().setColdStartStrategy("nan")
+    pred = scoring.transform(ratings)
+    ok = ~F.isnan("prediction")
+    err = F.when(ok, F.col("rating").cast("double") - F.col("prediction").cast("double"))
+    return pred.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(ok, True)).alias("scorable"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )
+
+
 def held_out_rmse(model: ALSModel, ratings: DataFrame) -> DataFrame:
     """``scored_rows, rmse`` over rows whose user and product were trained; rmse null when none."""
     pred = model.transform(ratings).where(~F.isnan("prediction"))
