@@ -8,7 +8,7 @@ be named and are left out of anything that reports ids.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ class FactorModel:
 
     vectors: DataFrame
     labels: DataFrame
+    _rows: dict = field(default_factory=dict, compare=False, repr=False)
 
     def labelled(self, side: str) -> DataFrame:
         return labelled_vectors(self.vectors, self.labels, side)
@@ -48,9 +49,12 @@ class FactorModel:
     def side_rows(self, side: str) -> int:
         """Vectors of one side, labelled or not: an upper bound on the labelled ones.
 
-        Counting reads only the ``side`` column of the vectors table.
+        Counting reads only the ``side`` column of the vectors table, once
+        per side for the life of this object.
         """
-        return self.vectors.where(F.col("side") == side).count()
+        if side not in self._rows:
+            self._rows[side] = self.vectors.where(F.col("side") == side).count()
+        return self._rows[side]
 
     def names(self, side: str) -> DataFrame:
         """``id, label`` pairs of one side, from the labels table alone."""
