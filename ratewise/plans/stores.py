@@ -25,7 +25,7 @@ def read_recommendation_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The current store in DuckDB: latest version per file, its body entries, then
 # the latest-written (greatest path) file per user. DuckDB returns the first
-# value of a repeated key, so this reference assumes bodies do not repeat keys.
+# value of a repeated key, so this SQL assumes bodies do not repeat keys.
 CURRENT_STORE_SQL = """
 WITH latest AS (
   SELECT path, written_at, body FROM (
@@ -110,7 +110,7 @@ WHERE r.route = 'recommendations' GROUP BY 1
 """
 
 # Entries of one store version. DuckDB returns the first value of a repeated
-# key, so this reference assumes store bodies do not repeat keys.
+# key, so this SQL assumes store bodies do not repeat keys.
 _VERSION_ENTRIES_SQL = """
 SELECT path, v, k.key AS user_id,
        CAST(json_extract(body, '$."' || replace(k.key, '"', '\\"') || '"') AS VARCHAR[]) AS recs
