@@ -18,6 +18,7 @@ from ratewise.functions.reviews import (
     parse_whole,
     present,
 )
+from ratewise.operators.numbering import number_rows
 
 CLEAN_COLUMNS = ("review_id", "user_id", "product_id", "score", "time")
 
@@ -92,17 +93,28 @@ def split_clean_and_quarantine(export: DataFrame, clean_path: str, quarantine_pa
     quarantine_reasons(export).write.mode("overwrite").parquet(quarantine_path)
 
 
+# Largest ordered cap planned as a top-k (sort plus limit), which gathers
+# the kept rows in one task; larger caps number the rows in a distributed sort.
+TOP_K_CAP = 1_000_000
+
+
 def cap_rows(reviews: DataFrame, n: int | None, order_by: tuple[str, ...] | None = None) -> DataFrame:
     """At most ``n`` rows; ``None`` or ``n <= 0`` means all rows.
 
-    With ``order_by`` the cap is repeatable: Spark plans the sort and limit as
-    a top-k that keeps only ``n`` rows per task.
+    With ``order_by`` the cap is repeatable. Up to ``TOP_K_CAP`` rows Spark
+    plans it as a top-k that keeps only ``n`` rows per task; beyond that the
+    rows are numbered in a distributed sort and filtered, so no task holds
+    the whole cap.
     """
     if n is None or n <= 0:
         return reviews
-    if order_by:
-        return reviews.orderBy(*[F.col(c).asc() for c in order_by]).limit(n)
-    return reviews.limit(n)
+    if not order_by:
+        return reviews.limit(n)
+    order = [F.col(c).asc() for c in order_by]
+    if n <= TOP_K_CAP:
+        return reviews.orderBy(*order).limit(n)
+    numbered, _ = number_rows(reviews, order, "_row")
+    return numbered.where(F.col("_row") < n).drop("_row")
 
 
 def cap_reviews(clean: DataFrame, n: int | None = 5000) -> DataFrame:

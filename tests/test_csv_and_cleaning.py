@@ -108,3 +108,11 @@ def test_events_truncate_and_skip_range_check(export):
     assert ev[3] == (4, 102)
     assert ev[4] == (0, 103) and ev[5] == (6, 104)
     assert 6 not in ev and 7 not in ev and 11 not in ev
+
+
+def test_large_caps_number_rows_in_a_distributed_sort(export, monkeypatch):
+    clean = cleaning.clean_reviews(export).repartition(4)
+    want = [tuple(r) for r in cleaning.cap_reviews(clean, 4).collect()]
+    monkeypatch.setattr(cleaning, "TOP_K_CAP", 2)
+    got = sorted(tuple(r) for r in cleaning.cap_reviews(clean, 4).collect())
+    assert got == sorted(want)
