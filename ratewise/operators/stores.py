@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.operators.joins import small_side
 from ratewise.operators.skew import skew_join
 from ratewise.sources.store import parse_store_body
 
@@ -56,15 +57,19 @@ def request_hit_rate(requests: DataFrame, store: DataFrame) -> DataFrame:
 
 def store_version_diff(store_docs: DataFrame) -> DataFrame:
     """Users added, removed, changed or unchanged between the two latest versions of each file."""
+    # Versions are ranked on (path, written_at) alone: one row per version,
+    # broadcast back when the count allows, so document bodies stay put.
     w = Window.partitionBy("path").orderBy(F.col("written_at").desc())
-    versions = (
-        store_docs.select("path", "written_at", "body")
+    ranked = (
+        store_docs.select("path", "written_at")
         .distinct()
         .withColumn("_v", F.row_number().over(w))
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("path")))
         .where((F.col("_v") <= 2) & (F.col("_n") >= 2))
+        .select("path", "written_at", "_v")
     )
-    entries = parse_store_body(versions.select("path", "_v", "body"))
+    versions = store_docs.join(small_side(ranked), ["path", "written_at"])
+    entries = parse_store_body(versions.select("path", "_v", "body")).dropDuplicates(["path", "_v", "user_id"])
     new = entries.where(F.col("_v") == 1).select("path", "user_id", F.col("recommendations").alias("new"))
     old = entries.where(F.col("_v") == 2).select("path", "user_id", F.col("recommendations").alias("old"))
     both = new.join(old, ["path", "user_id"], "full_outer")

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.operators.joins import small_side
+
 STORE_SCHEMA = "user_id string, recommendations array<string>"
 BODY_TYPE = "map<string,array<string>>"
 
@@ -33,9 +35,17 @@ def parse_store_body(docs: DataFrame) -> DataFrame:
 
 
 def latest_versions(store_docs: DataFrame) -> DataFrame:
-    """The latest version (``path, written_at, body``) of each store file."""
-    latest = store_docs.groupBy("path").agg(F.max(F.struct("written_at", "body")).alias("v"))
-    return latest.select("path", F.col("v.written_at").alias("written_at"), F.col("v.body").alias("body"))
+    """The latest version (``path, written_at, body``) of each store file.
+
+    Only ``(path, written_at)`` is aggregated; the result has one row per
+    store file and is broadcast back (behind a counted size check) to pick
+    the bodies, so document bodies need not pass through a shuffle. Copies of a version may remain; readers
+    collapse them after parsing.
+    """
+    latest = store_docs.groupBy("path").agg(F.max("written_at").alias("written_at"))
+    return store_docs.join(small_side(latest), ["path", "written_at"], "left_semi").select(
+        "path", "written_at", "body"
+    )
 
 
 def current_store(store_docs: DataFrame) -> DataFrame:
