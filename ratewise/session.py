@@ -48,13 +48,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}ratewise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Streaming state (one row per product, user or hour-and-user) lives in
+# RocksDB on local disk rather than on the JVM heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str, master: str | None = None) -> SparkSession:
-    """Session for the command-line jobs: adaptive execution on, UTC clock, no UI."""
+    """Session for the command-line jobs: adaptive execution on, UTC clock, RocksDB state, no UI."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.ui.enabled", "false")
     )
     if master or os.environ.get("RATEWISE_MASTER"):

@@ -79,12 +79,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output-path", required=True)
     parser.add_argument("--checkpoint-path", required=True)
     parser.add_argument("--trigger-once", action="store_true", help="process what is available, then stop")
+    parser.add_argument("--max-per-trigger", type=int, help="cap a micro-batch: Kafka offsets or record files")
     args = parser.parse_args(argv)
     spark = build_session("ratewise-ingest")
     if args.bootstrap_servers:
-        records = read_topic_stream(spark, args.bootstrap_servers, args.topic)
+        options = {"maxOffsetsPerTrigger": str(args.max_per_trigger)} if args.max_per_trigger else None
+        records = read_topic_stream(spark, args.bootstrap_servers, args.topic, options=options)
     elif args.records_dir:
-        records = read_record_table_stream(spark, args.records_dir)
+        records = read_record_table_stream(spark, args.records_dir, max_files_per_trigger=args.max_per_trigger)
     else:
         parser.error("give --bootstrap-servers or --records-dir")
     query = start_ingest(records, args.output_path, args.checkpoint_path, available_now=args.trigger_once)

@@ -70,14 +70,25 @@ def product_activity(records: DataFrame, path: str, checkpoint: str, available_n
     return _upsert(agg, path, checkpoint, available_now)
 
 
-def hourly_arrivals(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def hourly_arrivals(
+    records: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    lateness: str | None = None,
+) -> StreamingQuery:
     """Per hour of broker time and complete-event user: records and complete events.
 
     Keying the state by (hour, user of a complete event) keeps the distinct
     user count exact: :func:`hourly_arrivals_result` sums the counts per hour
-    and counts the user keys. No watermark, so no record is dropped as late.
+    and counts the user keys. By default there is no watermark, so no record
+    is dropped as late and the state keeps every hour; ``lateness`` (e.g.
+    ``"2 hours"``) lets Spark expire closed hours at the cost of dropping
+    records that arrive later than that.
     """
     ev = _events(records)
+    if lateness:
+        ev = ev.withWatermark("timestamp", lateness)
     is_complete = (
         F.col("user_id").isNotNull()
         & F.col("product_id").isNotNull()
