@@ -30,6 +30,7 @@ def _train(argv: list[str]) -> None:
     p.add_argument("--reg-param", type=float, default=0.1)
     p.add_argument("--top-n", type=int, default=5)
     p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--blocks", type=int, default=10, help="ALS user and product blocks; grow with the cluster")
     a = p.parse_args(argv)
     spark = build_session("ratewise-train")
     report = train_recommender(
@@ -44,6 +45,7 @@ def _train(argv: list[str]) -> None:
         reg_param=a.reg_param,
         top_n=a.top_n,
         seed=a.seed,
+        blocks=a.blocks,
     )
     print(report.toJSON().first())
 
