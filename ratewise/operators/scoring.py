@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.reviews import split_bucket, split_name
 from ratewise.functions.vectors import dot
-from ratewise.operators.joins import BROADCAST_ROWS, small_side
+from ratewise.operators.joins import BROADCAST_ROWS
 from ratewise.operators.skew import skew_join
 from ratewise.sources.model import FactorModel
 
@@ -32,22 +32,24 @@ def _vectors(model: FactorModel, side: str, key: str, name: str) -> DataFrame:
 def predict(reviews: DataFrame, model: FactorModel) -> DataFrame:
     """Reviews whose user and product both have vectors, with ``prediction`` (double, unclipped).
 
-    Products are few next to reviews and one product can hold a tenth of
-    them, so the product side is broadcast when its size allows and
-    otherwise joined with the hot products split off; users are joined
-    the same skew-aware way, since one reviewer can also hold many rows.
+    One product can hold a tenth of the reviews and one reviewer many of
+    them, so each model side is broadcast when its counted size allows and
+    otherwise joined with the hot keys split off (:mod:`ratewise.operators.skew`).
     """
     users = _vectors(model, "user", "user_id", "_u")
     products = _vectors(model, "product", "product_id", "_p")
-    n_products = model.side_rows("product")
-    if n_products <= BROADCAST_ROWS:
-        with_products = reviews.join(F.broadcast(products), "product_id")
-    else:
-        with_products = skew_join(reviews, products, "product_id")
-    joined = skew_join(with_products, users, "user_id")
+    joined = _join_side(_join_side(reviews, products, "product_id", model.side_rows("product")),
+                        users, "user_id", model.side_rows("user"))
     return joined.withColumn("prediction", dot(F.col("_u"), F.col("_p"))).drop("_u", "_p")
 
 
+def _join_side(rows: DataFrame, side: DataFrame, key: str, side_rows: int, how: str = "inner") -> DataFrame:
+    """Join rows to one model side: by broadcast when its counted size allows, else skew-aware."""
+    if side_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(side), key, how)
+    return skew_join(rows, side, key, how)
+
+
 def predict_ratings(clean: DataFrame, model: FactorModel) -> DataFrame:
     scored = predict(clean, model)
     return scored.select(
@@ -103,11 +105,9 @@ def mean_baseline_rmse(clean: DataFrame) -> DataFrame:
 def cold_start_report(clean: DataFrame, model: FactorModel) -> DataFrame:
     """How many clean reviews the model can score, and how many are cold on each side."""
     users = model.labelled("user").select(F.col("label").alias("user_id"), F.lit(True).alias("_hu"))
-    products = small_side(
-        model.labelled("product").select(F.col("label").alias("product_id"), F.lit(True).alias("_hp")),
-        rows=model.side_rows("product"),
-    )
-    flags = skew_join(clean.join(products, "product_id", "left"), users, "user_id", "left").select(
+    products = model.labelled("product").select(F.col("label").alias("product_id"), F.lit(True).alias("_hp"))
+    with_products = _join_side(clean, products, "product_id", model.side_rows("product"), "left")
+    flags = _join_side(with_products, users, "user_id", model.side_rows("user"), "left").select(
         "user_id",
         "product_id",
         F.col("_hu").isNotNull().alias("hu"),
