@@ -10,6 +10,7 @@ offsets are tracked. Both give the Kafka record shape used downstream.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,12 @@ DEFAULT_TOPIC = "reviews"
 
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
+# Shape of exported topic records, used when a folder has no files yet.
+RECORD_TABLE_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp_ntz, "
+    "timestamp_type int, key binary, value binary"
+)
+
 
 def read_topic_stream(
     spark: SparkSession,
@@ -64,9 +71,14 @@ def read_record_table_stream(
 
     New files dropped into the folder later are picked up by the next run
     on the same checkpoint; files already processed are never read again.
+    The schema comes from the files present, or is the record shape above
+    when the folder is still empty.
     """
-    sample = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", file_glob)
+    try:
+        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    except AnalysisException:
+        schema = RECORD_TABLE_SCHEMA
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _record_shape(reader.parquet(folder))
