@@ -104,17 +104,28 @@ def write_topic(
     )
 
 
+def _next_offset(spark: SparkSession, folder: str) -> int:
+    """One past the highest offset already in ``folder`` (0 for a new folder)."""
+    try:
+        top = spark.read.parquet(folder).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if top is None else top + 1
+
+
 def write_record_files(payloads: DataFrame, folder: str, topic: str = DEFAULT_TOPIC) -> None:
     """Append payloads to ``folder`` as topic records (null key), for offline runs and replays.
 
-    Offsets follow the payloads' order within each write partition.
+    Each write partition acts as a topic partition; offsets follow the
+    payloads' order within it and continue after the highest offset already
+    in the folder, so repeated publishes never reuse a position.
     """
+    base = _next_offset(payloads.sparkSession, folder)
+    in_partition = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     records = payloads.select(
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias(
-            "offset"
-        ),
+        (F.lit(base).cast("bigint") + in_partition).alias("offset"),
         F.localtimestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"),

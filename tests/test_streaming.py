@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.log import check_limit, recent_events, recent_events_in_folder, serve_recent_events
 from ratewise.sources.event_log import read_event_log_dir
-from ratewise.sources.topic import read_record_table_stream
+from ratewise.sources.topic import read_record_table_stream, write_record_files
 from ratewise.streaming import queries as sq
 from ratewise.streaming.ingest import ingest_available, read_log
 from ratewise.streaming.sinks import read_latest
@@ -145,3 +145,13 @@ def test_recent_events_read_from_a_sink_folder_in_arrival_order(spark, tmp_path)
     ingest_available(read_record_table_stream(spark, topic), log, ck)
     got = recent_events_in_folder(read_event_log_dir(spark, log), 4).orderBy("rank").collect()
     assert [(r["user_id"], r["time"]) for r in got] == [("u1", 100), ("u1", 300), (None, None), ("u1", 100)]
+
+
+def test_repeated_publishes_never_reuse_a_topic_position(spark, tmp_path):
+    folder = str(tmp_path / "records")
+    # Made-up payloads published twice into the same folder.
+    payloads = spark.createDataFrame([(payload("u1", "p1", 5, i),) for i in range(5)], "value binary")
+    write_record_files(payloads, folder)
+    write_record_files(payloads, folder)
+    rows = spark.read.parquet(folder).select("partition", "offset").collect()
+    assert len(rows) == 10 and len({tuple(r) for r in rows}) == 10
