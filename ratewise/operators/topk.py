@@ -26,13 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per block. A block pair holds a QUERY_BLOCK x ITEM_BLOCK score matrix
-# of doubles (64 MiB at these sizes), which bounds a task's memory whatever
+# Rows per block. A block pair holds at most QUERY_BLOCK x ITEM_BLOCK scores
+# in doubles (64 MiB at these sizes), which bounds a task's memory whatever
 # the number of users and products.
 QUERY_BLOCK = 2048
 ITEM_BLOCK = 4096
 # Smallest query block used when splitting small inputs for parallelism.
 MIN_QUERY_BLOCK = 128
+# Largest query block: with few items, query blocks grow (fewer copies of the
+# items) while the score matrix stays within QUERY_BLOCK x ITEM_BLOCK cells.
+MAX_QUERY_BLOCK = 65536
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -149,8 +152,12 @@ def top_k(
         return spark.createDataFrame([], schema)
 
     parallelism = spark.sparkContext.defaultParallelism
-    q_blocks = max(_blocks(n_queries, QUERY_BLOCK), min(parallelism, _blocks(n_queries, MIN_QUERY_BLOCK)))
     i_blocks = _blocks(n_items, ITEM_BLOCK)
+    # Every item is copied once per query block, so query blocks are made as
+    # large as the score-matrix bound allows for the actual item block size.
+    items_per_block = math.ceil(n_items / i_blocks)
+    q_rows = min(MAX_QUERY_BLOCK, max(QUERY_BLOCK, (QUERY_BLOCK * ITEM_BLOCK) // items_per_block))
+    q_blocks = max(_blocks(n_queries, q_rows), min(parallelism, _blocks(n_queries, MIN_QUERY_BLOCK)))
 
     q = queries.select(
         F.pmod(F.xxhash64(F.col("id").cast("bigint")), F.lit(q_blocks)).cast("int").alias("qb"),
