@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions.clock import epoch_seconds, utc_date
 from ratewise.functions.events import encode_event_json, event_outcome, parse_event_json
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def encode_payloads(events: DataFrame) -> DataFrame:
     """Events plus ``value``: the UTF-8 JSON payload of the four fields."""
     value = encode_event_json(F.col("user_id"), F.col("product_id"), F.col("score"), F.col("time"))
@@ -69,18 +67,17 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 def arrival_lags(events: DataFrame) -> DataFrame:
     """``day, lag`` for timed records: broker seconds since the epoch minus event time."""
-    seconds = F.expr(f"timestampdiff(SECOND, {EPOCH_NTZ}, timestamp)")
+    seconds = epoch_seconds(events, "timestamp")
     return events.where(F.col("time").isNotNull()).select(
-        F.to_date("timestamp").alias("day"), (seconds - F.col("time")).alias("lag")
+        utc_date(events, "timestamp").alias("day"), (seconds - F.col("time")).alias("lag")
     )
 
 
 def event_arrival_lag(events: DataFrame) -> DataFrame:
     """Per broker day: messages, timed messages, lags within an hour, future times, largest lag."""
-    seconds = F.expr(f"timestampdiff(SECOND, {EPOCH_NTZ}, timestamp)")
-    lag = seconds - F.col("time")
+    lag = epoch_seconds(events, "timestamp") - F.col("time")
     return (
-        events.withColumn("day", F.to_date("timestamp"))
+        events.withColumn("day", utc_date(events, "timestamp"))
         .withColumn("_lag", lag)
         .groupBy("day")
         .agg(

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions.clock import days_from_epoch_seconds
+
 
 def profile_reviews(clean: DataFrame) -> DataFrame:
     """Rows, distinct users and distinct products, in one aggregation."""
@@ -61,7 +63,7 @@ def monthly_review_volume(clean: DataFrame) -> DataFrame:
     """
     # 253402300800 is 10000-01-01T00:00:00Z in epoch seconds.
     usable = clean.where((F.col("time") >= 0) & (F.col("time") < 253402300800))
-    month = F.trunc(F.to_date(F.timestamp_seconds("time")), "month")
+    month = F.trunc(days_from_epoch_seconds(F.col("time")), "month")
     return (
         usable.withColumn("month", month)
         .groupBy("month")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions.clock import utc_date
 from ratewise.operators.joins import small_side
 from ratewise.operators.skew import skew_join
 from ratewise.sources.store import parse_store_body
@@ -38,7 +39,7 @@ def request_hit_rate(requests: DataFrame, store: DataFrame) -> DataFrame:
     """
     per_user = (
         requests.where(F.col("route") == "recommendations")
-        .groupBy(F.to_date("requested_at").alias("day"), "user_id")
+        .groupBy(utc_date(requests, "requested_at").alias("day"), "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     keys = store.select("user_id").distinct().withColumn("_found", F.lit(True))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratewise.functions.clock import days_from_epoch_seconds, utc_date
 from ratewise.functions.events import event_outcome
 from ratewise.functions.vectors import dot
 from ratewise.operators.events import complete, parse_messages
@@ -38,7 +39,8 @@ def _upsert(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> S
 
 def ingest_partitioned(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every record with its topic position to a Parquet table partitioned by broker day."""
-    rows = _events(records).withColumn("day", F.to_date("timestamp")).select(
+    ev = _events(records)
+    rows = ev.withColumn("day", utc_date(ev, "timestamp")).select(
         "topic", "partition", "offset", "timestamp", "day", "user_id", "product_id", "score", "time"
     )
     writer = (
@@ -181,6 +183,6 @@ def event_time_windows(
         timed.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("reviews"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "reviews")
+        .select(days_from_epoch_seconds(F.unix_seconds(F.col("w.start"))).alias("day"), "reviews")
     )
     return _upsert(counts, path, checkpoint, available_now)
