@@ -142,9 +142,16 @@ def latest_event_per_user(records: DataFrame, path: str, checkpoint: str, availa
 def score_events(
     records: DataFrame, model: FactorModel, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Score each incoming event with the model (stream-static join), dropping cold ids."""
+    """Score each incoming event with the model (stream-static join), dropping cold ids.
+
+    Each factor table is broadcast when its counted size allows; a larger
+    one is joined by shuffle against each micro-batch.
+    """
     ev = _events(records)
-    users = model.users().select(F.col("label").alias("user_id"), F.col("features").alias("_u"))
+    users = small_side(
+        model.users().select(F.col("label").alias("user_id"), F.col("features").alias("_u")),
+        rows=model.side_rows("user"),
+    )
     products = small_side(
         model.products().select(F.col("label").alias("product_id"), F.col("features").alias("_p")),
         rows=model.side_rows("product"),
