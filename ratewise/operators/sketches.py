@@ -83,3 +83,34 @@ def approx_arrival_lag_quantiles(lags: DataFrame) -> DataFrame:
         F.col("q")[0].cast("bigint").alias("p50_lag"),
         F.col("q")[1].cast("bigint").alias("p99_lag"),
     )
+
+
+# log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8% standard error.
+HLL_LG_K = 14
+
+
+def load_sketches(clean: DataFrame) -> DataFrame:
+    """One row of mergeable sketches for one load of clean reviews.
+
+    Keep one row per load; :func:`merge_load_sketches` combines any number of
+    them, so a new load costs one pass over its own rows only.
+    """
+    return clean.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.hll_sketch_agg("user_id", HLL_LG_K).alias("users_sketch"),
+        F.hll_sketch_agg("product_id", HLL_LG_K).alias("products_sketch"),
+    )
+
+
+def merge_load_sketches(sketches: DataFrame) -> DataFrame:
+    """``rows, est_users, est_products`` over all loads whose sketches are given."""
+    merged = sketches.agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.hll_union_agg("users_sketch").alias("u"),
+        F.hll_union_agg("products_sketch").alias("p"),
+    )
+    return merged.select(
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.hll_sketch_estimate("u").cast("double").alias("est_users"),
+        F.hll_sketch_estimate("p").cast("double").alias("est_products"),
+    )

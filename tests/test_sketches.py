@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.events import arrival_lags
+from ratewise.operators.sketches import load_sketches, merge_load_sketches
 from ratewise.plans import messages as M
 from ratewise.plans import reviews as R
 
@@ -82,3 +83,13 @@ def test_arrival_lag_quantiles_near_the_target_rank(spark, data):
         vals = sorted(lags[r["day"]])
         assert r["timed"] == len(vals)
         assert _rank_ok(vals, r["p50_lag"], 0.5) and _rank_ok(vals, r["p99_lag"], 0.99)
+
+
+def test_per_load_sketches_merge_to_the_whole(spark, sf_dir):
+    clean = R.clean(spark, sf_dir)
+    first, second = clean.where(F.col("review_id") % 2 == 0), clean.where(F.col("review_id") % 2 == 1)
+    merged = merge_load_sketches(load_sketches(first).unionByName(load_sketches(second))).first()
+    exact = clean.agg(F.count("*"), F.count_distinct("user_id"), F.count_distinct("product_id")).first()
+    assert merged["rows"] == exact[0]
+    assert abs(merged["est_users"] - exact[1]) <= 0.05 * exact[1]
+    assert abs(merged["est_products"] - exact[2]) <= 0.05 * exact[2]
