@@ -24,6 +24,11 @@ def test_final_result_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_final_result_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
 def test_event_time_windows_count_only_complete_timed_events(spark, sf_dir, duck):
     out = ST.stream_event_time_windows(spark, sf_dir)
     total = sum(r["reviews"] for r in out.collect())
