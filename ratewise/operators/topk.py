@@ -1,15 +1,15 @@
 """Exact top-k by dot product or cosine between two sets of factor vectors.
 
 Ranking every product for every user needs every (user, product) score.
-Rather than materialising those pairs as rows, both sides are cut into
-hash blocks of bounded size; each (query block, item block) pair meets in
-one task through a cogroup, where the scores form a dense block computed
-with numpy and only the best ``k`` candidates per query row leave the task.
-A final window over at most ``k x item blocks`` candidates per query picks
-the winners. This is the same blocked plan MLlib uses for
-``recommendForAllUsers``, with two additions the recommender needs: ties
-break by the smaller item id, and chosen (query, item) pairs can be
-excluded before ranking.
+Rather than materialising those pairs as rows, queries are cut into hash
+blocks and items into hash groups; each (query block, item group) pair
+meets in one task through a cogroup. The task scores its items in chunks
+with numpy, keeping a running top ``k`` per query, so only ``k``
+candidates per query leave it. A final window over at most
+``k x item groups`` candidates per query picks the winners. This is the
+blocked plan MLlib uses for ``recommendForAllUsers``, with two additions
+the recommender needs: ties break by the smaller item id, and chosen
+(query, item) pairs can be excluded before ranking.
 
 Scores are accumulated in double precision in index order, exactly like
 :func:`ratewise.functions.vectors.dot`, so identical vectors tie exactly and
@@ -26,11 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per block. A block pair holds at most QUERY_BLOCK x ITEM_BLOCK scores
-# in doubles (64 MiB at these sizes), which bounds a task's memory whatever
-# the number of users and products.
+# Rows per block. Scores are computed QUERY_BLOCK x ITEM_BLOCK at a time in
+# doubles (64 MiB at these sizes), which bounds a task's memory whatever the
+# number of users and products.
 QUERY_BLOCK = 2048
 ITEM_BLOCK = 4096
+# Items per task group. A task scans its group in ITEM_BLOCK chunks and keeps
+# a running top-k per query, so it emits k candidates per query per group.
+ITEM_GROUP = 65536
 # Smallest query block used when splitting small inputs for parallelism.
 MIN_QUERY_BLOCK = 128
 # Largest query block: with few items, query blocks grow (fewer copies of the
@@ -65,8 +68,11 @@ def _scores(q: np.ndarray, i: np.ndarray, normalise: bool) -> np.ndarray:
     return s
 
 
-def _select(s: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best ``k`` finite entries per row, by score descending then column ascending."""
+def _select(s: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best ``k`` finite entries per row, by score descending then column ascending.
+
+    Returns row, column, score and position within the row of each kept entry.
+    """
     n_cols = s.shape[1]
     if n_cols > k:
         kth = np.partition(s, n_cols - k, axis=1)[:, n_cols - k]
@@ -78,15 +84,27 @@ def _select(s: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((cols, -vals, rows))
     rows, cols, vals = rows[order], cols[order], vals[order]
     if len(rows) == 0:
-        return rows, cols, vals
+        return rows, cols, vals, rows
     idx = np.arange(len(rows))
     starts = np.where(np.r_[True, rows[1:] != rows[:-1]], idx, 0)
     pos = idx - np.maximum.accumulate(starts)
     keep = pos < k
-    return rows[keep], cols[keep], vals[keep]
+    return rows[keep], cols[keep], vals[keep], pos[keep]
+
+
+def _merge(best_s: np.ndarray, best_i: np.ndarray, s: np.ndarray, i: np.ndarray, k: int):
+    """Keep the best ``k`` of two dense per-row candidate lists (score desc, id asc)."""
+    both_s = np.concatenate([best_s, s], axis=1)
+    both_i = np.concatenate([best_i, i], axis=1)
+    n, m = both_s.shape
+    order = np.lexsort((both_i.ravel(), -both_s.ravel(), np.repeat(np.arange(n), m)))
+    return (
+        both_s.ravel()[order].reshape(n, m)[:, :k],
+        both_i.ravel()[order].reshape(n, m)[:, :k],
+    )
 
 
-def _block_scorer(k: int, normalise: bool, skip_self: bool):
+def _block_scorer(k: int, normalise: bool, skip_self: bool, chunk: int):
     def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         is_vec = left["ex_item"].isna().to_numpy()
         vecs = left[is_vec]
@@ -98,23 +116,40 @@ def _block_scorer(k: int, normalise: bool, skip_self: bool):
         q = _stack(vecs["features"].to_numpy())
         order = np.argsort(right["id"].to_numpy(dtype=np.int64), kind="stable")
         i_ids = right["id"].to_numpy(dtype=np.int64)[order]
-        i = _stack(right["features"].to_numpy()[order])
-        if q.shape[1] != i.shape[1]:
-            raise ValueError(f"factor lengths differ: {q.shape[1]} and {i.shape[1]}")
-        s = _scores(q, i, normalise)
+        items = _stack(right["features"].to_numpy()[order])
+        if q.shape[1] != items.shape[1]:
+            raise ValueError(f"factor lengths differ: {q.shape[1]} and {items.shape[1]}")
+        # (row, column) cells that may not be recommended, as positions in the sorted items.
         item_index = pd.Index(i_ids)
+        banned_r, banned_c = np.empty(0, np.int64), np.empty(0, np.int64)
         if skip_self:
             cols = item_index.get_indexer(q_ids)
             hit = cols >= 0
-            s[np.nonzero(hit)[0], cols[hit]] = -np.inf
+            banned_r, banned_c = np.nonzero(hit)[0], cols[hit]
         ex = left[~is_vec]
         if len(ex):
             rows = pd.Index(q_ids).get_indexer(ex["id"].to_numpy(dtype=np.int64))
             cols = item_index.get_indexer(ex["ex_item"].to_numpy(dtype=np.int64))
             hit = (rows >= 0) & (cols >= 0)
-            s[rows[hit], cols[hit]] = -np.inf
-        r, c, v = _select(s, k)
-        return pd.DataFrame({"qid": q_ids[r], "iid": i_ids[c], "score": v})
+            banned_r = np.concatenate([banned_r, rows[hit]])
+            banned_c = np.concatenate([banned_c, cols[hit]])
+
+        n_q = len(q_ids)
+        best_s = np.full((n_q, k), -np.inf)
+        best_i = np.full((n_q, k), -1, dtype=np.int64)
+        for start in range(0, len(i_ids), chunk):
+            stop = min(len(i_ids), start + chunk)
+            s = _scores(q, items[start:stop], normalise)
+            in_chunk = (banned_c >= start) & (banned_c < stop)
+            s[banned_r[in_chunk], banned_c[in_chunk] - start] = -np.inf
+            r, c, v, pos = _select(s, k)
+            chunk_s = np.full((n_q, k), -np.inf)
+            chunk_i = np.full((n_q, k), -1, dtype=np.int64)
+            chunk_s[r, pos] = v
+            chunk_i[r, pos] = i_ids[start:stop][c]
+            best_s, best_i = _merge(best_s, best_i, chunk_s, chunk_i, k)
+        rows, cols = np.nonzero(np.isfinite(best_s))
+        return pd.DataFrame({"qid": q_ids[rows], "iid": best_i[rows, cols], "score": best_s[rows, cols]})
 
     return score_block
 
@@ -152,11 +187,11 @@ def top_k(
         return spark.createDataFrame([], schema)
 
     parallelism = spark.sparkContext.defaultParallelism
-    i_blocks = _blocks(n_items, ITEM_BLOCK)
+    i_blocks = _blocks(n_items, ITEM_GROUP)
     # Every item is copied once per query block, so query blocks are made as
-    # large as the score-matrix bound allows for the actual item block size.
-    items_per_block = math.ceil(n_items / i_blocks)
-    q_rows = min(MAX_QUERY_BLOCK, max(QUERY_BLOCK, (QUERY_BLOCK * ITEM_BLOCK) // items_per_block))
+    # large as the score-matrix bound allows for the actual chunk width.
+    chunk = min(ITEM_BLOCK, math.ceil(n_items / i_blocks))
+    q_rows = min(MAX_QUERY_BLOCK, max(QUERY_BLOCK, (QUERY_BLOCK * ITEM_BLOCK) // chunk))
     q_blocks = max(_blocks(n_queries, q_rows), min(parallelism, _blocks(n_queries, MIN_QUERY_BLOCK)))
 
     q = queries.select(
@@ -191,7 +226,7 @@ def top_k(
     candidates = (
         left.groupBy("qb", "ib")
         .cogroup(right.groupBy("qb", "ib"))
-        .applyInPandas(_block_scorer(k, cosine, skip_self), CANDIDATE_SCHEMA)
+        .applyInPandas(_block_scorer(k, cosine, skip_self, ITEM_BLOCK), CANDIDATE_SCHEMA)
     )
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

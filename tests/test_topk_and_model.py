@@ -54,7 +54,8 @@ def frame(spark, d):
 
 def test_top_k_matches_brute_force_with_ties(spark, vectors, monkeypatch):
     monkeypatch.setattr(topk, "QUERY_BLOCK", 64)
-    monkeypatch.setattr(topk, "ITEM_BLOCK", 128)
+    monkeypatch.setattr(topk, "ITEM_BLOCK", 64)
+    monkeypatch.setattr(topk, "ITEM_GROUP", 256)
     q, items = vectors
     got = ranked(topk.top_k(frame(spark, q), frame(spark, items), 5))
     assert got == brute(q, items, 5)
@@ -62,7 +63,8 @@ def test_top_k_matches_brute_force_with_ties(spark, vectors, monkeypatch):
 
 
 def test_top_k_exclusions_and_short_lists(spark, vectors, monkeypatch):
-    monkeypatch.setattr(topk, "ITEM_BLOCK", 100)
+    monkeypatch.setattr(topk, "ITEM_BLOCK", 50)
+    monkeypatch.setattr(topk, "ITEM_GROUP", 300)
     q, items = vectors
     small = {k: items[k] for k in list(items)[:3]}
     assert ranked(topk.top_k(frame(spark, q), frame(spark, small), 5)) == brute(q, small, 5)
@@ -73,7 +75,9 @@ def test_top_k_exclusions_and_short_lists(spark, vectors, monkeypatch):
     assert got == brute(q, items, 5, exclude=excl)
 
 
-def test_cosine_skips_self_and_ties_identical_vectors(spark, vectors):
+def test_cosine_skips_self_and_ties_identical_vectors(spark, vectors, monkeypatch):
+    monkeypatch.setattr(topk, "ITEM_BLOCK", 100)
+    monkeypatch.setattr(topk, "ITEM_GROUP", 400)
     _, items = vectors
     got = topk.top_k(frame(spark, items), frame(spark, items), 3, cosine=True, skip_self=True)
     rows = {(r["qid"], r["rank"]): (r["iid"], r["score"]) for r in got.collect()}
