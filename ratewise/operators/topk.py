@@ -5,8 +5,9 @@ Rather than materialising those pairs as rows, queries are cut into hash
 blocks and items into hash groups; each (query block, item group) pair
 meets in one task through a cogroup. The task scores its items in chunks
 with numpy, keeping a running top ``k`` per query, so only ``k``
-candidates per query leave it. A final window over at most
-``k x item groups`` candidates per query picks the winners. This is the
+candidates per query leave it. With several item groups, a final window
+over at most ``k x item groups`` candidates per query picks the winners;
+with one group the task's list is final and no shuffle follows. This is the
 blocked plan MLlib uses for ``recommendForAllUsers``, with two additions
 the recommender needs: ties break by the smaller item id, and chosen
 (query, item) pairs can be excluded before ranking.
@@ -45,6 +46,7 @@ CANDIDATE_SCHEMA = T.StructType(
         T.StructField("qid", T.LongType(), False),
         T.StructField("iid", T.LongType(), False),
         T.StructField("score", T.DoubleType(), False),
+        T.StructField("rank", T.IntegerType(), False),
     ]
 )
 
@@ -109,8 +111,8 @@ def _block_scorer(k: int, normalise: bool, skip_self: bool, chunk: int):
         is_vec = left["ex_item"].isna().to_numpy()
         vecs = left[is_vec]
         if len(vecs) == 0 or len(right) == 0:
-            return pd.DataFrame({"qid": [], "iid": [], "score": []}).astype(
-                {"qid": "int64", "iid": "int64", "score": "float64"}
+            return pd.DataFrame({"qid": [], "iid": [], "score": [], "rank": []}).astype(
+                {"qid": "int64", "iid": "int64", "score": "float64", "rank": "int32"}
             )
         q_ids = vecs["id"].to_numpy(dtype=np.int64)
         q = _stack(vecs["features"].to_numpy())
@@ -149,7 +151,14 @@ def _block_scorer(k: int, normalise: bool, skip_self: bool, chunk: int):
             chunk_i[r, pos] = i_ids[start:stop][c]
             best_s, best_i = _merge(best_s, best_i, chunk_s, chunk_i, k)
         rows, cols = np.nonzero(np.isfinite(best_s))
-        return pd.DataFrame({"qid": q_ids[rows], "iid": best_i[rows, cols], "score": best_s[rows, cols]})
+        return pd.DataFrame(
+            {
+                "qid": q_ids[rows],
+                "iid": best_i[rows, cols],
+                "score": best_s[rows, cols],
+                "rank": (cols + 1).astype(np.int32),
+            }
+        )
 
     return score_block
 
@@ -228,6 +237,9 @@ def top_k(
         .cogroup(right.groupBy("qb", "ib"))
         .applyInPandas(_block_scorer(k, cosine, skip_self, ITEM_BLOCK), CANDIDATE_SCHEMA)
     )
+    if i_blocks == 1:
+        # One product group: each task's running top-k is already final.
+        return candidates.select("qid", "rank", "iid", "score")
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("qid", F.col("rank").cast("int").alias("rank"), "iid", "score")
