@@ -14,7 +14,7 @@ the recommender needs: ties break by the smaller item id, and chosen
 
 Scores are accumulated in double precision in index order, exactly like
 :func:`ratewise.functions.vectors.dot`, so identical vectors tie exactly and
-SQL and block results agree bit for bit.
+a score here equals the one that column expression gives for the same pair.
 """
 
 from __future__ import annotations
