@@ -36,3 +36,10 @@ def utc_date(df: DataFrame, column: str) -> Column:
 def days_from_epoch_seconds(seconds: Column) -> Column:
     """The UTC date of an epoch-seconds value."""
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+
+
+def as_instant(df: DataFrame, column: str) -> Column:
+    """The column as a ``timestamp`` instant (watermarks need one); UTC wall clock for ``timestamp_ntz``."""
+    if _is_ntz(df, column):
+        return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, `{column}`)"))
+    return F.col(column)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratewise.functions.clock import days_from_epoch_seconds, utc_date
+from ratewise.functions.clock import as_instant, days_from_epoch_seconds, utc_date
 from ratewise.functions.events import event_outcome
 from ratewise.functions.vectors import dot
 from ratewise.operators.events import complete, parse_messages
@@ -89,8 +89,11 @@ def hourly_arrivals(
     records that arrive later than that.
     """
     ev = _events(records)
+    arrival = "timestamp"
     if lateness:
-        ev = ev.withWatermark("timestamp", lateness)
+        # Watermarks need an instant; broker wall-clock values are converted as UTC.
+        ev = ev.withColumn("_arrival", as_instant(ev, "timestamp")).withWatermark("_arrival", lateness)
+        arrival = "_arrival"
     is_complete = (
         F.col("user_id").isNotNull()
         & F.col("product_id").isNotNull()
@@ -98,7 +101,7 @@ def hourly_arrivals(
         & F.col("time").isNotNull()
     )
     keyed = ev.select(
-        F.window("timestamp", "1 hour").alias("w"),
+        F.window(arrival, "1 hour").alias("w"),
         F.when(is_complete, F.col("user_id")).alias("user_key"),
         is_complete.cast("int").alias("is_complete"),
     )

@@ -155,3 +155,15 @@ def test_repeated_publishes_never_reuse_a_topic_position(spark, tmp_path):
     write_record_files(payloads, folder)
     rows = spark.read.parquet(folder).select("partition", "offset").collect()
     assert len(rows) == 10 and len({tuple(r) for r in rows}) == 10
+
+
+def test_hourly_windows_with_a_lateness_bound_keep_in_order_records(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    write_records(spark, topic, FIRST)
+    write_records(spark, topic, SECOND)
+    stream = read_record_table_stream(spark, topic, max_files_per_trigger=1)
+    out, ck = str(tmp_path / "late"), str(tmp_path / "late-ck")
+    sq.hourly_arrivals(stream, out, ck, lateness="2 hours").awaitTermination()
+    state = read_latest(spark, out, ["window_start", "window_end", "user_key"], "x int")
+    got = {r["window_start"]: r["messages"] for r in sq.hourly_arrivals_result(state).collect()}
+    assert got == {T0: 3, T0 + dt.timedelta(hours=1): 3}
