@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.functions.events import parse_event_json
 from ratewise.operators import cleaning, profiling
 from ratewise.operators.indexing import build_id_dictionary
+from ratewise.plans.flow import review_payloads
 from ratewise.sources.export import read_reviews_csv
 
 # Made-up export for the test: the id columns are swapped against the usual
@@ -116,3 +118,17 @@ def test_large_caps_number_rows_in_a_distributed_sort(export, monkeypatch):
     monkeypatch.setattr(cleaning, "TOP_K_CAP", 2)
     got = sorted(tuple(r) for r in cleaning.cap_reviews(clean, 4).collect())
     assert got == sorted(want)
+
+
+def test_producer_payloads_respect_the_row_limit_and_decode_back(export):
+    assert review_payloads(export, 2).count() == 2
+    every = review_payloads(export)
+    assert every.count() == cleaning.to_events(export).count()
+    decoded = every.select("user_id", "product_id", "score", "time", parse_event_json(F.col("value")).alias("e"))
+    mismatched = decoded.where(
+        ~(F.col("e.user_id").eqNullSafe(F.col("user_id")))
+        | ~(F.col("e.product_id").eqNullSafe(F.col("product_id")))
+        | ~(F.col("e.score").eqNullSafe(F.col("score")))
+        | ~(F.col("e.time").eqNullSafe(F.col("time")))
+    )
+    assert mismatched.count() == 0
