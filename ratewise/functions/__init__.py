@@ -1,5 +1,6 @@
 """Column expressions shared by batch and streaming jobs."""
 
+from ratewise.functions.clock import as_instant, days_from_epoch_seconds, epoch_seconds, utc_date
 from ratewise.functions.events import EVENT_FIELDS, EVENT_SCHEMA, encode_event_json, parse_event_json
 from ratewise.functions.reviews import (
     REVIEW_FIELDS,
@@ -16,6 +17,10 @@ from ratewise.functions.reviews import (
 from ratewise.functions.vectors import cosine, dot, l2_norm
 
 __all__ = [
+    "as_instant",
+    "days_from_epoch_seconds",
+    "epoch_seconds",
+    "utc_date",
     "EVENT_FIELDS",
     "EVENT_SCHEMA",
     "REVIEW_FIELDS",
