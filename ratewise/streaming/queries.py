@@ -186,7 +186,12 @@ def event_time_windows(
     delay: str = "2 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily review counts by event time; events later than ``delay`` behind the watermark are dropped."""
+    """Daily review counts by event time; events later than ``delay`` behind the watermark are dropped.
+
+    The watermark trails the largest review time seen by ``delay``; Spark
+    drops a row when it is older than the watermark of the previous
+    micro-batch, and closed days leave the state store.
+    """
     ev = complete(_events(records)).where((F.col("time") >= 0) & (F.col("time") < 253402300800))
     timed = ev.withColumn("event_time", F.timestamp_seconds("time"))
     counts = (

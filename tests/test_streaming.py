@@ -167,3 +167,31 @@ def test_hourly_windows_with_a_lateness_bound_keep_in_order_records(spark, tmp_p
     state = read_latest(spark, out, ["window_start", "window_end", "user_key"], "x int")
     got = {r["window_start"]: r["messages"] for r in sq.hourly_arrivals_result(state).collect()}
     assert got == {T0: 3, T0 + dt.timedelta(hours=1): 3}
+
+
+def test_event_time_windows_drop_events_later_than_the_delay(spark, tmp_path):
+    day = 86400
+    now = 1_779_000_000  # a review time on 2026-05-17
+    topic = str(tmp_path / "topic")
+    # Made-up events in three files, read oldest first, one file per micro-batch.
+    # Spark filters late rows against the previous batch's watermark, so the
+    # watermark set by the first file (now - 2 days) applies from the third.
+    batches = [
+        [(0, 0, 0, payload("u1", "p1", 5, now))],
+        [(0, 1, 10, payload("u2", "p2", 5, now))],
+        [
+            (0, 2, 20, payload("u3", "p1", 4, now - 1 * day)),  # within the delay: counted
+            (0, 3, 30, payload("u4", "p1", 3, now - 5 * day)),  # past the delay: dropped
+        ],
+    ]
+    for age, rows in zip((3, 2, 1), batches):
+        before = set(os.listdir(topic)) if os.path.isdir(topic) else set()
+        write_records(spark, topic, rows)
+        stamp = time.time() - age * 3600
+        for f in set(os.listdir(topic)) - before:
+            os.utime(os.path.join(topic, f), (stamp, stamp))
+    stream = read_record_table_stream(spark, topic, max_files_per_trigger=1)
+    out, ck = str(tmp_path / "days"), str(tmp_path / "days-ck")
+    sq.event_time_windows(stream, out, ck, delay="2 days").awaitTermination()
+    got = {r["day"]: r["reviews"] for r in read_latest(spark, out, ["day"], "day date, reviews bigint").collect()}
+    assert got == {dt.date(2026, 5, 17): 2, dt.date(2026, 5, 16): 1}
