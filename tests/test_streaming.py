@@ -195,3 +195,14 @@ def test_event_time_windows_drop_events_later_than_the_delay(spark, tmp_path):
     sq.event_time_windows(stream, out, ck, delay="2 days").awaitTermination()
     got = {r["day"]: r["reviews"] for r in read_latest(spark, out, ["day"], "day date, reviews bigint").collect()}
     assert got == {dt.date(2026, 5, 17): 2, dt.date(2026, 5, 16): 1}
+
+
+def test_stream_dedupe_state_survives_a_restart(spark, tmp_path):
+    topic, out, ck = str(tmp_path / "topic"), str(tmp_path / "dedupe"), str(tmp_path / "dedupe-ck")
+    write_records(spark, topic, FIRST)
+    sq.dedupe_events(read_record_table_stream(spark, topic), out, ck).awaitTermination()
+    write_records(spark, topic, SECOND)
+    sq.dedupe_events(read_record_table_stream(spark, topic), out, ck).awaitTermination()
+    rows = read_latest(spark, out, ["user_id", "product_id", "score", "time"], "x int").collect()
+    first = {(r["user_id"], r["time"]): (r["first"]["partition"], r["first"]["offset"]) for r in rows}
+    assert first == {("u1", 100): (0, 0), ("u2", 200): (0, 1), ("u1", 300): (0, 4)}
