@@ -206,3 +206,15 @@ def test_stream_dedupe_state_survives_a_restart(spark, tmp_path):
     rows = read_latest(spark, out, ["user_id", "product_id", "score", "time"], "x int").collect()
     first = {(r["user_id"], r["time"]): (r["first"]["partition"], r["first"]["offset"]) for r in rows}
     assert first == {("u1", 100): (0, 0), ("u2", 200): (0, 1), ("u1", 300): (0, 4)}
+
+
+def test_partitioned_ingest_restarts_without_duplicates(spark, tmp_path):
+    topic, table, ck = str(tmp_path / "topic"), str(tmp_path / "table"), str(tmp_path / "table-ck")
+    write_records(spark, topic, FIRST)
+    sq.ingest_partitioned(read_record_table_stream(spark, topic), table, ck).awaitTermination()
+    sq.ingest_partitioned(read_record_table_stream(spark, topic), table, ck).awaitTermination()
+    write_records(spark, topic, SECOND)
+    sq.ingest_partitioned(read_record_table_stream(spark, topic), table, ck).awaitTermination()
+    rows = spark.read.parquet(table).select("partition", "offset", "day").collect()
+    assert sorted((r["partition"], r["offset"]) for r in rows) == [(0, i) for i in range(6)]
+    assert {r["day"] for r in rows} == {T0.date()}
