@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.llm.decontamination import find_benchmark_passages
+from ratewise.llm.language_model import score_texts
+from ratewise.llm.near_dedup import group_near_duplicates
 from ratewise.llm.substring_dedup import remove_repeated_passages
 
 
@@ -16,3 +19,33 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts without their repeated 35-word passages: word counts and a digest of what is kept."""
     kept = remove_repeated_passages(_table(spark, data_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _fifth(remainder: int) -> Column:
+    """Whether a document belongs to the given fifth of all, dealt out by its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == remainder
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability under a model of four fifths of the texts."""
+    return score_texts(_table(spark, data_dir, "documents"), held_out=_fifth(1))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each text lie in ten-word passages of benchmark items, and of which items."""
+    found = find_benchmark_passages(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that each text belongs to, and which text of it stays."""
+    return group_near_duplicates(_table(spark, data_dir, "documents"), threshold=0.8).select("doc_id", "class_id", "kept")
