@@ -6,8 +6,9 @@
    texts share with a probability equal to their weighted Jaccard similarity.
 3. Samples are banded; texts that agree in two bands are candidates.
 4. Among the candidates that share two bands, one is the leader and the others
-   are compared with it in full. Those that are not similar go on to the next
-   round with a leader of their own, until none is left to compare.
+   are compared with it in full. Where some are not similar to it, all but the
+   leader go on to the next round, large sets in parts that agree in one more
+   band. There a text that is not linked yet leads, until each set is linked.
 5. Connected components of the similar pairs are the groups.
 
 Copies are one text from the second step on, so a group of thousands of copies
@@ -33,8 +34,10 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 #: Shingles are counted in this many cells. Rarer ones than one text in a few hundred all weigh the same.
 CELLS, PARTS = 1 << 18, 64
+#: Sets of candidates above this size are split by a further band after each round.
+SMALL_SET = 8
 #: How much more the rarest shingle weighs than one that every text has.
-RARITY_WEIGHT = 0.2
+RARITY_WEIGHT = 0.1
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,29 +188,45 @@ def _compare(rarity):
 
 
 def _similar_pairs(members: DataFrame, vectors: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Pairs (a, b) of similar contents; ``members`` lists contents by shared key."""
-    found = None
+    """Pairs (a, b) of similar contents.
+
+    ``members`` has a row for each set a content is in: the set's key, and in
+    ``more`` the content's other bands, in an order that the set's members share.
+    """
+    found = members.sparkSession.createDataFrame([], "a long, b long, similarity double")
+    members = members.withColumn("linked", F.lit(False))
     while True:
         leaders = saved(
-            members.groupBy("key").agg(F.min("content").alias("leader"), F.count("*").alias("n")).where("n > 1"), "leaders"
-        )
-        held = saved(
-            members.join(leaders.select("key", "leader"), "key").where("content <> leader"), "led-members"
+            members.groupBy("key")
+            .agg(F.min(F.struct("linked", "content")).alias("first"), F.count("*").alias("n"))
+            .where("n > 1 and not first.linked")
+            .select("key", "n", F.col("first.content").alias("leader")),
+            "leaders",
         )
-        pairs = held.select(F.col("content").alias("a"), F.col("leader").alias("b")).distinct()
-        if found is not None:
-            pairs = pairs.join(found.select("a", "b"), ["a", "b"], "left_anti")
+        if leaders.isEmpty():
+            return found.where(F.col("similarity") >= threshold)
+        held = members.join(leaders, "key").where("content <> leader")
+        pair = [F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")]
+        pairs = held.select(*pair).distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
         compared = saved(
             pairs.join(vectors.select(F.col("content").alias("a"), F.col("shingles").alias("own")), "a")
             .join(vectors.select(F.col("content").alias("b"), F.col("shingles").alias("other")), "b")
-            .mapInArrow(_compare(rarity), "a long, b long, similarity double"),
+            .mapInArrow(_compare(rarity), found.schema),
             "compared-pairs",
         )
-        found = compared if found is None else found.union(compared)
-        unlike = found.where(F.col("similarity") < threshold).select(F.col("a").alias("content"), F.col("b").alias("leader"))
-        members = saved(held.join(unlike, ["content", "leader"]).select("key", "content"), "open-members")
-        if members.isEmpty():
-            return found.where(F.col("similarity") >= threshold)
+        found = found.union(compared)
+        split = (F.col("n") > SMALL_SET) & (F.size("more") > 0)
+        members = saved(
+            held.select("*", *pair)
+            .join(found, ["a", "b"])
+            .select(
+                F.when(split, F.xxhash64("key", F.get("more", F.lit(0)))).otherwise(F.col("key")).alias("key"),
+                "content",
+                F.when(split, F.expr("slice(more, 2, greatest(size(more), 1))")).otherwise(F.col("more")).alias("more"),
+                (F.col("linked") | (F.col("similarity") >= threshold)).alias("linked"),
+            ),
+            "open-members",
+        )
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -231,20 +250,26 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         signed.groupBy("content").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")), "distinct-contents"
     )
 
-    banded = distinct.select("content", F.posexplode("bands").alias("band", "value"))
+    banded = distinct.select("content", "bands", F.posexplode("bands").alias("band", "value"))
     shared = saved(banded.groupBy("band", "value").count().where("count > 1").select("band", "value"), "shared-bands")
     pairs = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(BANDS), 2)))
     members = saved(
         banded.join(shared, ["band", "value"])
         .groupBy("content")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "value"))).alias("m"))
-        .where(F.size("m") > 1)
-        .select("content", "m", F.explode(pairs).alias("p"))
-        .where(F.col("m")[F.col("p.i")].isNotNull() & F.col("m")[F.col("p.j")].isNotNull())
-        .select("content", F.xxhash64("p", F.col("m")[F.col("p.i")], F.col("m")[F.col("p.j")]).alias("key")),
+        .agg(F.collect_set("band").alias("met"), F.first("bands").alias("bands"))
+        .where(F.size("met") > 1)
+        .select("content", "met", "bands", F.explode(pairs).alias("p"))
+        .where(F.array_contains("met", F.col("p.i")) & F.array_contains("met", F.col("p.j")))
+        .select(
+            "content",
+            F.xxhash64("p", F.col("bands")[F.col("p.i")], F.col("bands")[F.col("p.j")]).alias("key"),
+            F.expr(
+                f"transform(filter(transform(sequence(1, {BANDS - 1}), s -> (p.j + s) % {BANDS}), b -> b <> p.i), b -> bands[b])"
+            ).alias("more"),
+        ),
         "members",
     )
-    candidates = members.select("key").groupBy("key").count().where("count > 1").select("key")
+    candidates = members.groupBy("key").count().where("count > 1").select("key")
     members = saved(members.join(saved(candidates, "shared-keys"), "key"), "candidates")
     wanted = distinct.join(members.select("content").distinct(), "content").select("doc", "content")
     vectors = saved(
