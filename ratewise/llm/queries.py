@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from ratewise.llm.decontamination import find_benchmark_passages
 from ratewise.llm.language_model import score_texts
 from ratewise.llm.near_dedup import group_near_duplicates
+from ratewise.llm.personal_data import find_personal_data
+from ratewise.llm.secret_scan import find_secrets
+from ratewise.llm.spans import count_kind, listed
 from ratewise.llm.substring_dedup import remove_repeated_passages
+from ratewise.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +53,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate texts that each text belongs to, and which text of it stays."""
     return group_near_duplicates(_table(spark, data_dir, "documents"), threshold=0.8).select("doc_id", "class_id", "kept")
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    return found.select(
+        "doc_id",
+        *(count_kind(F.col("known"), kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def secrets_in_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text holds credentials: counts by kind, and all spans."""
+    return _span_report(find_secrets(_table(spark, data_dir, "documents")), ("assign", "access", "hex"))
+
+
+def personal_data_in_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text holds personal data: counts by kind, and all spans."""
+    return _span_report(find_personal_data(_table(spark, data_dir, "documents")), ("email", "ip", "card", "phone"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic, learnt from four fifths of the labelled texts."""
+    labels = _table(spark, data_dir, "labels").where(~_fifth(0)).select("doc_id", "toxic")
+    scored = score_toxicity(_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", _fifth(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
