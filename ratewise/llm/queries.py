@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.llm.bin_packing import pack_texts
 from ratewise.llm.decontamination import find_benchmark_passages
+from ratewise.llm.embedding_dedup import link_embeddings
 from ratewise.llm.language_model import score_texts
 from ratewise.llm.near_dedup import group_near_duplicates
 from ratewise.llm.personal_data import find_personal_data
 from ratewise.llm.secret_scan import find_secrets
 from ratewise.llm.spans import count_kind, listed
 from ratewise.llm.substring_dedup import remove_repeated_passages
+from ratewise.llm.token_output import pack_token_ids, read_ranks
 from ratewise.llm.toxicity import score_toxicity
 
 
@@ -79,3 +84,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~_fifth(0)).select("doc_id", "toxic")
     scored = score_toxicity(_table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", _fifth(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts as rows of 2,048 token ids, with the vocabulary file in the folder TOKENIZER_DIR."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_token_ids(_table(spark, data_dir, "documents"), ranks, capacity=2048)
+
+
+def packed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts as training sequences of 256 to 4,096 words."""
+    return pack_texts(_table(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors at a cosine of 0.95 or more of each other, as link counts and groups."""
+    return link_embeddings(_table(spark, data_dir, "embeddings"), threshold=0.95)

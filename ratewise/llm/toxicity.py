@@ -223,10 +223,11 @@ def _emit_features(stems: list[str], others: list[str]):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id and score, the chance from 0 to 1 that the text is toxic.
 
-    ``labels`` names the texts to learn from: doc_id and toxic (0 or 1). Nothing
+    ``labels`` names the texts to learn from: doc_id and toxic (0 or 1). They are
+    texts of ``examples`` if given and otherwise of ``docs``. Nothing
     but the text decides a score. Null and empty texts score as texts without
     insults. Labels that are null or belong to no text are ignored; if a doc_id
     repeats, one label of 1 is enough. Without labelled texts of both classes,
@@ -234,7 +235,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are ignored, equal texts score alike, and an empty table gives an empty
     result.
     """
-    sample = saved(_sample(docs, labels), "toxicity-sample")
+    sample = saved(_sample(docs if examples is None else examples, labels), "toxicity-sample")
     stems = sorted({*INSULTS, *_learn_insults(sample)})
     examples = saved(
         sample.mapInArrow(_emit_features(stems, ["toxic"]), "toxic int, features array<double>"), "toxicity-features"
