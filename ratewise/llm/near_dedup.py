@@ -36,6 +36,8 @@ BANDS, ROWS = 12, 3
 CELLS, PARTS = 1 << 18, 64
 #: Sets of candidates above this size are split by a further band after each round.
 SMALL_SET = 8
+#: Up to so many rows of two numbers, the list of texts to compare is broadcast; beyond, the texts are shuffled.
+BROADCAST_ROWS = 1 << 21
 #: How much more the rarest shingle weighs than one that every text has.
 RARITY_WEIGHT = 0.1
 
@@ -271,7 +273,9 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     candidates = members.groupBy("key").count().where("count > 1").select("key")
     members = saved(members.join(saved(candidates, "shared-keys"), "key"), "candidates")
-    wanted = distinct.join(members.select("content").distinct(), "content").select("doc", "content")
+    wanted = saved(distinct.join(members.select("content").distinct(), "content").select("doc", "content"), "compared-texts")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     vectors = saved(
         keyed.select("doc", "text")
         .join(wanted, "doc")
