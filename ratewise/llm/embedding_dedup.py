@@ -27,7 +27,7 @@ from ratewise.llm.scratch import saved
 
 SHARD = 8192
 EDGES, NEAREST, LEVEL_STEP = 16, 48, 16
-BEAM, AUDITED, RECALL = 48, 64, 0.98
+BEAM, WIDEST_BEAM, AUDITED, RECALL = 32, 128, 512, 0.98
 _BLOCK = 1024
 
 
@@ -114,16 +114,20 @@ def find_hits(queries: np.ndarray, world: SmallWorld, threshold: float) -> tuple
     """(query, vector) pairs at or above ``threshold``; both sides are unit vectors in double precision."""
     least = threshold - 1e-5
     single, unit = queries.astype(np.float32), world.unit
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    expected = len(_all_hits(single[audited], unit, least)[0])
+    audited = single[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
+    query, vector = _all_hits(audited, unit, least)
+    # A vector that is searched in its own shard finds itself, which says nothing.
+    expected = np.count_nonzero(np.einsum("pd,pd->p", audited[query], unit[vector]) < 1 - 1e-6)
+    many = np.bincount(query, minlength=len(audited))
     beam, found = BEAM, ([], [])
     while True:
-        ids, score = world.search(single[audited], min(beam, len(unit)))
+        _, score = world.search(audited, min(beam, len(unit)))
         hit = score >= least
-        full = hit.all(1)
-        got = hit[~full].sum() + len(_all_hits(single[audited[full]], unit, least)[0])
-        if got >= RECALL * expected or beam >= len(unit):
+        missed = np.where(hit.all(1), 0, many - hit.sum(1)).sum()
+        if missed <= (1 - RECALL) * expected:
             break
+        if beam >= min(WIDEST_BEAM, len(unit)):
+            return _all_hits(single, unit, least)
         beam *= 2
     for lo in range(0, len(queries), _BLOCK):
         ids, score = world.search(single[lo : lo + _BLOCK], min(beam, len(unit)))
