@@ -22,13 +22,34 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
+def _is_not_text(text: Column, field: str, value: Column) -> Column:
+    """Whether the JSON value behind ``value`` is a boolean, object or array, and not a string that reads like one."""
+    read = lambda kind: F.from_json(text, f"{field} {kind}")[field].isNotNull()
+    looks_so = F.coalesce(value.rlike(r"^(true|false)$|^\s*[\[{]"), F.lit(False))
+    return F.when(looks_so, read("boolean") | read("map<string,string>") | read("array<string>")).otherwise(F.lit(False))
+
+
 def parse_event_json(text: Column) -> Column:
     """Parse JSON text (or UTF-8 bytes) into the event struct.
 
-    Malformed input, arrays and nulls give a struct of nulls; a mistyped field
-    is null on its own; a number in a string field becomes its text.
+    Anything but a single JSON object gives a struct of nulls: nulls, arrays,
+    malformed text, and objects with something behind them. A mistyped field is
+    null on its own; a number in a string field becomes its text.
     """
-    return F.from_json(text.cast("string"), EVENT_SCHEMA)
+    text = text.cast("string")
+    # JSON readers stop after the first value. Behind the text, an end mark shows that nothing else is there.
+    marked = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField("_end", T.IntegerType())]))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), marked, {"allowSingleQuotes": "false"})
+    single = F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1))["_end"] == 1), F.lit(False))
+    event = F.get(values, F.lit(0))
+
+    def field(name: str) -> Column:
+        usable = single
+        if isinstance(EVENT_SCHEMA[name].dataType, T.StringType):
+            usable = single & ~_is_not_text(text, name, event[name])
+        return F.when(usable, event[name]).alias(name)
+
+    return F.struct(*(field(name) for name in EVENT_FIELDS))
 
 
 def encode_event_json(

@@ -69,6 +69,12 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).otherwise(F.lit(None).cast("double"))
 
 
+def truncate_decimal(c: str | Column, kind: str) -> Column:
+    """Decimal text as an integer of type ``kind``, truncated toward zero and exact; null if it does not fit."""
+    t = trim_space(c)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)").try_cast(kind))
+
+
 def parse_whole(c: str | Column) -> Column:
     """Whole-number text as a bigint; fractions, words and overflow are null."""
     t = trim_space(c)

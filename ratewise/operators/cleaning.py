@@ -17,6 +17,7 @@ from ratewise.functions.reviews import (
     parse_score,
     parse_whole,
     present,
+    truncate_decimal,
 )
 from ratewise.operators.numbering import number_rows
 
@@ -131,18 +132,15 @@ def to_events(export: DataFrame) -> DataFrame:
     """Usable export rows as events: ids unchanged, score and time truncated to integers.
 
     A row is usable when all four fields are present and score and time are
-    finite decimal numbers. No range check is applied.
+    finite decimal numbers. No range check is applied; a number too large for
+    its integer type leaves that field null.
     """
-    score = parse_decimal("score")
-    time = parse_decimal("time")
-    usable = export.where(
-        all_present("user_id", "product_id", "score", "time") & score.isNotNull() & time.isNotNull()
-    )
-    events = usable.select(
+    numbers = parse_decimal("score").isNotNull() & parse_decimal("time").isNotNull()
+    usable = export.where(all_present("user_id", "product_id", "score", "time") & numbers)
+    return usable.select(
         "review_id",
         F.col("user_id").cast("string").alias("user_id"),
         F.col("product_id").cast("string").alias("product_id"),
-        score.try_cast("int").alias("score"),
-        time.try_cast("bigint").alias("time"),
+        truncate_decimal("score", "int").alias("score"),
+        truncate_decimal("time", "bigint").alias("time"),
     )
-    return events.where(F.col("score").isNotNull() & F.col("time").isNotNull())

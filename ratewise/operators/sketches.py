@@ -20,6 +20,9 @@ QUANTILE_ACCURACY = 10000
 # rows, i.e. 0.035% of the rows here.
 FREQUENT_ITEMS_TRACKED = 10000
 
+# Sketches of 2^14 cells are off by 0.8% on average.
+REACH_SKETCH_BITS = 14
+
 
 def approx_distinct_counts(clean: DataFrame) -> DataFrame:
     return clean.agg(
@@ -30,10 +33,14 @@ def approx_distinct_counts(clean: DataFrame) -> DataFrame:
 
 
 def approx_product_reach(clean: DataFrame) -> DataFrame:
-    """Per product: exact review count and estimated distinct reviewers."""
+    """Per product: exact review count and estimated distinct reviewers.
+
+    The sketch lists its members until it is worth summarising them, so
+    products with few reviewers are counted nearly exactly in little memory.
+    """
     return clean.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("est_reviewers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(REACH_SKETCH_BITS))).cast("double").alias("est_reviewers"),
     )
 
 
