@@ -8,7 +8,7 @@
 4. Among the candidates that share two bands, one is the leader and the others
    are compared with it in full. Where some are not similar to it, all but the
    leader go on to the next round, large sets in parts that agree in one more
-   band. There a text that is not linked yet leads, until each set is linked.
+   band. There a few texts that are not linked yet lead, until each set is linked.
 5. Connected components of the similar pairs are the groups.
 
 Copies are one text from the second step on, so a group of thousands of copies
@@ -36,6 +36,8 @@ BANDS, ROWS = 12, 3
 CELLS, PARTS = 1 << 18, 64
 #: Sets of candidates above this size are split by a further band after each round.
 SMALL_SET = 8
+#: How many texts of a set may lead at once after the first round, so that sets of unlike texts end soon.
+LEADERS = 4
 #: Up to so many rows of two numbers, the list of texts to compare is broadcast; beyond, the texts are shuffled.
 BROADCAST_ROWS = 1 << 21
 #: How much more the rarest shingle weighs than one that every text has.
@@ -197,19 +199,28 @@ def _similar_pairs(members: DataFrame, vectors: DataFrame, rarity, threshold: fl
     """
     found = members.sparkSession.createDataFrame([], "a long, b long, similarity double")
     members = members.withColumn("linked", F.lit(False))
+    most = 1
     while True:
+        slots = members.groupBy("key", F.pmod("content", F.lit(most)).alias("slot")).agg(
+            F.min(F.struct("linked", "content")).alias("first"), F.count("*").alias("n")
+        )
         leaders = saved(
-            members.groupBy("key")
-            .agg(F.min(F.struct("linked", "content")).alias("first"), F.count("*").alias("n"))
-            .where("n > 1 and not first.linked")
-            .select("key", "n", F.col("first.content").alias("leader")),
+            slots.groupBy("key")
+            .agg(F.collect_list(F.when(~F.col("first.linked"), F.col("first.content"))).alias("leaders"), F.sum("n").alias("n"))
+            .where((F.col("n") > 1) & (F.size("leaders") > 0)),
             "leaders",
         )
         if leaders.isEmpty():
             return found.where(F.col("similarity") >= threshold)
-        held = members.join(leaders, "key").where("content <> leader")
         pair = [F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")]
-        pairs = held.select(*pair).distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
+        held = (
+            members.join(leaders, "key")
+            .withColumn("leads", F.array_contains("leaders", F.col("content")))
+            .withColumn("leader", F.explode("leaders"))
+            .where("content <> leader")
+            .select("*", *pair)
+        )
+        pairs = held.select("a", "b").distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
         compared = saved(
             pairs.join(vectors.select(F.col("content").alias("a"), F.col("shingles").alias("own")), "a")
             .join(vectors.select(F.col("content").alias("b"), F.col("shingles").alias("other")), "b")
@@ -218,17 +229,22 @@ def _similar_pairs(members: DataFrame, vectors: DataFrame, rarity, threshold: fl
         )
         found = found.union(compared)
         split = (F.col("n") > SMALL_SET) & (F.size("more") > 0)
+        judged = held.where(~F.col("leads")).join(found, ["a", "b"])
+        linked = F.col("linked") | (F.col("similarity") >= threshold)
+        if most > 1:
+            judged = judged.groupBy("key", "content").agg(F.first("more").alias("more"), F.first("n").alias("n"), F.max(linked).alias("linked"))
+        else:
+            judged = judged.withColumn("linked", linked)
         members = saved(
-            held.select("*", *pair)
-            .join(found, ["a", "b"])
-            .select(
+            judged.select(
                 F.when(split, F.xxhash64("key", F.get("more", F.lit(0)))).otherwise(F.col("key")).alias("key"),
                 "content",
                 F.when(split, F.expr("slice(more, 2, greatest(size(more), 1))")).otherwise(F.col("more")).alias("more"),
-                (F.col("linked") | (F.col("similarity") >= threshold)).alias("linked"),
+                "linked",
             ),
             "open-members",
         )
+        most = LEADERS
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
