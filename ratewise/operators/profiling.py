@@ -141,14 +141,17 @@ def top_products_by_reviews(clean: DataFrame, n: int = 20) -> DataFrame:
 
 
 def cross_posted_reviews(export: DataFrame) -> DataFrame:
-    """Groups of one user's reviews with identical time and text posted to several products."""
+    """Groups of one user's reviews with identical time and text posted to several products.
+
+    Texts are grouped by their SHA-256, so none of them is shuffled.
+    """
     rows = export.where(
         F.col("user_id").isNotNull()
         & F.col("product_id").isNotNull()
         & F.col("time").isNotNull()
         & F.col("text").isNotNull()
-    ).select("review_id", "user_id", "product_id", "time", "text")
-    groups = rows.groupBy("user_id", "time", "text").agg(
+    ).select("review_id", "user_id", "product_id", "time", F.sha2("text", 256).alias("text_hash"))
+    groups = rows.groupBy("user_id", "time", "text_hash").agg(
         F.count_distinct("product_id").alias("product_count"),
         F.count_distinct("review_id").alias("review_count"),
         F.min("review_id").alias("first_review_id"),

@@ -43,7 +43,8 @@ def read_reviews_csv(spark: SparkSession, path: str, multiline: bool = True) ->
 
     ``multiline`` allows quoted newlines inside text fields; it makes each
     file a single split, so turn it off for large exports known to be
-    single-line. Columns missing from the header come out as nulls.
+    single-line. Columns missing from the header come out as nulls. All files
+    of a folder must have the same header; reading one that differs fails.
     """
     raw = (
         spark.read.option("header", "true")
@@ -51,6 +52,7 @@ def read_reviews_csv(spark: SparkSession, path: str, multiline: bool = True) ->
         .option("multiLine", str(multiline).lower())
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", "false")
         .csv(path)
     )
     by_header = {CSV_COLUMNS.get(c, c): c for c in raw.columns}

@@ -126,7 +126,7 @@ def write_record_files(payloads: DataFrame, folder: str, topic: str = DEFAULT_TO
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         (F.lit(base).cast("bigint") + in_partition).alias("offset"),
-        F.localtimestamp().alias("timestamp"),
+        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),

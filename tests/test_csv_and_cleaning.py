@@ -132,3 +132,10 @@ def test_producer_payloads_respect_the_row_limit_and_decode_back(export):
         | ~(F.col("e.time").eqNullSafe(F.col("time")))
     )
     assert mismatched.count() == 0
+
+
+def test_folder_with_different_headers_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Id,ProductId,UserId\n1,p1,u1\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Id,UserId,ProductId\n2,u2,p2\n", encoding="utf-8")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_reviews_csv(spark, str(tmp_path)).collect()

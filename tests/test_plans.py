@@ -21,6 +21,11 @@ def test_clean_scan_reads_four_columns_and_pushes_null_checks(spark, sf_dir):
     assert "IsNotNull(user_id)" in plan and "IsNotNull(score)" in plan
 
 
+def test_cross_posts_shuffle_no_texts(spark, sf_dir):
+    lines = plan_of(reviews.cross_posted_reviews(spark, sf_dir)).split("Exchange\n")[1:]
+    assert lines and not any("text#" in part.split("\n")[0] for part in lines)
+
+
 JOBS = [
     reviews.profile_reviews,
     reviews.cross_posted_reviews,
