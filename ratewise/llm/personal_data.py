@@ -3,9 +3,10 @@
 Four kinds have strict rules (e-mail and IP addresses, card and phone numbers).
 Around them, generous generators propose spans that may overlap, and boosted
 trees judge each proposal by its format and its surroundings. The trees learn
-from proposals that the strict rules accept or refuse; the threshold is the
-lowest at which held-out proposals are accepted with the wanted precision. They
-are then applied as one column expression, so texts never move for it.
+from a bounded sample of proposals that the strict rules accept or refuse; the
+threshold is the lowest at which the proposals of all texts are accepted with
+the wanted precision. Texts are searched once: what was found is
+written out, and the trees are applied to it as one column expression.
 """
 
 from __future__ import annotations
@@ -14,22 +15,21 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.scratch import saved
-from ratewise.llm.spans import find_spans, of_kind, outside
+from ratewise.llm.spans import SPAN, find_spans, of_kind, outside
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # A match can only begin where a run of its characters does or where the match before it ended.
 EMAIL = rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}+"
+IP = r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}+"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 NUMBERS = r"[+(]?[0-9][0-9().\x20/-]{5,38}[0-9]"
-ADDRESSES = r"[^\s@]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[^\s@]{2,64}"
+ADDRESSES = r"(?:(?<![^\s@])|\G)[^\s@]+?\x20?(?:@|\(at\)|\[at\])\x20?[^\s@]{2,64}"
 SAMPLE = 20_000
 PRECISION = 0.99
 FEATURES = ("length", "digits", "letters", "dots", "dashes", "spaces", "plus", "at", "groups", "luhn", "hint", "glued")
@@ -47,6 +47,13 @@ def passes_luhn(value: Column) -> Column:
     return F.aggregate(F.transform(digits, weigh), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
+def _found(text: Column, pattern: str, *marks: str) -> Column:
+    """The matches of a pattern that holds one of ``marks``; most texts have none and skip the search."""
+    return F.when(reduce(lambda a, b: a | b, (F.contains(text, F.lit(m)) for m in marks)), find_spans(text, pattern)).otherwise(
+        F.array().cast(SPAN)
+    )
+
+
 def _digits(value: Column) -> Column:
     return F.char_length(F.regexp_replace(value, "[^0-9]", ""))
 
@@ -62,9 +69,9 @@ def _known(text: Column) -> Column:
         find_spans(text, CARD),
         lambda s: F.when(_digits(s["value"]).between(13, 19), passes_luhn(s["value"])).otherwise(F.lit(False)),
     )
-    phone = F.filter(find_spans(text, PHONE), lambda s: _digits(s["value"]).between(9, 15))
+    phone = F.filter(_found(text, PHONE, "+"), lambda s: _digits(s["value"]).between(9, 15))
     return F.concat(
-        of_kind(find_spans(text, EMAIL), "email", 0), of_kind(ip, "ip", 1), of_kind(card, "card", 2), of_kind(phone, "phone", 3)
+        of_kind(_found(text, EMAIL, "@"), "email", 0), of_kind(ip, "ip", 1), of_kind(card, "card", 2), of_kind(phone, "phone", 3)
     )
 
 
@@ -93,7 +100,7 @@ def _proposals(text: Column) -> Column:
         )
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), features.alias("features"))
 
-    return F.transform(F.concat(find_spans(text, NUMBERS), find_spans(text, ADDRESSES)), describe)
+    return F.transform(F.concat(find_spans(text, NUMBERS), _found(text, ADDRESSES, "@", "(at)", "[at]")), describe)
 
 
 def _tree(node, features: Column) -> Column:
@@ -105,35 +112,34 @@ def _tree(node, features: Column) -> Column:
     return F.when(features[split.featureIndex()] <= float(split.threshold()), left).otherwise(right)
 
 
-def _judge(docs: DataFrame):
+def _judge(found: DataFrame):
     """A function from features to whether the trees accept them; None if there is nothing to learn from."""
-    examples = docs.select(F.explode("proposals").alias("p"), "known").select(
+    examples = found.select(F.explode("proposals").alias("p"), "known").select(
         "p.features",
         F.exists("known", lambda k: (k["start"] < F.col("p.end")) & (F.col("p.start") < k["end"])).cast("double").alias("label"),
         F.xxhash64("p").alias("order"),
     )
     sample = saved(examples.orderBy("order").limit(SAMPLE), "span-examples")
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(
-        sample.select("label", "order", *(F.col("features")[i].alias(name) for i, name in enumerate(FEATURES)))
-    )
-    held_out = F.pmod("order", F.lit(5)) == 0
-    if sample.where(~held_out).select("label").distinct().count() < 2:
+    if sample.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, seed=1).fit(sample.where(~held_out))
-    judged = trees.transform(sample.where(held_out)).select(
-        F.round(vector_to_array("rawPrediction")[1], 3).alias("score"), "label"
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(
+        sample.select("label", *(F.col("features")[i].alias(name) for i, name in enumerate(FEATURES)))
     )
+    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, seed=1).fit(vectors)
+    roots = [(float(w), t._java_obj.rootNode()) for w, t in zip(trees.treeWeights, trees.trees, strict=True)]
+
+    def score(features: Column) -> Column:
+        return F.round(reduce(lambda a, b: a + b, (w * _tree(root, features) for w, root in roots)), 3)
+
+    # Scores have three decimals, so a few thousand rows at most come back.
+    judged = examples.groupBy(score(F.col("features")).alias("score"))
     right = accepted = 0
     threshold = None
-    for row in judged.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
+    for row in judged.agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
         right, accepted = right + row.right, accepted + row.n
         if right >= PRECISION * accepted:
             threshold = row.score
-    if threshold is None:
-        return None
-    # The raw prediction of the positive class is the weighted sum of the trees.
-    roots = [(float(w), t._java_obj.rootNode()) for w, t in zip(trees.treeWeights, trees.trees, strict=True)]
-    return lambda features: reduce(lambda a, b: a + b, (w * _tree(root, features) for w, root in roots)) >= threshold
+    return None if threshold is None else lambda features: score(features) >= threshold
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -151,7 +157,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     an empty table an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    own = docs.select("doc_id", "text", _known(text).alias("known"), _proposals(text).alias("proposals"))
+    own = saved(
+        docs.select("doc_id", "text", _known(text).alias("known"), _proposals(text).alias("proposals")), "personal-data"
+    )
     accepts = _judge(own)
     if accepts is None:
         return own.select("doc_id", "text", "known", F.col("known").alias("spans"))
