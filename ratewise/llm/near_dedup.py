@@ -36,8 +36,9 @@ BANDS, ROWS = 12, 3
 CELLS, PARTS = 1 << 18, 64
 #: Sets of candidates above this size are split by a further band after each round.
 SMALL_SET = 8
-#: How many texts of a set may lead at once after the first round, so that sets of unlike texts end soon.
-LEADERS = 4
+#: One text of a set leads in the first round, and so many times more in each further one up to MOST_LEADERS:
+#: few sets are left by then, and sets of unlike texts end soon.
+MORE_LEADERS, MOST_LEADERS = 4, 64
 #: Up to so many rows of two numbers, the list of texts to compare is broadcast; beyond, the texts are shuffled.
 BROADCAST_ROWS = 1 << 21
 #: How much more the rarest shingle weighs than one that every text has.
@@ -244,7 +245,7 @@ def _similar_pairs(members: DataFrame, vectors: DataFrame, rarity, threshold: fl
             ),
             "open-members",
         )
-        most = LEADERS
+        most = min(most * MORE_LEADERS, MOST_LEADERS)
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
