@@ -6,14 +6,16 @@
    texts share with a probability equal to their weighted Jaccard similarity.
 3. Samples are banded; texts that agree in two bands are candidates.
 4. Among the candidates that share two bands, one is the leader and the others
-   are compared with it in full. Where some are not similar to it, all but the
-   leader go on to the next round, large sets in parts that agree in one more
-   band. There a few texts that are not linked yet lead, until each set is linked.
-5. Connected components of the similar pairs are the groups.
+   are compared with it in full. Similar ones form the first groups.
+5. Where candidates are left in different groups, every similar pair between the
+   groups is looked up: with each text's shingles in one order, rare ones first,
+   two similar texts share one of their leading shingles. Pairs that share one
+   early enough are compared in full.
+6. Connected components of the similar pairs are the groups.
 
 Copies are one text from the second step on, so a group of thousands of copies
-costs no more than one text. No group is ever gathered in one task and no
-pairs within a group are listed but those with its leader.
+costs no more than one text. No group is ever gathered in one task, and no
+pairs within a first group are listed but those with a leader.
 """
 
 from __future__ import annotations
@@ -34,11 +36,8 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 #: Shingles are counted in this many cells. Rarer ones than one text in a few hundred all weigh the same.
 CELLS, PARTS = 1 << 18, 64
-#: Sets of candidates above this size are split by a further band after each round.
-SMALL_SET = 8
-#: One text of a set leads in the first round, and so many times more in each further one up to MOST_LEADERS:
-#: few sets are left by then, and sets of unlike texts end soon.
-MORE_LEADERS, MOST_LEADERS = 4, 64
+#: At most so many of the shingles that most texts share are ordered by their number of texts; the others come before them.
+COMMON_SHINGLES = 1 << 20
 #: Up to so many rows of two numbers, the list of texts to compare is broadcast; beyond, the texts are shuffled.
 BROADCAST_ROWS = 1 << 21
 #: How much more the rarest shingle weighs than one that every text has.
@@ -192,60 +191,129 @@ def _compare(rarity):
     return run
 
 
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of the batch have each shingle."""
+    for batch in batches:
+        own = [np.unique(np.frombuffer(x.as_py(), np.uint32)) for x in batch.column("shingles")]
+        if own:
+            shingle, texts = np.unique(np.concatenate(own), return_counts=True)
+            yield pa.record_batch({"shingle": shingle.astype(np.int64), "texts": texts.astype(np.int64)})
+
+
+def _common_shingles(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that most texts have, sorted, and their numbers of texts."""
+    counts = saved(
+        vectors.select("shingles")
+        .mapInArrow(_count_texts, "shingle long, texts long")
+        .groupBy("shingle")
+        .agg(F.sum("texts").alias("texts"))
+        .where("texts > 1"),
+        "shingle-counts",
+    )
+    step = F.floor(F.log2("texts") * 8)
+    room, least = COMMON_SHINGLES, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r.step):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.step
+    table = counts.where(step >= F.lit(least)).toArrow()
+    shingle, texts = table.column("shingle").to_numpy(), table.column("texts").to_numpy()
+    by = np.argsort(shingle)
+    return shingle[by], texts[by]
+
+
+def leading(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], rarity: np.ndarray, threshold: float):
+    """A text's first shingles, the weight from each of them on, and the text's weight.
+
+    All texts order their shingles alike. Behind the leading ones lies less than
+    ``threshold`` of the weight, too little for a similar text to share only that.
+    """
+    shingle, times = np.unique(shingles.astype(np.int64), return_counts=True)
+    texts = np.zeros(len(shingle), np.int64)
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], shingle), len(common[0]) - 1)
+        texts = np.where(common[0][at] == shingle, common[1][at], 0)
+    by = np.lexsort((shingle, texts))
+    rest = np.cumsum((times * rarity[shingle % CELLS])[by][::-1])[::-1]
+    n = np.count_nonzero(rest >= threshold * rest[0] * (1 - 1e-9))
+    return shingle[by][:n], rest[:n], rest[0]
+
+
+def _index(rarity, common, threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            own = [leading(np.frombuffer(x.as_py(), np.uint32), common.value, rarity.value, threshold) for x in batch.column("shingles")]
+            row = np.repeat(np.arange(len(own)), [len(x[0]) for x in own])
+            yield pa.record_batch(
+                {
+                    "content": batch.column("content").take(pa.array(row)),
+                    "component": batch.column("component").take(pa.array(row)),
+                    "shingle": np.concatenate([x[0] for x in own]),
+                    "rest": np.concatenate([x[1] for x in own]),
+                    "weight": np.array([x[2] for x in own])[row],
+                }
+            )
+
+    return run
+
+
+def _pairs_between(texts: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts in different components, among them all similar ones."""
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
+    index = saved(
+        texts.mapInArrow(_index(rarity, common, threshold), "content long, component long, shingle long, rest double, weight double"),
+        "leading-shingles",
+    )
+    # Of two components, one is not the shingle's largest: a large component is never paired with itself.
+    largest = (
+        index.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("shingle", F.col("largest.component").alias("largest"))
+    )
+    shared = saved(index.join(largest, "shingle"), "shared-shingles")
+    one = shared.where("component <> largest").drop("largest").alias("one")
+    # The first shingle that two texts share has all they share from there on.
+    enough = F.least("one.rest", "other.rest") * (1 + threshold) >= (F.col("one.weight") + F.col("other.weight")) * (
+        threshold * (1 - 1e-9)
+    )
+    return (
+        one.join(shared.alias("other"), F.col("one.shingle") == F.col("other.shingle"))
+        .where("one.component <> other.component and (other.component = other.largest or one.content < other.content)")
+        .where(enough)
+        .select(F.least("one.content", "other.content").alias("a"), F.greatest("one.content", "other.content").alias("b"))
+        .distinct()
+    )
+
+
 def _similar_pairs(members: DataFrame, vectors: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Pairs (a, b) of similar contents.
+    """Pairs (a, b) of similar contents that link all similar candidates; ``members`` has each content's sets by key."""
 
-    ``members`` has a row for each set a content is in: the set's key, and in
-    ``more`` the content's other bands, in an order that the set's members share.
-    """
-    found = members.sparkSession.createDataFrame([], "a long, b long, similarity double")
-    members = members.withColumn("linked", F.lit(False))
-    most = 1
-    while True:
-        slots = members.groupBy("key", F.pmod("content", F.lit(most)).alias("slot")).agg(
-            F.min(F.struct("linked", "content")).alias("first"), F.count("*").alias("n")
-        )
-        leaders = saved(
-            slots.groupBy("key")
-            .agg(F.collect_list(F.when(~F.col("first.linked"), F.col("first.content"))).alias("leaders"), F.sum("n").alias("n"))
-            .where((F.col("n") > 1) & (F.size("leaders") > 0)),
-            "leaders",
-        )
-        if leaders.isEmpty():
-            return found.where(F.col("similarity") >= threshold)
-        pair = [F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")]
-        held = (
-            members.join(leaders, "key")
-            .withColumn("leads", F.array_contains("leaders", F.col("content")))
-            .withColumn("leader", F.explode("leaders"))
-            .where("content <> leader")
-            .select("*", *pair)
-        )
-        pairs = held.select("a", "b").distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
-        compared = saved(
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = (
             pairs.join(vectors.select(F.col("content").alias("a"), F.col("shingles").alias("own")), "a")
             .join(vectors.select(F.col("content").alias("b"), F.col("shingles").alias("other")), "b")
-            .mapInArrow(_compare(rarity), found.schema),
-            "compared-pairs",
-        )
-        found = found.union(compared)
-        split = (F.col("n") > SMALL_SET) & (F.size("more") > 0)
-        judged = held.where(~F.col("leads")).join(found, ["a", "b"])
-        linked = F.col("linked") | (F.col("similarity") >= threshold)
-        if most > 1:
-            judged = judged.groupBy("key", "content").agg(F.first("more").alias("more"), F.first("n").alias("n"), F.max(linked).alias("linked"))
-        else:
-            judged = judged.withColumn("linked", linked)
-        members = saved(
-            judged.select(
-                F.when(split, F.xxhash64("key", F.get("more", F.lit(0)))).otherwise(F.col("key")).alias("key"),
-                "content",
-                F.when(split, F.expr("slice(more, 2, greatest(size(more), 1))")).otherwise(F.col("more")).alias("more"),
-                "linked",
-            ),
-            "open-members",
+            .mapInArrow(_compare(rarity), "a long, b long, similarity double")
         )
-        most = min(most * MORE_LEADERS, MOST_LEADERS)
+        return saved(compared.where(F.col("similarity") >= threshold).select("a", "b"), "similar-pairs")
+
+    leaders = members.groupBy("key").agg(F.min("content").alias("a"))
+    led = similar(members.join(leaders, "key").where("content <> a").select("a", F.col("content").alias("b")).distinct())
+    groups = connected_components(led).withColumnRenamed("id", "content")
+    placed = saved(
+        members.join(groups, "content", "left").select("key", "content", F.coalesce("component", "content").alias("component")),
+        "placed-members",
+    )
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = saved(placed.join(mixed, "key").select("content", "component").distinct(), "texts-apart")
+    if apart.isEmpty():
+        return led
+    return led.union(similar(_pairs_between(saved(vectors.join(apart, "content"), "vectors-apart"), rarity, threshold)))
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -282,9 +350,6 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select(
             "content",
             F.xxhash64("p", F.col("bands")[F.col("p.i")], F.col("bands")[F.col("p.j")]).alias("key"),
-            F.expr(
-                f"transform(filter(transform(sequence(1, {BANDS - 1}), s -> (p.j + s) % {BANDS}), b -> b <> p.i), b -> bands[b])"
-            ).alias("more"),
         ),
         "members",
     )

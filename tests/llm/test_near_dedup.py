@@ -67,3 +67,19 @@ def test_equal_rows_null_ids_and_empty_tables(spark):
     got = group_near_duplicates(docs).collect()
     assert len(got) == 6 and sum(r.kept for r in got) == 3
     assert group_near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def changed(rng, words, at):
+    """The words with new ones, made up for the test, at the given places."""
+    return [f"n{rng.getrandbits(40)}" if i in at else w for i, w in enumerate(words)]
+
+
+def test_pairs_among_many_texts_that_share_a_template(spark):
+    """Made-up texts of one long template and some words of their own; a few have a near copy."""
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(300)]
+    texts = [template + [f"w{rng.getrandbits(40)}" for _ in range(45)] for _ in range(1500)]
+    texts += [changed(rng, t, range(5 + i % 40, 345, 50)) for i, t in enumerate(texts[:100])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in group_near_duplicates(docs).collect()}
+    assert got == {i: i % 1500 for i in range(1600)}
