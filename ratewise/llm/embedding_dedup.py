@@ -5,9 +5,10 @@ each shard gets a hierarchical navigable small-world graph: every level keeps a
 sixteenth of the level below, and a vector's edges lead to near vectors in
 different directions. All vectors are then searched in every shard with a beam.
 For each pair of shards, a sample of the queries is also answered by comparing
-everything; the beam widens until it finds at least RECALL of those answers.
-Queries whose beam is full of hits might have more, so they are answered by
-comparing everything. Hits are verified in double precision.
+everything; the beam widens until it finds at least RECALL of those answers, in
+all and for the average query. Where too few queries have answers to judge by,
+everything is compared. Queries whose beam is full of hits might have more, so
+they too are answered by comparing everything, and the sample leaves them out. Hits are verified in double precision.
 
 A task holds two shards, counts the links of their vectors and joins linked ones
 by label, so links are never listed for a whole group.
@@ -28,6 +29,8 @@ from ratewise.llm.scratch import saved
 SHARD = 8192
 EDGES, NEAREST, LEVEL_STEP = 16, 48, 16
 BEAM, WIDEST_BEAM, AUDITED, RECALL = 32, 128, 512, 0.98
+#: With fewer audited queries that have answers, one that loses all of its own would not show.
+LEAST_JUDGED = 50
 _BLOCK = 1024
 
 
@@ -117,14 +120,18 @@ def find_hits(queries: np.ndarray, world: SmallWorld, threshold: float) -> tuple
     audited = single[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
     query, vector = _all_hits(audited, unit, least)
     # A vector that is searched in its own shard finds itself, which says nothing.
-    expected = np.count_nonzero(np.einsum("pd,pd->p", audited[query], unit[vector]) < 1 - 1e-6)
-    many = np.bincount(query, minlength=len(audited))
+    same = 1 - 1e-6
+    many = np.bincount(query[np.einsum("pd,pd->p", audited[query], unit[vector]) < same], minlength=len(audited))
+    if np.count_nonzero(many) < LEAST_JUDGED:
+        return _all_hits(single, unit, least)
     beam, found = BEAM, ([], [])
     while True:
         _, score = world.search(audited, min(beam, len(unit)))
         hit = score >= least
-        missed = np.where(hit.all(1), 0, many - hit.sum(1)).sum()
-        if missed <= (1 - RECALL) * expected:
+        judged = ~hit.all(1) & (many > 0)
+        expected = many[judged]
+        missed = np.maximum(expected - (hit & (score < same)).sum(1)[judged], 0)
+        if len(missed) >= LEAST_JUDGED and max(missed.sum() / expected.sum(), (missed / expected).mean()) <= 1 - RECALL:
             break
         if beam >= min(WIDEST_BEAM, len(unit)):
             return _all_hits(single, unit, least)

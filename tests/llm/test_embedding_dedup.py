@@ -21,6 +21,19 @@ def test_search_finds_nearly_all(monkeypatch):
     assert 0.97 * exact <= len(query) <= 1.001 * exact
 
 
+@pytest.mark.parametrize("crowd", [0, 1500])
+def test_a_crowd_does_not_hide_lost_pairs(crowd):
+    """Made-up vectors: a crowd that is all linked, and pairs far from everything else."""
+    rng = np.random.default_rng(3)
+    one = rng.normal(size=(1500 if crowd else 60, 64))
+    unit = np.concatenate([rng.normal(size=64) + rng.normal(size=(crowd, 64)) * 0.1, one, one + rng.normal(size=one.shape) * 0.1])
+    unit = np.concatenate([unit, rng.normal(size=(4500 - len(unit), 64))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    query, vector = find_hits(unit, SmallWorld(unit.astype(np.float32)), 0.95)
+    pairs = np.count_nonzero((query >= crowd) & (query != vector))
+    assert pairs >= 0.97 * 2 * len(one)
+
+
 @pytest.mark.parametrize("shard", [100, 8192])
 def test_links_and_groups_match_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(embedding_dedup, "SHARD", shard)
