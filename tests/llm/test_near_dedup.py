@@ -83,3 +83,17 @@ def test_pairs_among_many_texts_that_share_a_template(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in group_near_duplicates(docs).collect()}
     assert got == {i: i % 1500 for i in range(1600)}
+
+
+def test_families_that_drift_apart_stay_whole(spark):
+    """Made-up families of two large groups, held together by one similar pair between them."""
+    rng = random.Random(6)
+    texts = []
+    for _ in range(8):
+        steps = [[f"w{rng.getrandbits(40)}" for _ in range(200)]]
+        for step in range(3):
+            steps.append(changed(rng, steps[-1], range(10 + 15 * step, 200, 65)))
+        texts += steps + [changed(rng, steps[i % 2 * 3], [rng.randrange(200)]) for i in range(496)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in group_near_duplicates(docs).collect()}
+    assert got == {i: i - i % 500 for i in range(4000)}
