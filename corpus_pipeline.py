@@ -31,10 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One text of each group of near duplicates stays, and one of equal rows."""
+    """One text of each group of near duplicates stays, and one of equal rows.
+
+    Rows without words are alike only if all their columns are equal.
+    """
     kept = group_near_duplicates(docs).where("kept").select("doc").distinct()
     rows = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.struct(*docs.columns).alias("row"))
-    return rows.join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    whole = F.when(~F.coalesce(F.col("row.text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False)), F.to_json("row"))
+    return rows.join(kept, "doc", "left_semi").withColumn("whole", whole).dropDuplicates(["doc", "whole"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
