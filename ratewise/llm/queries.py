@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from ratewise.llm.bin_packing import pack_texts
 from ratewise.llm.decontamination import find_benchmark_passages
 from ratewise.llm.embedding_dedup import link_embeddings
+from ratewise.llm.filter_audit import audit_filters, mark_failures
 from ratewise.llm.language_model import score_texts
 from ratewise.llm.near_dedup import group_near_duplicates
 from ratewise.llm.personal_data import find_personal_data
 from ratewise.llm.secret_scan import find_secrets
+from ratewise.llm.source_mixing import mix_sources
 from ratewise.llm.spans import count_kind, listed
 from ratewise.llm.substring_dedup import remove_repeated_passages
 from ratewise.llm.token_output import pack_token_ids, read_ranks
@@ -100,3 +102,14 @@ def packed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors at a cosine of 0.95 or more of each other, as link counts and groups."""
     return link_embeddings(_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes, per language, in every order they can run in."""
+    marked = mark_failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return audit_filters(marked, {"short": "A", "repetitive": "B", "shouting": "C", "symbols": "D", "copy": "E"})
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each text goes into a mix of the sources at weights of 3, 1 and 2."""
+    return mix_sources(_table(spark, data_dir, "documents"), weights=(3, 1, 2), growth=1.5, most=2.0)
