@@ -37,10 +37,13 @@ def parse_event_json(text: Column) -> Column:
     null on its own; a number in a string field becomes its text.
     """
     text = text.cast("string")
-    # JSON readers stop after the first value. Behind the text, an end mark shows that nothing else is there.
-    marked = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField("_end", T.IntegerType())]))
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), marked, {"allowSingleQuotes": "false"})
-    single = F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1))["_end"] == 1), F.lit(False))
+    # JSON readers stop after the first value. Behind the text, an end mark shows that nothing else is there;
+    # it holds the text's own hash, which the text cannot bring along.
+    marked = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField("_end", T.LongType())]))
+    end = F.xxhash64(text)
+    closed = F.concat(F.lit("["), text, F.lit(',{"_end":'), end.cast("string"), F.lit("}]"))
+    values = F.from_json(closed, marked, {"allowSingleQuotes": "false"})
+    single = F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1))["_end"] == end), F.lit(False))
     event = F.get(values, F.lit(0))
 
     def field(name: str) -> Column:

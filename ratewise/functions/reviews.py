@@ -70,9 +70,18 @@ def parse_decimal(c: str | Column) -> Column:
 
 
 def truncate_decimal(c: str | Column, kind: str) -> Column:
-    """Decimal text as an integer of type ``kind``, truncated toward zero and exact; null if it does not fit."""
+    """Decimal text as an integer of type ``kind``, truncated toward zero and exact; null if it does not fit.
+
+    The digits before the decimal point are taken as text, so nothing is rounded.
+    An exponent first moves the point.
+    """
     t = trim_space(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)").try_cast(kind))
+    part = lambda group: F.regexp_extract(t, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", group)
+    digits = F.concat(part(2), part(3))
+    point = F.char_length(part(2)) + F.least(part(4).try_cast("int"), F.lit(100))
+    moved = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), point, "0")).otherwise("0")
+    whole = F.when(t.rlike("[eE]"), F.concat(part(1), moved)).otherwise(F.concat(part(1), F.lit("0"), part(2)))
+    return F.when(t.rlike(DECIMAL_PATTERN), whole.try_cast("decimal(38,0)").try_cast(kind))
 
 
 def parse_whole(c: str | Column) -> Column:
@@ -81,21 +90,20 @@ def parse_whole(c: str | Column) -> Column:
     return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
 
 
-def score_in_range(score: Column) -> Column:
-    """True for 1 <= score <= 5; null and NaN fail.
+def score_in_range(score_text: Column) -> Column:
+    """True for text that is a decimal number from 1 to 5; other text and nulls fail.
 
-    Written as one distance test so the parsed score is evaluated once per
-    row: Spark orders NaN above every number, and the subtraction is exact
-    in double precision for any float score.
+    The number is compared in double precision: as a float, 5.0000001 would be 5. Written
+    as one distance test so that the text is parsed once per row.
     """
-    return F.abs(score.cast("double") - F.lit(3.0)) <= F.lit(2.0)
+    return F.coalesce(F.abs(parse_decimal(score_text) - F.lit(3.0)) <= F.lit(2.0), F.lit(False))
 
 
 def is_clean(user_id: Column, product_id: Column, score_text: Column, time_text: Column) -> Column:
     """The training job's row rule: all four fields present, score in [1, 5], whole-number time."""
     return (
         all_present(user_id, product_id, score_text, time_text)
-        & score_in_range(parse_score(score_text))
+        & score_in_range(score_text)
         & parse_whole(time_text).isNotNull()
     )
 

@@ -17,6 +17,7 @@ from ratewise.functions.reviews import (
     parse_score,
     parse_whole,
     present,
+    score_in_range,
     truncate_decimal,
 )
 from ratewise.operators.numbering import number_rows
@@ -54,7 +55,7 @@ def parse_scores(export: DataFrame) -> DataFrame:
 
 def filter_score_range(export: DataFrame) -> DataFrame:
     """Numerically scored complete rows with 1 <= score <= 5; fractions pass."""
-    return parse_scores(export).where(F.col("score").between(1.0, 5.0))
+    return parse_scores(export.where(score_in_range(F.col("score"))))
 
 
 def clean_reviews(export: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def quarantine_reasons(export: DataFrame) -> DataFrame:
     reason = (
         F.when(~all_present("user_id", "product_id", "score", "time"), F.lit("missing_field"))
         .when(score.isNull() | F.isnan(score), F.lit("bad_score"))
-        .when(~score.between(1.0, 5.0), F.lit("score_out_of_range"))
+        .when(~score_in_range(F.col("score")), F.lit("score_out_of_range"))
         .when(parse_whole("time").isNull(), F.lit("bad_time"))
     )
     return export.select("review_id", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -70,14 +70,14 @@ def store_version_diff(store_docs: DataFrame) -> DataFrame:
         .select("path", "written_at", "_v")
     )
     versions = store_docs.join(small_side(ranked), ["path", "written_at"])
-    entries = parse_store_body(versions.select("path", "_v", "body")).dropDuplicates(["path", "_v", "user_id"])
-    new = entries.where(F.col("_v") == 1).select("path", "user_id", F.col("recommendations").alias("new"))
-    old = entries.where(F.col("_v") == 2).select("path", "user_id", F.col("recommendations").alias("old"))
-    both = new.join(old, ["path", "user_id"], "full_outer")
+    entries = parse_store_body(versions.select("path", "_v", "body"))
+    # A version's list is wrapped in a struct: without one the user isn't listed, while a listed user's list may be null.
+    last = lambda v: F.max(F.when(F.col("_v") == v, F.struct("place", "recommendations")))
+    both = entries.groupBy("path", "user_id").agg(last(1).alias("new"), last(2).alias("old"))
     change = (
         F.when(F.col("old").isNull(), F.lit("added"))
         .when(F.col("new").isNull(), F.lit("removed"))
-        .when(F.col("new") == F.col("old"), F.lit("same"))
+        .when(F.col("new.recommendations").eqNullSafe(F.col("old.recommendations")), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
     return both.select("path", "user_id", change.alias("change"))
@@ -97,8 +97,10 @@ def store_catalog_coverage(store: DataFrame) -> DataFrame:
 
 def upsert_store(store: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh lists into a store: fresh lists replace stored ones, other users keep theirs."""
-    kept = store.join(fresh.select("user_id"), "user_id", "left_anti").select(
-        "user_id", "recommendations", F.lit("store").alias("source")
+    new = fresh.select("user_id", F.struct("recommendations").alias("_new"))
+    is_new = F.col("_new").isNotNull()
+    return store.join(new, "user_id", "full_outer").select(
+        "user_id",
+        F.when(is_new, F.col("_new.recommendations")).otherwise(F.col("recommendations")).alias("recommendations"),
+        F.when(is_new, F.lit("model")).otherwise(F.lit("store")).alias("source"),
     )
-    new = fresh.select("user_id", "recommendations", F.lit("model").alias("source"))
-    return new.unionByName(kept)

@@ -4,8 +4,9 @@ Ranking every product for every user needs every (user, product) score.
 Rather than materialising those pairs as rows, queries are cut into hash
 blocks and items into hash groups; each (query block, item group) pair
 meets in one task through a cogroup. The task scores its items in chunks
-with numpy, keeping a running top ``k`` per query, so only ``k``
-candidates per query leave it. With several item groups, a final window
+with numpy, longest vectors first, keeping a running top ``k`` per query. A
+query whose list no shorter vector can enter skips the remaining chunks, so
+its result stays exact. Only ``k`` candidates per query leave the task. With several item groups, a final window
 over at most ``k x item groups`` candidates per query picks the winners;
 with one group the task's list is final and no shuffle follows. This is the
 blocked plan MLlib uses for ``recommendForAllUsers``, with two additions
@@ -35,10 +36,14 @@ ITEM_BLOCK = 4096
 # Items per task group. A task scans its group in ITEM_BLOCK chunks and keeps
 # a running top-k per query, so it emits k candidates per query per group.
 ITEM_GROUP = 65536
+# Longest items scored first, before a query can be done with the rest.
+FIRST_ITEMS = 256
+# Rounding allowed for when scores are compared with their bound.
+SLACK = 1e-9
 # Smallest query block used when splitting small inputs for parallelism.
 MIN_QUERY_BLOCK = 128
-# Largest query block: with few items, query blocks grow (fewer copies of the
-# items) while the score matrix stays within QUERY_BLOCK x ITEM_BLOCK cells.
+# Queries per task. Every item is copied once per query block, so blocks are
+# large; a task scores them QUERY_BLOCK rows at a time.
 MAX_QUERY_BLOCK = 65536
 
 CANDIDATE_SCHEMA = T.StructType(
@@ -106,6 +111,70 @@ def _merge(best_s: np.ndarray, best_i: np.ndarray, s: np.ndarray, i: np.ndarray,
     )
 
 
+def _item_order(items: np.ndarray, normalise: bool, chunk: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Positions of the items in chunks from the longest vectors to the shortest, and each chunk's largest length.
+
+    The first chunks are small: they set the scores that the others have to beat.
+    """
+    lengths = np.ones(len(items)) if normalise else np.sqrt((items * items).sum(axis=1))
+    order = np.argsort(-lengths, kind="stable")
+    sizes = [min(chunk, FIRST_ITEMS)]
+    while sum(sizes) < len(items):
+        sizes.append(min(chunk, 2 * sizes[-1]))
+    starts = np.cumsum([0, *sizes[:-1]])
+    chunks = [np.sort(order[a : a + n]) for a, n in zip(starts, sizes)]
+    return chunks, lengths[order[starts]]
+
+
+def scan(
+    q: np.ndarray,
+    items: np.ndarray,
+    ids: np.ndarray,
+    k: int,
+    banned: tuple[np.ndarray, np.ndarray],
+    normalise: bool,
+    chunk: int,
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``k`` best scores and item ids of each query, and how many scores were computed.
+
+    A dot product is at most the product of both lengths. Once a query's k-th
+    score exceeds that bound for the next chunk, no later item can enter its list, and
+    the query is done. A score equal to the bound still counts: ties go to smaller ids.
+    ``ids`` ascend; ``banned`` holds the (query, item) positions that may not be recommended.
+    """
+    chunks, longest = _item_order(items, normalise, chunk)
+    reach = np.ones(len(q)) if normalise else np.sqrt((q * q).sum(axis=1))
+    best_s = np.full((len(q), k), -np.inf)
+    best_i = np.full((len(q), k), -1, dtype=np.int64)
+    by_row = np.argsort(banned[0], kind="stable")
+    banned_r, banned_c = banned[0][by_row], banned[1][by_row]
+    where, scored = np.empty(len(items), np.int64), 0
+    for lo in range(0, len(q), QUERY_BLOCK):
+        hi = min(lo + QUERY_BLOCK, len(q))
+        active = np.arange(lo, hi)
+        no_r, no_c = (b[np.searchsorted(banned_r, lo) : np.searchsorted(banned_r, hi)] for b in (banned_r, banned_c))
+        for members, length in zip(chunks, longest):
+            active = active[best_s[active, -1] <= reach[active] * length * (1 + SLACK)]
+            if not len(active):
+                break
+            s = _scores(q[active], items[members], normalise)
+            scored += s.size
+            if len(no_r):
+                where.fill(-1)
+                where[members] = np.arange(len(members))
+                row = np.searchsorted(active, no_r)
+                row[row == len(active)] = 0
+                hit = (active[row] == no_r) & (where[no_c] >= 0)
+                s[row[hit], where[no_c[hit]]] = -np.inf
+            r, c, v, pos = _select(s, k)
+            chunk_s = np.full((len(active), k), -np.inf)
+            chunk_i = np.full((len(active), k), -1, dtype=np.int64)
+            chunk_s[r, pos] = v
+            chunk_i[r, pos] = ids[members[c]]
+            best_s[active], best_i[active] = _merge(best_s[active], best_i[active], chunk_s, chunk_i, k)
+    return best_s, best_i, scored
+
+
 def _block_scorer(k: int, normalise: bool, skip_self: bool, chunk: int):
     def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         is_vec = left["ex_item"].isna().to_numpy()
@@ -136,20 +205,7 @@ def _block_scorer(k: int, normalise: bool, skip_self: bool, chunk: int):
             banned_r = np.concatenate([banned_r, rows[hit]])
             banned_c = np.concatenate([banned_c, cols[hit]])
 
-        n_q = len(q_ids)
-        best_s = np.full((n_q, k), -np.inf)
-        best_i = np.full((n_q, k), -1, dtype=np.int64)
-        for start in range(0, len(i_ids), chunk):
-            stop = min(len(i_ids), start + chunk)
-            s = _scores(q, items[start:stop], normalise)
-            in_chunk = (banned_c >= start) & (banned_c < stop)
-            s[banned_r[in_chunk], banned_c[in_chunk] - start] = -np.inf
-            r, c, v, pos = _select(s, k)
-            chunk_s = np.full((n_q, k), -np.inf)
-            chunk_i = np.full((n_q, k), -1, dtype=np.int64)
-            chunk_s[r, pos] = v
-            chunk_i[r, pos] = i_ids[start:stop][c]
-            best_s, best_i = _merge(best_s, best_i, chunk_s, chunk_i, k)
+        best_s, best_i, _ = scan(q, items, i_ids, k, (banned_r, banned_c), normalise, chunk)
         rows, cols = np.nonzero(np.isfinite(best_s))
         return pd.DataFrame(
             {
@@ -197,11 +253,7 @@ def top_k(
 
     parallelism = spark.sparkContext.defaultParallelism
     i_blocks = _blocks(n_items, ITEM_GROUP)
-    # Every item is copied once per query block, so query blocks are made as
-    # large as the score-matrix bound allows for the actual chunk width.
-    chunk = min(ITEM_BLOCK, math.ceil(n_items / i_blocks))
-    q_rows = min(MAX_QUERY_BLOCK, max(QUERY_BLOCK, (QUERY_BLOCK * ITEM_BLOCK) // chunk))
-    q_blocks = max(_blocks(n_queries, q_rows), min(parallelism, _blocks(n_queries, MIN_QUERY_BLOCK)))
+    q_blocks = max(_blocks(n_queries, MAX_QUERY_BLOCK), min(parallelism, _blocks(n_queries, MIN_QUERY_BLOCK)))
 
     q = queries.select(
         F.pmod(F.xxhash64(F.col("id").cast("bigint")), F.lit(q_blocks)).cast("int").alias("qb"),

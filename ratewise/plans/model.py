@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.operators import recommend as rc
 from ratewise.operators import scoring as sc
@@ -207,8 +208,10 @@ FROM t LEFT JOIN r ON t.user_id = r.user_id AND t.product_id = r.product_id GROU
 
 def precision_at_5_on_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled user with a test review: top-five products reviewed in test, and hits / 5."""
-    top = rc.labelled_top_n(model(spark, data_dir), 5)
-    return sc.precision_at_n(top, clean(spark, data_dir), 5)
+    m, reviews = model(spark, data_dir), clean(spark, data_dir)
+    tested = sc.with_split(reviews).where("split = 'test'").select(F.col("user_id").alias("label")).distinct()
+    top = rc.labelled_top_n(m, 5, users=m.users().join(tested, "label", "left_semi"))
+    return sc.precision_at_n(top, reviews, 5)
 
 
 PRECISION_AT_5_ON_TEST_SQL = f"""

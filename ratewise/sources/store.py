@@ -21,17 +21,14 @@ STORE_SCHEMA = "user_id string, recommendations array<string>"
 BODY_TYPE = "map<string,array<string>>"
 
 
-def _last_key_wins(spark: SparkSession) -> None:
-    # A JSON object that repeats a key keeps the last value, as JSON readers
-    # conventionally do; Spark's default is to reject such maps.
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-
-
 def parse_store_body(docs: DataFrame) -> DataFrame:
-    """Explode each document's body into ``user_id, recommendations`` rows, keeping other columns."""
-    _last_key_wins(docs.sparkSession)
+    """Each document's body as ``place, user_id, recommendations`` rows, keeping other columns.
+
+    A body that repeats a user gives a row each time; the one with the largest ``place`` counts.
+    """
     others = [c for c in docs.columns if c != "body"]
-    return docs.select(*others, F.explode(F.from_json("body", BODY_TYPE)).alias("user_id", "recommendations"))
+    entries = F.posexplode(F.from_json("body", BODY_TYPE)).alias("place", "user_id", "recommendations")
+    return docs.select(*others, entries)
 
 
 def latest_versions(store_docs: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def latest_versions(store_docs: DataFrame) -> DataFrame:
 def current_store(store_docs: DataFrame) -> DataFrame:
     """``user_id, recommendations`` of the current store, one row per user."""
     entries = parse_store_body(latest_versions(store_docs))
-    winner = F.max_by(F.col("recommendations"), F.struct("written_at", "path"))
+    winner = F.max_by(F.col("recommendations"), F.struct("written_at", "path", "place"))
     return entries.groupBy("user_id").agg(winner.alias("recommendations"))
 
 

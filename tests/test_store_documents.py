@@ -69,3 +69,11 @@ def test_lookups_upsert_and_round_trip(spark, tmp_path):
     write_store(store, path)
     assert sorted(tuple(r) for r in read_store(spark, path).collect()) == sorted(tuple(r) for r in store.collect())
     assert read_store(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_null_lists_count_as_listed(spark):
+    """Users whose list is null in one version are listed there all the same."""
+    docs = [("f", 1, '{"a": null, "b": ["p"], "c": null}'), ("f", 2, '{"a": ["p"], "b": null, "c": null, "d": null, "d": ["q"]}')]
+    frame = spark.createDataFrame(docs, "path string, written_at int, body string")
+    got = {r.user_id: r.change for r in store_version_diff(frame).collect()}
+    assert got == {"a": "changed", "b": "changed", "c": "same", "d": "added"}

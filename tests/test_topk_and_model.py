@@ -62,6 +62,22 @@ def test_top_k_matches_brute_force_with_ties(spark, vectors, monkeypatch):
     assert got[5] == [1000, 1001, 1002, 1003, 1004]
 
 
+def test_shorter_items_are_skipped_once_lists_are_full(vectors):
+    """Item lengths fall steeply, so most chunks can't hold a better product and are never scored."""
+    rng = np.random.default_rng(11)
+    q = rng.random((5000, 6))
+    items = rng.random((4000, 6)) * (0.999 ** np.arange(4000))[rng.permutation(4000), None]
+    items[77] = items[3500] = items[3999]
+    ids = np.arange(4000) * 3
+    banned = (np.repeat(np.arange(100), 2), rng.integers(0, 4000, 200))
+    _, best, scored = topk.scan(q, items, ids, 5, banned, False, 512)
+    scores = topk._scores(q, items, False)
+    scores[banned] = -np.inf
+    want = np.array([np.lexsort((ids, -row))[:5] for row in scores])
+    assert (best == ids[want]).all()
+    assert scored < 0.5 * scores.size
+
+
 def test_top_k_exclusions_and_short_lists(spark, vectors, monkeypatch):
     monkeypatch.setattr(topk, "ITEM_BLOCK", 50)
     monkeypatch.setattr(topk, "ITEM_GROUP", 300)
