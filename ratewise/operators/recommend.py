@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.fold_in import fold_in_users
 from ratewise.operators.joins import small_side
+from ratewise.operators.numbering import number_rows
 from ratewise.operators.topk import top_k
 from ratewise.sources.model import PRODUCT, USER, FactorModel, side_vectors
 
+NEW_USER_SCHEMA = (
+    "user_id string, ratings long, recommendations array<struct<rank: int, product_id: string, predicted_score: double>>"
+)
+
 
 def recommend_top_n(model_vectors: DataFrame, n: int = 5) -> DataFrame:
     """For every user vector, the ``n`` best product vectors by dot product.
@@ -74,6 +80,37 @@ def labelled_top_n(
     )
 
 
+def new_user_top_n(model: FactorModel, ratings: DataFrame, n: int = 5, reg_param: float = 0.1) -> DataFrame:
+    """``user_id, ratings, recommendations`` for users whom the model has no vector for, from their ratings.
+
+    The saved product vectors stay as they are; each user gets the vector that fits their
+    ratings best, and ``recommendations`` lists the ``n`` labelled products with the highest
+    ``predicted_score``, best first. ``ratings`` (user_id, product_id, rating) of products without a vector
+    don't count, and users without any other get no row.
+    """
+    products = model.products()
+    first = products.select(F.size("features")).first()
+    if first is None:
+        return ratings.sparkSession.createDataFrame([], NEW_USER_SCHEMA)
+    rated = small_side(products.select(F.col("label").alias("product_id"), "features"), rows=model.side_rows(PRODUCT))
+    known = model.users().select(F.col("label").alias("user_id"))
+    folded = fold_in_users(ratings.join(known, "user_id", "left_anti"), rated, first[0], reg_param)
+    users, n_users = number_rows(folded, [F.col("user_id").asc()], "qid")
+    top = top_k(
+        users.select(F.col("qid").alias("id"), "features"),
+        products.select("id", "features"),
+        n,
+        query_rows=n_users,
+        item_rows=model.side_rows(PRODUCT),
+    )
+    names = small_side(
+        model.names(PRODUCT).select(F.col("id").alias("iid"), F.col("label").alias("product_id")), rows=model.side_rows(PRODUCT)
+    )
+    entry = F.struct("rank", "product_id", F.col("score").alias("predicted_score"))
+    lists = top.join(names, "iid").groupBy("qid").agg(F.sort_array(F.collect_list(entry)).alias("recommendations"))
+    return lists.join(users, "qid").select("user_id", "ratings", "recommendations")
+
+
 def top_users_for_product(model: FactorModel, n: int = 5) -> DataFrame:
     """For each labelled product, the ``n`` labelled users predicted to rate it highest."""
     products, users = model.products(), model.users()

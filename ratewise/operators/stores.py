@@ -31,6 +31,22 @@ def serve_recommendation_lookups(requests: DataFrame, store: DataFrame) -> DataF
     )
 
 
+def serve_with_fallback(requests: DataFrame, store: DataFrame, popular: list[str]) -> DataFrame:
+    """Answer every recommendations request: from the store, or with the ``popular`` products where it has no list.
+
+    ``source`` tells which. A stored list is given even if it is empty; a null one counts as none.
+    """
+    answered = serve_recommendation_lookups(requests, store)
+    stored = F.col("recommendations").isNotNull()
+    fallback = F.array(*map(F.lit, popular)).cast("array<string>")
+    return answered.select(
+        "request_id",
+        "user_id",
+        F.when(stored, F.lit("store")).otherwise(F.lit("popular")).alias("source"),
+        F.coalesce("recommendations", fallback).alias("recommendations"),
+    )
+
+
 def request_hit_rate(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Per UTC day: recommendations requests, those the store answers, and their share.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import stores as st
+from ratewise.plans.reviews import CLEAN_REVIEWS_SQL, clean
 from ratewise.sources.store import current_store, lookup_user as _lookup
 from ratewise.sources.tables import read_table
 
@@ -72,6 +73,18 @@ def serve_recommendation_lookups(spark: SparkSession, data_dir: str) -> DataFram
     return st.serve_recommendation_lookups(requests, store(spark, data_dir))
 
 
+def popular_products(reviews: DataFrame, n: int = 5) -> list[str]:
+    """The ``n`` products with the most reviews, ties by id."""
+    counts = reviews.groupBy("product_id").agg(F.count("*").alias("reviews"))
+    return [r["product_id"] for r in counts.orderBy(F.col("reviews").desc(), "product_id").limit(n).collect()]
+
+
+def serve_with_popularity_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged recommendations request, with the most-reviewed products for users without a list."""
+    requests = read_table(spark, data_dir, "api_requests")
+    return st.serve_with_fallback(requests, store(spark, data_dir), popular_products(clean(spark, data_dir)))
+
+
 def request_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of recommendations requests the current store can answer."""
     requests = read_table(spark, data_dir, "api_requests")
@@ -102,6 +115,18 @@ FROM api_requests r LEFT JOIN ({CURRENT_STORE_SQL}) s ON r.user_id = s.user_id
 WHERE r.route = 'recommendations'
 """
 
+SERVE_WITH_POPULARITY_FALLBACK_SQL = f"""
+WITH popular AS (
+  SELECT list(product_id ORDER BY n DESC, product_id) AS products FROM (
+    SELECT product_id, count(*) AS n FROM ({CLEAN_REVIEWS_SQL}) GROUP BY product_id ORDER BY n DESC, product_id LIMIT 5
+  )
+)
+SELECT r.request_id, r.user_id, CASE WHEN s.recommendations IS NULL THEN 'popular' ELSE 'store' END AS source,
+       coalesce(s.recommendations, (SELECT products FROM popular), []) AS recommendations
+FROM api_requests r LEFT JOIN ({CURRENT_STORE_SQL}) s ON r.user_id = s.user_id
+WHERE r.route = 'recommendations'
+"""
+
 REQUEST_HIT_RATE_SQL = f"""
 SELECT CAST(r.requested_at AS DATE) AS day, count(*) AS requests, count(s.user_id) AS found,
        count(s.user_id) / count(*) AS hit_rate

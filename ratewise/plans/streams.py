@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.operators.recommend import NEW_USER_SCHEMA
 from ratewise.plans.messages import PARSED_MESSAGES_SQL
 from ratewise.plans.model import LABELLED_SQL, model
+from ratewise.plans.reviews import CLEAN_REVIEWS_SQL, clean
 from ratewise.session import run_dir
+from ratewise.sources.merged import MergedTable
 from ratewise.sources.topic import read_record_table_stream
 from ratewise.streaming import ingest as ing
 from ratewise.streaming import queries as sq
@@ -123,6 +126,26 @@ def stream_latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def upsert_ratings_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current rating per user and product: the export's reviews, with the streamed ones merged in."""
+    root = run_dir(spark, "ratings")
+    table = MergedTable(spark, f"{root}/table", sq.RATING_KEYS, sq.RATING_ORDER)
+    table.merge(clean(spark, data_dir).select("user_id", "product_id", F.col("score").alias("rating"), "time"))
+    sq.upsert_ratings(topic_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return table.read()
+
+
+def stream_new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five of every streamed user whom the given model has no vector for, from their reviews."""
+    root = run_dir(spark, "new-users")
+    records = topic_stream(spark, data_dir)
+    sq.new_user_recommendations(records, model(spark, data_dir), root, f"{root}/checkpoint").awaitTermination()
+    lists = MergedTable(spark, f"{root}/lists", ("user_id",), ("ratings",)).read()
+    if lists is None:
+        lists = spark.createDataFrame([], NEW_USER_SCHEMA)
+    return lists.select("user_id", F.explode("recommendations").alias("entry")).select("user_id", "entry.*")
+
+
 def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming event scored with the model in the data folder."""
     root = run_dir(spark, "scored")
@@ -183,6 +206,16 @@ SELECT user_id,
 FROM ({PARSED_MESSAGES_SQL}) WHERE {COMPLETE_SQL} GROUP BY user_id
 """
 
+UPSERT_RATINGS_SQL = f"""
+WITH r AS (
+  SELECT user_id, product_id, CAST(score AS FLOAT) AS rating, time FROM ({CLEAN_REVIEWS_SQL})
+  UNION ALL
+  SELECT user_id, product_id, CAST(score AS FLOAT), time FROM ({PARSED_MESSAGES_SQL})
+  WHERE {COMPLETE_SQL} AND score BETWEEN 1 AND 5
+)
+SELECT user_id, product_id, arg_max(rating, (time, rating)) AS rating, max(time) AS time FROM r GROUP BY user_id, product_id
+"""
+
 STREAM_SCORE_EVENTS_SQL = f"""
 WITH u AS ({LABELLED_SQL.format(side='user')}), p AS ({LABELLED_SQL.format(side='product')})
 SELECT m."partition", m."offset", m.user_id, m.product_id, m.score, m.time,

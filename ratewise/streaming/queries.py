@@ -1,7 +1,7 @@
 """Stateful and stream-static queries over the review topic.
 
 Running results are kept with Spark's state store and emitted in update
-mode to an :class:`~ratewise.streaming.sinks.UpsertLog`, so the state
+mode to :class:`~ratewise.streaming.sinks.Upserts`, so the state
 survives restarts through the checkpoint and the output is exactly-once.
 Streaming aggregations combine rows map-side before the state shuffle, so
 a very active product or user costs one partial row per task and batch.
@@ -18,18 +18,20 @@ from ratewise.functions.events import event_outcome
 from ratewise.functions.vectors import dot
 from ratewise.operators.events import complete, parse_messages
 from ratewise.operators.joins import small_side
+from ratewise.operators.recommend import new_user_top_n
+from ratewise.sources.merged import MergedTable
 from ratewise.sources.model import FactorModel
-from ratewise.streaming.sinks import UpsertLog
+from ratewise.streaming.sinks import Upserts
 
 
 def _events(records: DataFrame) -> DataFrame:
     return parse_messages(records)
 
 
-def _upsert(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _upsert(df: DataFrame, keys: list[str], path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode("update")
-        .foreachBatch(UpsertLog(path))
+        .foreachBatch(Upserts(path, keys))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -60,7 +62,7 @@ def parse_quality_counts(records: DataFrame, path: str, checkpoint: str, availab
     ev = _events(records)
     outcome = event_outcome(F.col("user_id"), F.col("product_id"), F.col("score"), F.col("time"))
     counts = ev.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
-    return _upsert(counts, path, checkpoint, available_now)
+    return _upsert(counts, ["outcome"], path, checkpoint, available_now)
 
 
 def product_activity(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -69,7 +71,7 @@ def product_activity(records: DataFrame, path: str, checkpoint: str, available_n
     agg = ev.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("events"), F.avg(F.col("score").cast("double")).alias("avg_score")
     )
-    return _upsert(agg, path, checkpoint, available_now)
+    return _upsert(agg, ["product_id"], path, checkpoint, available_now)
 
 
 def hourly_arrivals(
@@ -108,7 +110,7 @@ def hourly_arrivals(
     agg = keyed.groupBy(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_key"
     ).agg(F.count(F.lit(1)).alias("messages"), F.sum("is_complete").alias("complete"))
-    return _upsert(agg, path, checkpoint, available_now)
+    return _upsert(agg, ["window_start", "window_end", "user_key"], path, checkpoint, available_now)
 
 
 def hourly_arrivals_result(state: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def dedupe_events(records: DataFrame, path: str, checkpoint: str, available_now:
     first = ev.groupBy("user_id", "product_id", "score", "time").agg(
         F.min(F.struct("partition", "offset")).alias("first")
     )
-    return _upsert(first, path, checkpoint, available_now)
+    return _upsert(first, ["user_id", "product_id", "score", "time"], path, checkpoint, available_now)
 
 
 def latest_event_per_user(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -139,7 +141,57 @@ def latest_event_per_user(records: DataFrame, path: str, checkpoint: str, availa
         F.max(F.struct("time", "partition", "offset", "product_id", "score")).alias("latest"),
         F.count(F.lit(1)).alias("events"),
     )
-    return _upsert(latest, path, checkpoint, available_now)
+    return _upsert(latest, ["user_id"], path, checkpoint, available_now)
+
+
+RATING_KEYS = ("user_id", "product_id")
+RATING_ORDER = ("time", "rating")
+
+
+def _ratings(records: DataFrame) -> DataFrame:
+    """Complete events with a score from 1 to 5."""
+    return complete(_events(records)).where(F.col("score").between(1, 5)).select("user_id", "product_id", "score", "time")
+
+
+def _each_batch(df: DataFrame, action, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(action).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def upsert_ratings(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge streamed reviews into the ratings table at ``path``: per user and product, the latest counts.
+
+    The table may already hold ratings, such as those of the export. Of reviews at the same time the higher rating stays.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        MergedTable(batch.sparkSession, path, RATING_KEYS, RATING_ORDER).merge(batch)
+
+    ratings = _ratings(records).select("user_id", "product_id", F.col("score").cast("float").alias("rating"), "time")
+    return _each_batch(ratings, merge, checkpoint, available_now)
+
+
+def new_user_recommendations(
+    records: DataFrame, model: FactorModel, path: str, checkpoint: str, n: int = 5, available_now: bool = True
+) -> StreamingQuery:
+    """Keep a personal top ``n`` for every streamed user whom the model doesn't know.
+
+    ``<path>/events`` holds each distinct event once, so messages that are sent again change
+    nothing. Each batch lists the users it names anew from all their events, and merges
+    the lists into ``<path>/lists``, where the list made from the most events stays.
+    """
+
+    def recommend(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = MergedTable(spark, f"{path}/events", ("user_id", "product_id", "score", "time"), ())
+        events.merge(batch)
+        named = events.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        lists = new_user_top_n(model, named.select("user_id", "product_id", F.col("score").alias("rating")), n)
+        MergedTable(spark, f"{path}/lists", ("user_id",), ("ratings",)).merge(lists)
+
+    return _each_batch(_ratings(records), recommend, checkpoint, available_now)
 
 
 def score_events(
@@ -200,4 +252,4 @@ def event_time_windows(
         .agg(F.count(F.lit(1)).alias("reviews"))
         .select(days_from_epoch_seconds(F.unix_seconds(F.col("w.start"))).alias("day"), "reviews")
     )
-    return _upsert(counts, path, checkpoint, available_now)
+    return _upsert(counts, ["day"], path, checkpoint, available_now)

@@ -1,41 +1,32 @@
-"""An idempotent upsert sink for streaming aggregations.
+"""An upsert sink for streaming results that change over time.
 
-Spark's file sinks only append, so keyed results that change over time
-(running counts, latest event per user) are written with ``foreachBatch``:
-each micro-batch's updated rows go to their own ``batch_id=<id>`` folder,
-overwritten if the batch is replayed after a failure, which makes the sink
-exactly-once. Readers take, per key, the row from the newest batch.
+Spark's file sinks only append, so running counts and latest events are merged
+into a :class:`~ratewise.sources.merged.MergedTable` by ``foreachBatch``: per key, the row of
+the newest micro-batch stays. A batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.sources.merged import MergedTable
+
 BATCH_COLUMN = "batch_id"
 
 
-class UpsertLog:
-    """``foreachBatch`` target that stores each micro-batch's updated rows under ``path``."""
+class Upserts:
+    """``foreachBatch`` target that keeps the newest row of each key under ``path``."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, keys: list[str]):
+        self.path, self.keys = path, keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        table = MergedTable(batch.sparkSession, self.path, self.keys, [BATCH_COLUMN])
+        table.merge(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")))
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Current rows of an upsert log: per key, the row of the newest batch."""
-    try:
-        raw = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-    values = [c for c in raw.columns if c not in keys and c != BATCH_COLUMN]
-    latest = raw.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """Current rows of an upserted result: per key, the row of the newest batch."""
+    rows = MergedTable(spark, path, keys, [BATCH_COLUMN]).read()
+    return spark.createDataFrame([], schema) if rows is None else rows.drop(BATCH_COLUMN)

@@ -16,6 +16,7 @@ CASES = [
     (ST.stream_dedupe_events, ST.STREAM_DEDUPE_EVENTS_SQL),
     (ST.stream_latest_event_per_user, ST.STREAM_LATEST_EVENT_PER_USER_SQL),
     (ST.stream_score_events, ST.STREAM_SCORE_EVENTS_SQL),
+    (ST.upsert_ratings_from_stream, ST.UPSERT_RATINGS_SQL),
 ]
 
 
