@@ -5,12 +5,15 @@ Jobs:
 * ``train``   - clean, index, split, fit, evaluate, save model and store, write the report;
 * ``publish`` - send every usable export review to the ``reviews`` topic;
 * ``ingest``  - stream the topic into the checkpointed JSON-lines event log;
-* ``refresh`` - check, publish, train and ingest once, in order, failing fast.
+* ``refresh`` - check, publish, train and ingest once, in order, failing fast;
+* ``lookup``  - print one user's recommendations from the store;
+* ``recent``  - print the newest events of the log.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from ratewise.session import build_session
@@ -30,7 +33,7 @@ def _train(argv: list[str]) -> None:
     p.add_argument("--reg-param", type=float, default=0.1)
     p.add_argument("--top-n", type=int, default=5)
     p.add_argument("--seed", type=int, default=42)
-    p.add_argument("--blocks", type=int, default=10, help="ALS user and product blocks; grow with the cluster")
+    p.add_argument("--blocks", type=int, help="ALS user and product blocks; default: the setting spark.ratewise.als.blocks, or 10")
     a = p.parse_args(argv)
     spark = build_session("ratewise-train")
     report = train_recommender(
@@ -86,7 +89,40 @@ def _refresh(argv: list[str]) -> None:
         sys.exit(1)
 
 
-JOBS = {"train": _train, "publish": _publish, "ingest": _ingest, "refresh": _refresh}
+def _lookup(argv: list[str]) -> None:
+    from ratewise.sources.store import lookup_user, read_store
+
+    p = argparse.ArgumentParser(prog="ratewise lookup", description="Print one user's recommendations, best first.")
+    p.add_argument("--recommendations-path", required=True, help="store written by the train job")
+    p.add_argument("--user-id", required=True)
+    a = p.parse_args(argv)
+    found = lookup_user(read_store(build_session("ratewise-lookup"), a.recommendations_path), a.user_id).first()
+    if found is None:
+        sys.exit(f"no recommendations for user {a.user_id}")
+    print(json.dumps({"user_id": a.user_id, "recommendations": found["recommendations"]}))
+
+
+def _recent(argv: list[str]) -> None:
+    from ratewise.operators.log import recent_events_in_folder
+    from ratewise.sources.event_log import read_event_log_dir
+
+    p = argparse.ArgumentParser(prog="ratewise recent", description="Print the newest events of a log, one JSON object a line.")
+    p.add_argument("--log-path", required=True, help="event log written by the ingest job")
+    p.add_argument("--limit", type=int, default=20)
+    a = p.parse_args(argv)
+    events = recent_events_in_folder(read_event_log_dir(build_session("ratewise-recent"), a.log_path), a.limit)
+    for line in events.orderBy("rank").drop("rank", "file_path").toJSON().collect():
+        print(line)
+
+
+JOBS = {
+    "train": _train,
+    "publish": _publish,
+    "ingest": _ingest,
+    "refresh": _refresh,
+    "lookup": _lookup,
+    "recent": _recent,
+}
 
 
 def main(argv: list[str] | None = None) -> None:

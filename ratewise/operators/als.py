@@ -16,13 +16,16 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.vectors import dot
 from ratewise.session import shared_root
 
 
+BLOCKS_CONF = "spark.ratewise.als.blocks"
+
+
 @dataclass(frozen=True)
 class AlsParams:
     rank: int = 10
@@ -32,6 +35,17 @@ class AlsParams:
     user_blocks: int = 10
     item_blocks: int = 10
     checkpoint_interval: int = 10
+    nonnegative: bool = True
+
+    @classmethod
+    def of(cls, spark: SparkSession, **changes) -> AlsParams:
+        """Parameters with the session's number of blocks, ``spark.ratewise.als.blocks`` (10 where it isn't set).
+
+        About one block per executor suits large exports. The number is saved with the model, because
+        another one gives other factors.
+        """
+        blocks = int(spark.conf.get(BLOCKS_CONF, "10"))
+        return cls(**{"user_blocks": blocks, "item_blocks": blocks, **changes})
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
@@ -59,7 +73,7 @@ def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
         rank=params.rank,
         maxIter=params.max_iter,
         regParam=params.reg_param,
-        nonnegative=True,
+        nonnegative=params.nonnegative,
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=params.seed,
@@ -95,7 +109,7 @@ def objective(train: DataFrame, model: ALSModel, reg_param: float) -> DataFrame:
 
 
 def split_errors(model: ALSModel, ratings: DataFrame) -> DataFrame:
-    """Per ``split`` of the ratings: rows, rows the model can score, and their RMSE, in one pass.
+    """Per ``split`` in ``ratings``: rows, rows the model can score, and their RMSE, in one pass.
 
     Rows whose user or product was not trained are counted but not scored;
     the RMSE is null for a split with nothing scorable.

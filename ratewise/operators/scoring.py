@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +39,12 @@ def predict(reviews: DataFrame, model: FactorModel) -> DataFrame:
     """
     users = _vectors(model, "user", "user_id", "_u")
     products = _vectors(model, "product", "product_id", "_p")
-    joined = _join_side(_join_side(reviews, products, "product_id", model.side_rows("product")),
+    joined = join_side(join_side(reviews, products, "product_id", model.side_rows("product")),
                         users, "user_id", model.side_rows("user"))
     return joined.withColumn("prediction", dot(F.col("_u"), F.col("_p"))).drop("_u", "_p")
 
 
-def _join_side(rows: DataFrame, side: DataFrame, key: str, side_rows: int, how: str = "inner") -> DataFrame:
+def join_side(rows: DataFrame, side: DataFrame, key: str, side_rows: int, how: str = "inner") -> DataFrame:
     """Join rows to one model side: by broadcast when its counted size allows, else skew-aware."""
     if side_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(side), key, how)
@@ -83,6 +84,39 @@ def evaluate_rmse(clean: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
+#: Groups that the rows of a split are dealt into for resampling, and resamples drawn.
+RESAMPLE_GROUPS = 4096
+RESAMPLES = 4000
+
+
+def rmse_interval(clean: DataFrame, model: FactorModel, level: float = 0.95) -> DataFrame:
+    """Per held-out split, the model's error and the interval it would move in by chance.
+
+    The interval covers ``level`` of the errors over resamples drawn with replacement. Rows are first
+    dealt at random into ``RESAMPLE_GROUPS`` groups, whose counts and squared errors Spark adds up in one pass; the
+    resamples then draw groups. With few rows nearly every group is a single row, and with many
+    the random groups vary just as their rows do. A row's group depends on its content and its number among equal
+    rows, so the row order doesn't matter.
+    """
+    held = predict(with_split(clean).where("split <> 'train'"), model)
+    error = F.col("score").cast("double") - F.col("prediction")
+    rows = held.groupBy("split", "user_id", "product_id", "time", "score").agg(F.first(error * error).alias("squared"), F.count("*").alias("n"))
+    group = F.pmod(F.xxhash64("user_id", "product_id", "time", "score", "copy"), F.lit(RESAMPLE_GROUPS))
+    dealt = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).groupBy("split", group.alias("group"))
+    sums = dealt.agg(F.count("*").alias("rows"), F.sum("squared").alias("squared")).orderBy("split", "group").collect()
+    out = []
+    for split in ("validation", "test"):
+        n, squared = np.array([(r["rows"], r["squared"]) for r in sums if r["split"] == split]).reshape(-1, 2).T
+        if not len(n):
+            out.append((split, 0, None, None, None))
+            continue
+        drawn = np.random.default_rng(len(n)).multinomial(len(n), np.full(len(n), 1 / len(n)), RESAMPLES)
+        errors = np.sqrt((drawn @ squared) / (drawn @ n))
+        low, high = np.quantile(errors, [(1 - level) / 2, (1 + level) / 2])
+        out.append((split, int(n.sum()), float(np.sqrt(squared.sum() / n.sum())), float(low), float(high)))
+    return clean.sparkSession.createDataFrame(out, "split string, scored_rows bigint, rmse double, low double, high double")
+
+
 def mean_baseline_rmse(clean: DataFrame) -> DataFrame:
     """Error of predicting the training mean for every validation and test review."""
     split = with_split(clean)
@@ -106,8 +140,8 @@ def cold_start_report(clean: DataFrame, model: FactorModel) -> DataFrame:
     """How many clean reviews the model can score, and how many are cold on each side."""
     users = model.labelled("user").select(F.col("label").alias("user_id"), F.lit(True).alias("_hu"))
     products = model.labelled("product").select(F.col("label").alias("product_id"), F.lit(True).alias("_hp"))
-    with_products = _join_side(clean, products, "product_id", model.side_rows("product"), "left")
-    flags = _join_side(with_products, users, "user_id", model.side_rows("user"), "left").select(
+    with_products = join_side(clean, products, "product_id", model.side_rows("product"), "left")
+    flags = join_side(with_products, users, "user_id", model.side_rows("user"), "left").select(
         "user_id",
         "product_id",
         F.col("_hu").isNotNull().alias("hu"),

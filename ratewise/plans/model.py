@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import recommend as rc
 from ratewise.operators import scoring as sc
-from ratewise.operators.indexing import ranked_lists
+from ratewise.operators.indexing import extend_dictionary, ranked_lists
 from ratewise.operators.stores import upsert_store
 from ratewise.plans.reviews import CLEAN_REVIEWS_SQL, SPLIT_NAME_SQL, clean
 from ratewise.plans.stores import CURRENT_STORE_SQL, store
 from ratewise.session import run_dir
-from ratewise.sources.model import FactorModel, save_model_bundle as _save_bundle
+from ratewise.sources.model import PRODUCT, USER, FactorModel, save_model_bundle as _save_bundle
 from ratewise.sources.store import read_store, write_store
 from ratewise.sources.tables import read_table
 
@@ -172,6 +172,36 @@ FROM names LEFT JOIN e ON e.split = names.split GROUP BY names.split
 """
 
 
+def rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's error on each held-out split could move by chance."""
+    return sc.rmse_interval(clean(spark, data_dir), model(spark, data_dir))
+
+
+def extend_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's id dictionaries, with the users and products it doesn't know numbered after the known ones."""
+    labels, reviews = read_table(spark, data_dir, "id_labels"), clean(spark, data_dir)
+    users, products = (
+        extend_dictionary(labels.where(F.col("side") == side), reviews, f"{side}_id").select(F.lit(side).alias("side"), "*")
+        for side in (USER, PRODUCT)
+    )
+    return users.unionByName(products)
+
+
+EXTEND_ID_DICTIONARIES_SQL = f"""
+WITH seen AS (
+  SELECT 'user' AS side, user_id AS label FROM ({CLEAN_REVIEWS_SQL})
+  UNION ALL SELECT 'product', product_id FROM ({CLEAN_REVIEWS_SQL})
+), fresh AS (
+  SELECT side, label, count(*) AS n FROM seen s
+  WHERE NOT EXISTS (SELECT 1 FROM id_labels l WHERE l.side = s.side AND l.label = s.label) GROUP BY side, label
+), ends AS (SELECT side, max(vec_id) AS last FROM id_labels GROUP BY side)
+SELECT side, label, vec_id, false AS is_new FROM id_labels
+UNION ALL
+SELECT f.side, f.label, coalesce(e.last, -1) + row_number() OVER (PARTITION BY f.side ORDER BY f.n DESC, f.label), true
+FROM fresh f LEFT JOIN ends e ON f.side = e.side
+"""
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the clean data the model can score, and how much is cold."""
     return sc.cold_start_report(clean(spark, data_dir), model(spark, data_dir))

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.sources.store import write_store
+
 USER = "user"
 PRODUCT = "product"
 
@@ -91,5 +94,31 @@ def save_model_bundle(model: FactorModel, path: str) -> DataFrame:
     )
 
 
+def publish_model(model: FactorModel, store: DataFrame, path: str) -> str:
+    """Publish ``model`` with its ``store`` of recommendations under ``path`` as the next release; returns its folder.
+
+    Vectors, id dictionaries and store get a folder of their own. The release counts only once its
+    number has been added to ``<path>/releases``, so readers get all of one release and never a mixture.
+    """
+    release = published_release(model.vectors.sparkSession, path)
+    release = 0 if release is None else release + 1
+    folder = f"{path}/release-{release}"
+    model.vectors.select("side", "vec_id", "features").write.mode("overwrite").parquet(f"{folder}/vectors")
+    model.labels.select("side", "label", "vec_id").write.mode("overwrite").parquet(f"{folder}/labels")
+    write_store(store, f"{folder}/store")
+    model.vectors.sparkSession.createDataFrame([(str(release),)], "value string").coalesce(1).write.mode("append").text(f"{path}/releases")
+    return folder
+
+
+def published_release(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest release under ``path``, or None before the first."""
+    try:
+        return spark.read.text(f"{path}/releases").agg(F.max(F.col("value").cast("long"))).first()[0]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+
+
 def load_model_bundle(spark: SparkSession, path: str) -> FactorModel:
     return FactorModel(spark.read.parquet(f"{path}/vectors"), spark.read.parquet(f"{path}/labels"))
