@@ -7,8 +7,13 @@ leading zeros. Numbers are parsed later by the cleaning rules.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ratewise.sources.csv_records import csv_records
 
 # Header names of the review CSV and the column each becomes.
 CSV_COLUMNS = {
@@ -38,15 +43,35 @@ EXPORT_COLUMNS = (
 )
 
 
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
+
+
 def read_reviews_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a review CSV by header name into the export's columns.
 
-    ``multiline`` allows quoted newlines inside text fields; it makes each
-    file a single split, so turn it off for large exports known to be
-    single-line. Columns missing from the header come out as nulls. All files
-    of a folder must have the same header; reading one that differs fails.
+    ``multiline`` allows line breaks inside quoted fields; finding the record ends takes one more
+    pass over the files, so turn it off for exports known to have none. Columns missing from the header come
+    out as nulls, and so do empty fields. All files of a folder must have the same header; reading one that differs fails.
     """
-    raw = (
+    records = csv_records(spark, path) if multiline else None
+    if records is None:
+        return _by_name(_read_whole_files(spark, path, multiline))
+    header = records.where("first").select("record").first()
+    if header is None:
+        return _by_name(spark.createDataFrame([], "Id string"))
+    names = next(csv.reader([header[0]]))
+    same = F.when(~F.col("first"), F.lit(True)).when(F.col("record") == header[0], F.lit(False))
+    rows = records.where(same.otherwise(F.raise_error(F.lit("the CSV files have different headers")).cast("boolean")))
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+    fields = F.from_csv("record", F.lit(schema.simpleString()[7:-1].replace(":", " ")), CSV_OPTIONS)
+    parsed = rows.select(fields.alias("fields"))
+    wanted = {name.lstrip("\ufeff"): i for i, name in reversed(list(enumerate(names)))}
+    return _by_name(parsed.select(*(F.col(f"fields.c{i}").alias(name) for name, i in wanted.items() if name)))
+
+
+def _read_whole_files(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Spark's own reader, which takes a multi-line file in one task."""
+    return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("multiLine", str(multiline).lower())
@@ -55,6 +80,10 @@ def read_reviews_csv(spark: SparkSession, path: str, multiline: bool = True) ->
         .option("enforceSchema", "false")
         .csv(path)
     )
+
+
+def _by_name(raw: DataFrame) -> DataFrame:
+    """The export's columns from text columns named as in the file's header; empty text becomes null."""
     by_header = {CSV_COLUMNS.get(c, c): c for c in raw.columns}
     cols = []
     for name, dtype in EXPORT_COLUMNS:
@@ -62,7 +91,7 @@ def read_reviews_csv(spark: SparkSession, path: str, multiline: bool = True) ->
         if source is None:
             cols.append(F.lit(None).cast(dtype).alias(name))
         elif dtype == "string":
-            cols.append(F.col(f"`{source}`").alias(name))
+            cols.append(F.nullif(F.col(f"`{source}`"), F.lit("")).alias(name))
         else:
             cols.append(F.col(f"`{source}`").try_cast(dtype).alias(name))
     return raw.select(*cols)
