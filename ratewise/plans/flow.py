@@ -15,13 +15,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.events import parse_event_json
+from ratewise.functions.events import EVENT_FIELDS, encode_event_json, parse_event_json
 from ratewise.operators.cleaning import cap_rows, to_events
 from ratewise.operators.events import encode_payloads
 from ratewise.plans.reviews import REVIEWS_TO_EVENTS_SQL
 from ratewise.plans.training import export_path, read_export, train_recommender
 from ratewise.session import run_dir
-from ratewise.sources.topic import DEFAULT_TOPIC, read_record_table_stream, write_record_files, write_topic
+from ratewise.sources.export import read_review_export
+from ratewise.sources.topic import (
+    DEFAULT_TOPIC,
+    RECORD_TABLE_SCHEMA,
+    publish_in_order,
+    read_record_table_stream,
+    write_record_files,
+    write_topic,
+)
 from ratewise.streaming.ingest import ingest_available, read_log
 
 FLOW_SCHEMA = "step int, name string, ok boolean, rows bigint, seconds double, detail string"
@@ -68,6 +76,25 @@ def publish_review_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_records(spark.read.parquet(folder))
 
 
+def resume_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export's reviews in order, with a stop after a quarter of them; return the topic's messages."""
+    events = to_events(read_review_export(spark, export_path(data_dir)))
+    value = encode_event_json(*(F.col(c) for c in EVENT_FIELDS))
+    payloads = events.select("review_id", value.alias("value"))
+    path = run_dir(spark, "ordered-topic")
+    quarter = max(1, payloads.count() // 4)
+    publish_in_order(payloads, path, quarter, most_batches=1)
+    publish_in_order(payloads, path, quarter)
+    publish_in_order(payloads, path, quarter)
+    records = spark.read.schema(RECORD_TABLE_SCHEMA).parquet(f"{path}/records")
+    return records.select(F.col("offset").alias("position"), parse_event_json(F.col("value")).alias("e")).select("position", "e.*")
+
+
+RESUME_PUBLISHING_SQL = f"""
+SELECT row_number() OVER (ORDER BY review_id) - 1 AS position, user_id, product_id, score, time FROM ({REVIEWS_TO_EVENTS_SQL})
+"""
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

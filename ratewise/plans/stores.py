@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import stores as st
 from ratewise.plans.reviews import CLEAN_REVIEWS_SQL, clean
-from ratewise.sources.store import current_store, lookup_user as _lookup
+from ratewise.session import run_dir
+from ratewise.sources.store import current_store, lookup_user as _lookup, read_store_documents, write_store_documents
 from ratewise.sources.tables import read_table
 
 
@@ -85,6 +86,19 @@ def serve_with_popularity_fallback(spark: SparkSession, data_dir: str) -> DataFr
     return st.serve_with_fallback(requests, store(spark, data_dir), popular_products(clean(spark, data_dir)))
 
 
+def store_json_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current store written as JSON documents of up to 50 users, read back."""
+    path = run_dir(spark, "store-documents")
+    write_store_documents(store(spark, data_dir), path, most_users=50)
+    return read_store_documents(spark, path)
+
+
+STORE_JSON_DOCUMENT_SQL = f"""
+SELECT CAST((row_number() OVER (ORDER BY user_id) - 1) // 50 AS INTEGER) AS document, user_id, recommendations
+FROM ({CURRENT_STORE_SQL})
+"""
+
+
 def request_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of recommendations requests the current store can answer."""
     requests = read_table(spark, data_dir, "api_requests")

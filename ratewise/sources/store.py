@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators.joins import small_side
+from ratewise.operators.numbering import number_rows
 
 STORE_SCHEMA = "user_id string, recommendations array<string>"
 BODY_TYPE = "map<string,array<string>>"
@@ -76,6 +77,30 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], STORE_SCHEMA)
 
 
+def write_store_documents(store: DataFrame, path: str, most_users: int = 50) -> None:
+    """Write the store as JSON documents from user to products, replacing all documents at ``path``.
+
+    In UTF-8 order of their ids, ``most_users`` users at a time fill documents 0, 1, 2 and so on. Each is
+    one file, ``<path>/document=<number>/part-*``, with one JSON object.
+    """
+    numbered, _ = number_rows(store.select("user_id", "recommendations"), [F.col("user_id").asc()])
+    entry = F.struct("user_id", "recommendations")
+    documents = numbered.groupBy(F.floor(F.col("index") / most_users).cast("int").alias("document")).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    body = F.to_json(F.map_from_entries("entries"), {"ignoreNullFields": "false"})
+    writer = documents.select("document", body.alias("value")).write.partitionBy("document")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
+
+
+def read_store_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``document, user_id, recommendations`` of the documents that :func:`write_store_documents` wrote."""
+    bodies = spark.read.text(path)
+    if "document" not in bodies.columns:  # the folder holds no documents
+        return spark.createDataFrame([], f"document int, {STORE_SCHEMA}")
+    return parse_store_body(bodies.withColumnRenamed("value", "body")).drop("place")
+
+
 def lookup_user(store: DataFrame, user_id: str) -> DataFrame:
     """Exact, case-sensitive lookup: one row when found (an empty list is found), none otherwise."""
     return store.where(F.col("user_id") == F.lit(user_id)).select("user_id", "recommendations")

@@ -14,6 +14,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.operators.numbering import number_rows
+from ratewise.session import run_dir
+
+#: Messages per batch of ordered publishing.
+ORDERED_BATCH = 10_000_000
+
 KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2"
 DEFAULT_TOPIC = "reviews"
 
@@ -113,6 +119,66 @@ def _next_offset(spark: SparkSession, folder: str) -> int:
     return 0 if top is None else top + 1
 
 
+RESUME_SCHEMA = "position long, review_id long, copies long"
+
+
+def resume_point(spark: SparkSession, path: str) -> tuple[int, int | None, int]:
+    """How far ordered publishing to ``path`` has come: messages sent, the last row's review_id, and how many rows with it."""
+    try:
+        points = spark.read.schema(RESUME_SCHEMA).json(f"{path}/resume")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return 0, None, 0
+    last = points.where("position is not null").orderBy(F.col("position").desc()).first()
+    return tuple(last) if last else (0, None, 0)
+
+
+def publish_in_order(payloads: DataFrame, path: str, batch_rows: int = ORDERED_BATCH, most_batches: int | None = None) -> int:
+    """Send ``payloads`` (review_id, value) to a topic with one partition, in order of review_id, and go on where an earlier run stopped.
+
+    Messages get gapless positions from 0. Each batch of ``batch_rows`` becomes a folder of record files under
+    ``<path>/records``, and then the resume point moves behind it. A run that stops in between writes
+    that batch again, over itself, so nothing is missing or sent twice. New rows are found by their review_id, which must
+    be larger than those sent before. ``most_batches`` ends a run early. Returns the number of messages sent.
+    """
+    spark = payloads.sparkSession
+    sent, last_id, copies = resume_point(spark, path)
+    pending = payloads.select("review_id", "value")
+    if last_id is not None:
+        pending = pending.where(F.col("review_id") >= last_id)
+    # Rows that share a review_id are copies of each other, so it doesn't matter which of them have been sent.
+    numbered, size = number_rows(pending, [F.col("review_id").asc()], "position")
+    numbered = numbered.withColumn("position", F.col("position") + F.lit(sent - copies))
+    end = sent - copies + size
+    starts = range(sent, end, batch_rows)[:most_batches]
+    if not starts:
+        return 0
+    # Sorted files let each batch read only its own rows.
+    queue = run_dir(spark, "publish-queue")
+    numbered.where(F.col("position") >= sent).write.parquet(queue)
+    rows = spark.read.parquet(queue)
+    for start in starts:
+        batch = rows.where((F.col("position") >= start) & (F.col("position") < start + batch_rows))
+        records = batch.select(
+            F.lit(DEFAULT_TOPIC).alias("topic"),
+            F.lit(0).alias("partition"),
+            F.col("position").alias("offset"),
+            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("timestamp"),
+            F.lit(0).alias("timestamp_type"),
+            F.lit(None).cast("binary").alias("key"),
+            F.col("value").cast("binary").alias("value"),
+        )
+        records.write.mode("overwrite").parquet(f"{path}/records/first={start}")
+        done = min(start + batch_rows, end)
+        last = batch.agg(F.max("review_id")).first()[0]
+        same = rows.where((F.col("review_id") == last) & (F.col("position") < done)).count()
+        if last == last_id:
+            same += copies
+        spark.createDataFrame([(done, last, same)], RESUME_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/resume")
+    return done - sent
+
+
 def write_record_files(payloads: DataFrame, folder: str, topic: str = DEFAULT_TOPIC) -> None:
     """Append payloads to ``folder`` as topic records (null key), for offline runs and replays.
 

@@ -14,6 +14,9 @@ CASES = [
     (S.store_version_diff, S.STORE_VERSION_DIFF_SQL),
     (S.store_catalog_coverage, S.STORE_CATALOG_COVERAGE_SQL),
     (MD.upsert_recommendation_store, MD.UPSERT_RECOMMENDATION_STORE_SQL),
+    (S.store_json_document, S.STORE_JSON_DOCUMENT_SQL),
+    (S.serve_with_popularity_fallback, S.SERVE_WITH_POPULARITY_FALLBACK_SQL),
+    (FL.resume_publishing, FL.RESUME_PUBLISHING_SQL),
     (FL.publish_review_events_job, FL.PUBLISH_REVIEW_EVENTS_SQL),
 ]
 

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from ratewise.operators.stores import serve_recommendation_lookups, store_version_diff, upsert_store
-from ratewise.sources.store import current_store, lookup_user, read_store, write_store
+from ratewise.sources.store import current_store, lookup_user, read_store, read_store_documents, write_store, write_store_documents
 
 T1, T2, T3 = (dt.datetime(2026, 5, 15, h) for h in (1, 2, 3))
 
@@ -77,3 +77,18 @@ def test_null_lists_count_as_listed(spark):
     frame = spark.createDataFrame(docs, "path string, written_at int, body string")
     got = {r.user_id: r.change for r in store_version_diff(frame).collect()}
     assert got == {"a": "changed", "b": "changed", "c": "same", "d": "added"}
+
+
+def test_documents_come_back_and_replace_older_ones(spark, tmp_path):
+    users = ["", " a", "A", "a", 'q"uote', "back\\slash", "line\nbreak", "é", "𝒳", "\uffff"] + [f"u{i}" for i in range(21)]
+    lists = {u: [None, [], ["p", "é\"", "p"]][i % 3] for i, u in enumerate(users)}
+    store = spark.createDataFrame(list(lists.items()), "user_id string, recommendations array<string>")
+    path = str(tmp_path / "documents")
+    for most in (2, 7):
+        write_store_documents(store.repartition(3), path, most_users=most)
+        got = {r.user_id: (r.document, r.recommendations) for r in read_store_documents(spark, path).collect()}
+        order = sorted(users, key=lambda u: u.encode())
+        assert got == {u: (i // most, lists[u]) for i, u in enumerate(order)}
+        assert len(list((tmp_path / "documents").glob("document=*/part-*"))) == -(-len(users) // most)
+    write_store_documents(store.limit(0), path)
+    assert read_store_documents(spark, path).count() == 0
