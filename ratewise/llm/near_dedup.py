@@ -5,8 +5,10 @@
 2. Improved consistent weighted sampling draws, for each text, samples that two
    texts share with a probability equal to their weighted Jaccard similarity.
 3. Samples are banded; texts that agree in two bands are candidates.
-4. Among the candidates that share two bands, one is the leader and the others
-   are compared with it in full. Similar ones form the first groups.
+4. Among the candidates that share two bands, the one with the most usual shingles
+   is the leader and the others are compared with it in full. Similar ones form the first
+   groups. In a family of near copies, that leader is the one with the fewest changes, so
+   most texts that are similar to any other are similar to it.
 5. Where candidates are left in different groups, every similar pair between the
    groups is looked up: with each text's shingles in one order, rare ones first,
    two similar texts share one of their leading shingles. Pairs that share one
@@ -80,15 +82,15 @@ def _add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"part": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([total.tobytes()], pa.binary())})
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """The weight of each cell's shingles, from 1 for those in every text to 1 + RARITY_WEIGHT."""
+def _rarity(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each cell's shingles, from 1 for those in every text to 1 + RARITY_WEIGHT, and log texts for each cell."""
     n = max(texts.count(), 1)
     parts = texts.mapInArrow(_count, "part int, cells binary").groupBy("part").applyInArrow(_add, "part int, cells binary")
     cells = np.zeros((PARTS, CELLS // PARTS))
     for row in parts.toArrow().to_pylist():
         cells[row["part"]] = np.frombuffer(row["cells"], np.int64)
     share = np.clip(cells.ravel() / n, 1 / 256, 1)
-    return 1 - RARITY_WEIGHT * np.log(share) / np.log(256)
+    return 1 - RARITY_WEIGHT * np.log(share) / np.log(256), np.log1p(cells.ravel()).astype(np.float32)
 
 
 def _gamma_quantiles() -> np.ndarray:
@@ -116,8 +118,8 @@ def _samples(row: np.ndarray, shingle: np.ndarray, log_weight: np.ndarray, gamma
     return out
 
 
-def _sign(rarity):
-    """Each text's bands, and a hash of its words that copies share; texts without words have none."""
+def _sign(rarity, usual):
+    """Each text's bands, a hash of its words that copies share, and how usual its shingles are; texts without words have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, gamma, log_rarity = Splitter(fold=True), _gamma_quantiles(), np.log(rarity.value).astype(np.float32)
@@ -132,12 +134,14 @@ def _sign(rarity):
                 bands = np.zeros(samples.shape[:2], np.uint64)
                 for r in range(ROWS):
                     bands = mix(bands + samples[:, :, r])
-                own = np.unique(row)
+                own, begins = np.unique(row, return_index=True)
+                often = np.add.reduceat(usual.value[(shingle % CELLS).astype(np.int64)], begins) / np.diff(np.append(begins, len(row)))
                 content = Sequences(words.hashes, 2).of(words.first[own], words.first[own + 1])
                 yield pa.record_batch(
                     {
                         "doc": key[words.lo + own],
                         "content": content.view(np.int64),
+                        "usual": often.astype(np.float32),
                         "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(
                             pa.list_(pa.int64())
                         ),
@@ -302,14 +306,19 @@ def _similar_pairs(members: DataFrame, vectors: DataFrame, rarity, threshold: fl
         )
         return saved(compared.where(F.col("similarity") >= threshold).select("a", "b"), "similar-pairs")
 
-    leaders = members.groupBy("key").agg(F.min("content").alias("a"))
+    leaders = members.groupBy("key").agg(F.max(F.struct("usual", "content"))["content"].alias("a"))
     led = similar(members.join(leaders, "key").where("content <> a").select("a", F.col("content").alias("b")).distinct())
     groups = connected_components(led).withColumnRenamed("id", "content")
     placed = saved(
         members.join(groups, "content", "left").select("key", "content", F.coalesce("component", "content").alias("component")),
         "placed-members",
     )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # Two candidates have been compared already; among more, those in different groups may still be similar.
+    mixed = (
+        placed.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .where("low < high and n > 2")
+    )
     apart = saved(placed.join(mixed, "key").select("content", "component").distinct(), "texts-apart")
     if apart.isEmpty():
         return led
@@ -329,26 +338,28 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     spark = docs.sparkSession
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
-    rarity = spark.sparkContext.broadcast(_rarity(docs.select("text")))
+    rarity, usual = map(spark.sparkContext.broadcast, _rarity(docs.select("text")))
     signed = saved(
-        keyed.select("doc", "text").mapInArrow(_sign(rarity), "doc long, content long, bands array<long>"), "signatures"
+        keyed.select("doc", "text").mapInArrow(_sign(rarity, usual), "doc long, content long, usual float, bands array<long>"), "signatures"
     )
     distinct = saved(
-        signed.groupBy("content").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")), "distinct-contents"
+        signed.groupBy("content").agg(F.min("doc").alias("doc"), F.first("usual").alias("usual"), F.first("bands").alias("bands")),
+        "distinct-contents",
     )
 
-    banded = distinct.select("content", "bands", F.posexplode("bands").alias("band", "value"))
+    banded = distinct.select("content", "usual", "bands", F.posexplode("bands").alias("band", "value"))
     shared = saved(banded.groupBy("band", "value").count().where("count > 1").select("band", "value"), "shared-bands")
     pairs = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(BANDS), 2)))
     members = saved(
         banded.join(shared, ["band", "value"])
         .groupBy("content")
-        .agg(F.collect_set("band").alias("met"), F.first("bands").alias("bands"))
+        .agg(F.collect_set("band").alias("met"), F.first("usual").alias("usual"), F.first("bands").alias("bands"))
         .where(F.size("met") > 1)
-        .select("content", "met", "bands", F.explode(pairs).alias("p"))
+        .select("content", "usual", "met", "bands", F.explode(pairs).alias("p"))
         .where(F.array_contains("met", F.col("p.i")) & F.array_contains("met", F.col("p.j")))
         .select(
             "content",
+            "usual",
             F.xxhash64("p", F.col("bands")[F.col("p.i")], F.col("bands")[F.col("p.j")]).alias("key"),
         ),
         "members",
