@@ -66,25 +66,27 @@ def _pack(lengths: Sequence[int]):
             texts, keys = texts.chunk(0), keys.chunk(0)
         sizes = np.concatenate([np.zeros(0, np.int64), *(w.counts() for w in Splitter().slices(texts))])
         sequences = pack_variable(sizes.tolist(), lengths)
-        parts = []
+        parts, cut = [], {}
         for _, pieces in sequences:
             own = []
             for item, start, size in pieces:
                 text = texts[item].as_py() or ""
                 if size < sizes[item]:  # a part of a long text: its words with the white space behind them
-                    first = next(Splitter().slices(texts[item : item + 1], most=1 << 62))
-                    borders = [0, *first.starts[1:].tolist(), len(first.data)]
-                    text = first.data[borders[start] : borders[start + size]].tobytes().decode()
+                    if item not in cut:
+                        words = next(Splitter().slices(texts[item : item + 1], most=1 << 62))
+                        cut[item] = words.data, np.concatenate([[0], words.starts[1:], [len(words.data)]])
+                    data, borders = cut[item]
+                    text = data[borders[start] : borders[start + size]].tobytes().decode()
                 own.append(text)
             parts.append(own)
         flat = [piece for _, pieces in sequences for piece in pieces]
-        borders = pa.array(np.cumsum([0, *(len(p) for _, p in sequences)]), pa.int32())
-        listed = lambda values, kind: pa.ListArray.from_arrays(borders, pa.array(values, kind))
+        ends = pa.array(np.cumsum([0, *(len(p) for _, p in sequences)]), pa.int32())
+        listed = lambda values, kind: pa.ListArray.from_arrays(ends, pa.array(values, kind))
         return pa.record_batch(
             {
                 "length": pa.array([n for n, _ in sequences], pa.int32()),
                 "used": pa.array([sum(size for _, _, size in p) for _, p in sequences], pa.int32()),
-                "doc_ids": pa.ListArray.from_arrays(borders, keys.take(pa.array([i for i, _, _ in flat], pa.int64()))),
+                "doc_ids": pa.ListArray.from_arrays(ends, keys.take(pa.array([i for i, _, _ in flat], pa.int64()))),
                 "starts": listed([start for _, start, _ in flat], pa.int64()),
                 "sizes": listed([size for _, _, size in flat], pa.int32()),
                 "texts": pa.array(parts, pa.list_(pa.string())),

@@ -1,15 +1,21 @@
 """Score texts with a smoothed bigram model held in a log-frequency Bloom filter.
 
-Word and bigram counts are quantised to powers of two, and an n-gram of level
+Word and bigram counts are rounded down to powers of two, and an n-gram of level
 q is put into the filter as (n-gram, 1) to (n-gram, q). A reader finds the
-level by probing upwards until a probe fails, so the filter needs about ten
-bits for each entry and stores no n-grams.
-
-What is broadcast has a bound whatever the collection's size: the filter holds
-n-grams that occur at least twice and make up at least 2^-26 of the training
-tokens, of which there can be at most 2^26, and the table of exact counts
-holds at most 2^20 words. Exact counts of all other words stay distributed and
-reach the texts by a join.
+level by probing upwards until a probe fails, so the filter stores no n-grams. It holds all of
+them, also those seen once. The more words there are, the more bits decide whether an n-gram is there at
+all, so that of all words that could follow another, less than one is let through by chance.
+
+The chance of a word b after a word a is
+
+    (count of a b + SMOOTHING x share of b) / (count of a + SMOOTHING + 1)
+
+Numerators need the n-grams that end in b only, which lie in one part of the filter; the
+denominators of a text need the exact counts of its words, as its word score does. So a text's score is a
+sum over parts of the filter, and a filter too large to be broadcast is broadcast in parts, one after another.
+
+Exact counts of the most frequent words, at most 2^20, are broadcast. Those of all other
+words stay distributed and reach the texts by a join.
 """
 
 from __future__ import annotations
@@ -26,42 +32,58 @@ from pyspark.sql import functions as F
 from ratewise.llm.scratch import saved
 from ratewise.llm.words import Splitter, Words, mix
 
-SMALLEST_SHARE = 2.0**-26
 FREQUENT_WORDS = 1 << 20
-BITS_PER_ENTRY, PROBES = 10, 6
+#: Probes that tell a level above the first. For the first there are more, growing with the number of words.
+LEVEL_PROBES = 6
+#: Bits for each entry and probe, at which half of a filter's bits are set.
+BITS_PER_PROBE = 1.45
+#: Of the counts this share is kept, to make up for levels that are found too high by chance.
+CERTAIN = 1 - 2.0**-5
 BUCKET_TOKENS = 1 << 20
+#: Bytes of the filter that are broadcast at once.
+BROADCAST_BYTES = 256 << 20
 #: Weight of the word model against the bigram counts, in tokens.
 SMOOTHING = 50.0
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xDA942042E4DD58B5)
+_OWN_BITS = np.uint64(0xFFFFF00000000000)
 
 
 class Filter(NamedTuple):
-    """One bit array per hash range, laid end to end: range b has bits start[b] to start[b] + size[b]."""
+    """The bit arrays of the hash ranges from ``lowest`` on, laid end to end.
+
+    Range lowest + i has two: one for level 1, asked with ``probes`` probes, and one for all others. They
+    start at start[2i] and start[2i + 1].
+    """
 
     bits: np.ndarray
     start: np.ndarray
     size: np.ndarray
-    least: int
+    lowest: int
+    ranges: int
+    probes: int
 
-    def levels(self, ngrams: np.ndarray) -> np.ndarray:
+    def holds(self, ngrams: np.ndarray) -> np.ndarray:
+        """Whether each n-gram belongs to one of these ranges."""
+        at = _bucket(ngrams, self.ranges) - self.lowest
+        return (at >= 0) & (at < len(self.size) // 2)
+
+    def counts(self, ngrams: np.ndarray) -> np.ndarray:
+        """The lower end of each n-gram's level; 0 for those the filter lacks."""
         level = np.zeros(len(ngrams), np.int64)
         active = np.arange(len(ngrams)) if len(self.size) else np.zeros(0, np.int64)
+        array = 2 * (_bucket(ngrams, self.ranges) - self.lowest)
+        step = 1
         while len(active):
-            bucket = _bucket(ngrams[active], len(self.size))
-            step = int(level[active[0]]) + 1
-            for probe in range(PROBES):
-                at = self.start[bucket] + _position(ngrams[active], step, probe, self.size[bucket])
+            which = array[active] + (step > 1)
+            for probe in range(self.probes if step == 1 else LEVEL_PROBES):
+                at = self.start[which] + _position(ngrams[active], step, probe, self.size[which])
                 hit = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
-                active, bucket = active[hit], bucket[hit]
+                active, which = active[hit], which[hit]
             level[active] = step
-        return level
-
-    def counts(self, ngrams: np.ndarray) -> np.ndarray:
-        """The middle of each n-gram's level; 0 for those the filter lacks."""
-        level = self.levels(ngrams)
-        return np.where(level > 0, self.least * 2.0 ** (level - 1) * 1.4, 0.0)
+            step += 1
+        return np.where(level > 0, 2.0 ** (level - 1) * CERTAIN, 0.0)
 
 
 def _bucket(ngrams: np.ndarray, n: int) -> np.ndarray:
@@ -78,11 +100,16 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], _END), words.first + np.arange(len(words.first))
 
 
+def _ngram(own: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The key of n-grams: its first bits come from the last word, so that those which end alike share a range."""
+    return (own & _OWN_BITS) | (whole >> np.uint64(20))
+
+
 def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Each token with the one before it; texts begin after an end token."""
     before = np.append(_END, tokens[:-1])
     before[first[:-1]] = _END
-    return mix(before * _PAIR + tokens)
+    return _ngram(tokens, mix(before * _PAIR + tokens))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,25 +130,36 @@ def _count_ngrams(buckets: int):
             parts = []
             for words in split.slices(batch.column(0)):
                 tokens, first = _tokens(words)
-                parts += [tokens, _pairs(tokens, first)]
+                parts += [_ngram(tokens, mix(tokens)), _pairs(tokens, first)]
             if not parts:
                 continue
             ngram, times = np.unique(np.concatenate(parts), return_counts=True)
-            cuts = np.searchsorted(_bucket(ngram, buckets), np.arange(buckets + 1))
+            held, begins = np.unique(_bucket(ngram, buckets), return_index=True)
+            begins = np.append(begins, len(ngram))
             times = times.astype(np.int32)
-            full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
             yield pa.record_batch(
                 {
-                    "bucket": pa.array(full, pa.int32()),
-                    "ngrams": pa.array([ngram[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
-                    "times": pa.array([times[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                    "bucket": pa.array(held, pa.int32()),
+                    "ngrams": pa.array([ngram[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary()),
+                    "times": pa.array([times[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary()),
                 }
             )
 
     return run
 
 
-def _fill(least: int):
+def _bit_array(entries: list[tuple[int, np.ndarray]], probes: int) -> bytes:
+    """A filter of (level, n-grams), each set with ``probes`` bits."""
+    n = sum(len(members) for _, members in entries)
+    size = np.int64(max(64, math.ceil(n * probes * BITS_PER_PROBE / 8) * 8))
+    bits = np.zeros(size, bool)
+    for level, members in entries:
+        for probe in range(probes):
+            bits[_position(members, level, probe, size)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _fill(probes: int):
     """The part of the filter that holds one hash range."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -130,59 +168,60 @@ def _fill(least: int):
         by = np.argsort(ngram)
         ngram = ngram[by]
         begins = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
-        total = np.add.reduceat(times[by].astype(np.int64), begins)
-        kept = total >= least
-        ngram, level = ngram[begins][kept], 1 + np.log2(total[kept] / least).astype(np.int64)
-        size = np.int64(max(64, -(-int(level.sum()) * BITS_PER_ENTRY // 8) * 8))
-        bits = np.zeros(size, bool)
-        for step in range(1, int(level.max(initial=0)) + 1):
-            members = ngram[level >= step]
-            for probe in range(PROBES):
-                bits[_position(members, step, probe, size)] = True
-        packed = np.packbits(bits, bitorder="little").tobytes()
-        return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([packed], pa.binary())})
+        ngram, level = ngram[begins], 1 + np.log2(np.add.reduceat(times[by].astype(np.int64), begins)).astype(np.int64)
+        higher = [(step, ngram[level >= step]) for step in range(2, int(level.max()) + 1)]
+        arrays = [[_bit_array([(1, ngram)], probes)], [_bit_array(higher, LEVEL_PROBES)]]
+        return pa.table({"bucket": table.column("bucket")[:1], **{n: pa.array(a, pa.binary()) for n, a in zip(("first", "higher"), arrays)}})
 
     return run
 
 
+def _numerators(ngrams: Filter, total: int, distinct: int, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """log10 (count of a b + SMOOTHING x share of b) for the tokens b whose range the filter holds, 0 for others."""
+    word, slot = np.unique(tokens, return_inverse=True)
+    keys = _ngram(word, mix(word))
+    here = ngrams.holds(keys)
+    own = np.zeros(len(word))
+    own[here] = ngrams.counts(keys[here])
+    at = np.flatnonzero(here[slot])
+    out, own = np.zeros(len(tokens)), own[slot[at]]
+    pair = np.minimum(ngrams.counts(_pairs(tokens, first)[at]), own)
+    out[at] = np.log10(pair + SMOOTHING * (own + 0.5) / (total + 0.5 * (distinct + 1)))
+    return out
+
+
 def _score(model):
     """Scores from the broadcast tables, and the words whose exact counts they lack."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, times, ngrams, total, distinct = model.value
-        split, below = Splitter(fold=True), total + 0.5 * (distinct + 1)
+        split = Splitter(fold=True)
         for batch in batches:
             for words in split.slices(batch.column("text")):
                 tokens, first = _tokens(words)
-                word, slot = np.unique(tokens, return_inverse=True)
-                exact = np.full(len(word), -1.0)
+                exact = np.full(len(tokens), -1.0)
                 if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)
-                    exact = np.where(frequent[at] == word, times[at], -1.0)
+                    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
+                    exact = np.where(frequent[at] == tokens, times[at], -1.0)
                 known = exact >= 0
                 count = np.where(known, exact, 0.0)
-                count[~known] = ngrams.counts(word[~known])
-
-                pair = ngrams.counts(_pairs(tokens, first))
-                before = np.append(0, slot[:-1])
-                before[first[:-1]] = np.searchsorted(word, _END)
-                context, own = count[before], count[slot]
-                pair = np.minimum(pair, np.minimum(np.maximum(context, 1), np.maximum(own, 1)))
-                chance = (pair + SMOOTHING * (own + 0.5) / below) / (np.maximum(context, pair) + SMOOTHING)
-                base = np.where(known, np.log10(count + 0.5), 0.0)[slot]
+                base = np.where(known, np.log10(count + 0.5), 0.0)
+                below = np.where(known, np.log10(count + SMOOTHING + 1), 0.0)
+                above = _numerators(ngrams, total, distinct, tokens, first)
 
                 row = np.repeat(np.arange(words.hi - words.lo), np.diff(first))
-                rest = np.flatnonzero(~known[slot])
+                rest = np.flatnonzero(~known)
                 ends = np.searchsorted(rest, first)
                 rows = slice(words.lo, words.hi)
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id")[rows],
                         "held_out": batch.column("held_out")[rows],
+                        "doc": batch.column("doc")[rows],
                         "n_tokens": np.diff(first),
-                        "n_known": np.bincount(row, known[slot] & (exact[slot] > 0), words.hi - words.lo).astype(np.int64),
+                        "n_known": np.bincount(row, known & (exact > 0), words.hi - words.lo).astype(np.int64),
                         "base": np.add.reduceat(base, first[:-1]),
-                        "score": np.add.reduceat(np.log10(chance), first[:-1]),
+                        "score": np.add.reduceat(above - below, first[:-1]),
                         "rest": pa.ListArray.from_arrays(
                             pa.array(ends, pa.int32()), pa.array(tokens[rest].view(np.int64))
                         ),
@@ -192,6 +231,40 @@ def _score(model):
     return run
 
 
+def _score_more(model):
+    """What another part of the filter adds to each text's score."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams, total, distinct = model.value
+        split = Splitter(fold=True)
+        for batch in batches:
+            for words in split.slices(batch.column("text")):
+                tokens, first = _tokens(words)
+                above = _numerators(ngrams, total, distinct, tokens, first)
+                yield pa.record_batch({"doc": batch.column("doc")[words.lo : words.hi], "more": np.add.reduceat(above, first[:-1])})
+
+    return run
+
+
+def _filters(parts: DataFrame, ranges: int, probes: int) -> Iterator[Filter]:
+    """The filter in runs of ranges of at most BROADCAST_BYTES (or one range), each read when it is asked for."""
+    sizes = dict(parts.select("bucket", F.octet_length("first") + F.octet_length("higher")).collect())
+    lowest, held = 0, 0
+    borders = []
+    for bucket in range(ranges):
+        size = sizes.get(bucket, 16)
+        if held and held + size > BROADCAST_BYTES:
+            borders.append((lowest, bucket))
+            lowest, held = bucket, 0
+        held += size
+    for low, high in [*borders, (lowest, ranges)]:
+        table = parts.where(F.col("bucket").between(low, high - 1)).toArrow()
+        own = {row["bucket"]: (row["first"], row["higher"]) for row in table.to_pylist()}
+        arrays = [a for bucket in range(low, high) for a in own.get(bucket, (bytes(8), bytes(8)))]
+        size = np.array([8 * len(a) for a in arrays], np.int64)
+        yield Filter(np.frombuffer(b"".join(arrays), np.uint8), np.cumsum(size) - size, size, low, ranges, probes)
+
+
 def _frequent(counts: DataFrame) -> tuple[DataFrame, float]:
     """The words above the lowest count that at most FREQUENT_WORDS words reach, and that count."""
     step = F.floor(F.log2("times") * 8)
@@ -219,46 +292,55 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     each counts in training; without training texts all words are unknown.
     """
     spark = docs.sparkSession
-    flagged = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    flagged = docs.select(
+        "doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64("doc_id", "text").alias("doc")
+    )
     training = flagged.where(~F.col("held_out")).select("text")
     counts = saved(
         training.mapInArrow(_count_words, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")),
         "word-counts",
     )
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    least = max(2, math.ceil(total * SMALLEST_SHARE))
     buckets = -(-total // BUCKET_TOKENS) or 1
-    parts = (
+    # Of all words that could follow another, half a one is let through by chance.
+    probes = distinct.bit_length() + 1
+    parts = saved(
         training.mapInArrow(_count_ngrams(buckets), "bucket int, ngrams binary, times binary")
         .groupBy("bucket")
-        .applyInArrow(_fill(least), "bucket int, bits binary")
-        .toArrow()
+        .applyInArrow(_fill(probes), "bucket int, first binary, higher binary"),
+        "ngram-filter",
     )
-    bits = dict(zip(parts.column("bucket").to_pylist(), parts.column("bits").to_pylist(), strict=True))
-    ordered = [bits.get(b, bytes(8)) for b in range(buckets)]
-    size = np.array([8 * len(x) for x in ordered], np.int64)
-    ngrams = Filter(np.frombuffer(b"".join(ordered), np.uint8), np.cumsum(size) - size, size, least)
+    filters = _filters(parts, buckets, probes)
 
     frequent, from_count = _frequent(counts)
     table = frequent.toArrow()
     word = table.column("word").to_numpy().view(np.uint64)
     by = np.argsort(word)
     model = spark.sparkContext.broadcast(
-        (word[by], table.column("times").to_numpy()[by].astype(float), ngrams, total, distinct)
+        (word[by], table.column("times").to_numpy()[by].astype(float), next(filters), total, distinct)
     )
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     scored = saved(
         flagged.mapInArrow(
             _score(model),
-            f"doc_id {doc_type}, held_out boolean, n_tokens long, n_known long, base double, score double, rest array<long>",
+            f"doc_id {doc_type}, held_out boolean, doc long, n_tokens long, n_known long, base double, score double, rest array<long>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "scored-texts",
     )
+    for ngrams in filters:
+        model = spark.sparkContext.broadcast((ngrams, total, distinct))
+        more = flagged.select("doc", "text").mapInArrow(_score_more(model), "doc long, more double")
+        more = more.groupBy("doc").agg(F.max("more").alias("more"))
+        scored = saved(scored.join(more, "doc").withColumn("score", F.col("score") + F.col("more")).drop("more"), "scored-texts")
     rest = (
         scored.select("row", F.explode("rest").alias("word"))
         .join(counts.where(F.col("times") < F.lit(from_count)), "word", "left")
         .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("times", F.lit(0)) + 0.5)).alias("rare"), F.count("times").alias("rare_known"))
+        .agg(
+            F.sum(F.log10(F.coalesce("times", F.lit(0)) + 0.5)).alias("rare"),
+            F.sum(F.log10(F.coalesce("times", F.lit(0)) + SMOOTHING + 1)).alias("rare_below"),
+            F.count("times").alias("rare_known"),
+        )
     )
     below = math.log10(total + 0.5 * (distinct + 1))
     return scored.join(rest, "row", "left").select(
@@ -268,5 +350,5 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare", F.lit(0.0)) - F.col("n_tokens") * below).alias("base_score"),
-        "score",
+        (F.col("score") - F.coalesce("rare_below", F.lit(0.0))).alias("score"),
     )

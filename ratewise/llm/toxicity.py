@@ -122,7 +122,8 @@ class Grammar:
             start = end - length + 1
             if start < done or (start and lowered[start - 1].isalpha()):
                 continue
-            before = max(lowered.rfind(c, 0, start) for c in ".!?;\n") + 1
+            last = max(done, 0)  # nothing before the last clause's end needs to be searched again
+            before = max(last, *(lowered.rfind(c, last, start) + 1 for c in ".!?;\n"))
             after = _CLAUSE_END.search(lowered, end)
             done = after.start() if after else len(lowered)
             for symbol in self.marks.run(self._symbol(w) for w in _WORD.findall(lowered, before, done)):

@@ -60,3 +60,36 @@ def test_no_training_texts_and_empty_tables(spark):
     got = score_texts(docs, F.lit(True)).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(3, 0, 0), (1, 0, 0)]
     assert score_texts(docs.where("doc_id > 9"), F.lit(True)).count() == 0
+
+
+def chance(counts, pairs, total, before, word):
+    """The model's formula with exact counts rounded down to powers of two."""
+    down = lambda n: 2.0 ** (n.bit_length() - 1) * language_model.CERTAIN if n else 0.0
+    share = (down(counts[word]) + 0.5) / (total + 0.5 * (len(counts) + 1))
+    return (min(down(pairs[before, word]), down(counts[word])) + 50 * share) / (counts[before] + 51)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 28, 3000])
+def test_score_matches_exact_counts_in_one_or_many_parts(spark, monkeypatch, broadcast_bytes):
+    """Scores come close to those of exact n-gram counts, and don't depend on where the filter is cut."""
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 1000)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 100)
+    rng = random.Random(6)
+    words = [f"w{int(rng.paretovariate(0.8))}" for _ in range(3000)]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 80))) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (5, texts[5])], "doc_id long, text string")
+    got = score_texts(docs, F.col("doc_id") % 5 == 1).collect()
+    assert len(got) == 301
+    training = [tokens_of(t) for i, t in [*enumerate(texts), (5, texts[5])] if i % 5 != 1]
+    counts = Counter(w for t in training for w in t)
+    pairs = Counter(p for t in training for p in zip([None, *t], t))
+    total = sum(counts.values())
+    off = []
+    for r in got:
+        tokens = tokens_of(texts[r.doc_id])
+        want = sum(math.log10(chance(counts, pairs, total, a, b)) for a, b in zip([None, *tokens], tokens))
+        off.append((r.score - want) / len(tokens))
+    assert -1e-6 < min(off) and max(off) < 0.15 and sum(off) / len(off) < 0.02
+    for before in list(counts)[:40]:
+        assert sum(chance(counts, pairs, total, before, w) for w in counts) <= 1
