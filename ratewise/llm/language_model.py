@@ -2,9 +2,9 @@
 
 Word and bigram counts are rounded down to powers of two, and an n-gram of level
 q is put into the filter as (n-gram, 1) to (n-gram, q). A reader finds the
-level by probing upwards until a probe fails, so the filter stores no n-grams. It holds all of
-them, also those seen once. The more words there are, the more bits decide whether an n-gram is there at
-all, so that of all words that could follow another, less than one is let through by chance.
+level by probing upwards until a probe fails, so the filter stores no n-grams. It holds all that
+were seen at least twice, whatever the collection's size. The more words there are, the more bits decide whether an
+n-gram is there at all, so that of all words that could follow another, less than one is let through by chance.
 
 The chance of a word b after a word a is
 
@@ -41,7 +41,9 @@ BITS_PER_PROBE = 1.45
 CERTAIN = 1 - 2.0**-5
 BUCKET_TOKENS = 1 << 20
 #: Bytes of the filter that are broadcast at once.
-BROADCAST_BYTES = 256 << 20
+BROADCAST_BYTES = 128 << 20
+#: N-grams seen less often are left to the word model.
+LEAST_COUNT = 2
 #: Weight of the word model against the bigram counts, in tokens.
 SMOOTHING = 50.0
 
@@ -83,7 +85,7 @@ class Filter(NamedTuple):
                 active, which = active[hit], which[hit]
             level[active] = step
             step += 1
-        return np.where(level > 0, 2.0 ** (level - 1) * CERTAIN, 0.0)
+        return np.where(level > 0, LEAST_COUNT * 2.0 ** (level - 1) * CERTAIN, 0.0)
 
 
 def _bucket(ngrams: np.ndarray, n: int) -> np.ndarray:
@@ -168,8 +170,10 @@ def _fill(probes: int):
         by = np.argsort(ngram)
         ngram = ngram[by]
         begins = np.flatnonzero(np.append(True, ngram[1:] != ngram[:-1]))
-        ngram, level = ngram[begins], 1 + np.log2(np.add.reduceat(times[by].astype(np.int64), begins)).astype(np.int64)
-        higher = [(step, ngram[level >= step]) for step in range(2, int(level.max()) + 1)]
+        total = np.add.reduceat(times[by].astype(np.int64), begins)
+        kept = total >= LEAST_COUNT
+        ngram, level = ngram[begins][kept], 1 + np.log2(total[kept] / LEAST_COUNT).astype(np.int64)
+        higher = [(step, ngram[level >= step]) for step in range(2, int(level.max(initial=0)) + 1)]
         arrays = [[_bit_array([(1, ngram)], probes)], [_bit_array(higher, LEVEL_PROBES)]]
         return pa.table({"bucket": table.column("bucket")[:1], **{n: pa.array(a, pa.binary()) for n, a in zip(("first", "higher"), arrays)}})
 

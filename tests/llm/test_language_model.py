@@ -63,8 +63,8 @@ def test_no_training_texts_and_empty_tables(spark):
 
 
 def chance(counts, pairs, total, before, word):
-    """The model's formula with exact counts rounded down to powers of two."""
-    down = lambda n: 2.0 ** (n.bit_length() - 1) * language_model.CERTAIN if n else 0.0
+    """The model's formula with exact counts rounded down to powers of two, those of 1 to none."""
+    down = lambda n: 2.0 ** (n.bit_length() - 1) * language_model.CERTAIN if n > 1 else 0.0
     share = (down(counts[word]) + 0.5) / (total + 0.5 * (len(counts) + 1))
     return (min(down(pairs[before, word]), down(counts[word])) + 50 * share) / (counts[before] + 51)
 
