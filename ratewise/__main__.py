@@ -103,14 +103,15 @@ def _lookup(argv: list[str]) -> None:
 
 
 def _recent(argv: list[str]) -> None:
-    from ratewise.operators.log import recent_events_in_folder
-    from ratewise.sources.event_log import read_event_log_dir
+    from ratewise.operators.log import check_limit, recent_events_in_folder
+    from ratewise.sources.event_log import read_newest_events
 
     p = argparse.ArgumentParser(prog="ratewise recent", description="Print the newest events of a log, one JSON object a line.")
     p.add_argument("--log-path", required=True, help="event log written by the ingest job")
     p.add_argument("--limit", type=int, default=20)
     a = p.parse_args(argv)
-    events = recent_events_in_folder(read_event_log_dir(build_session("ratewise-recent"), a.log_path), a.limit)
+    newest = read_newest_events(build_session("ratewise-recent"), a.log_path, check_limit(a.limit))
+    events = recent_events_in_folder(newest, a.limit)
     for line in events.orderBy("rank").drop("rank", "file_path").toJSON().collect():
         print(line)
 

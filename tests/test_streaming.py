@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.log import check_limit, recent_events, recent_events_in_folder, serve_recent_events
-from ratewise.sources.event_log import read_event_log_dir
+from ratewise.sources.event_log import read_event_log_dir, read_newest_events
 from ratewise.sources.topic import read_record_table_stream, write_record_files
 from ratewise.streaming import queries as sq
 from ratewise.streaming.ingest import ingest_available, read_log
@@ -218,3 +218,22 @@ def test_partitioned_ingest_restarts_without_duplicates(spark, tmp_path):
     rows = spark.read.parquet(table).select("partition", "offset", "day").collect()
     assert sorted((r["partition"], r["offset"]) for r in rows) == [(0, i) for i in range(6)]
     assert {r["day"] for r in rows} == {T0.date()}
+
+
+def test_newest_events_open_only_the_newest_files(spark, tmp_path):
+    """Twelve files of three events, made up for the test; only as many are opened as the limit needs."""
+    topic, log, ck = str(tmp_path / "topic"), str(tmp_path / "log"), str(tmp_path / "ck")
+    for i in range(12):
+        write_records(spark, topic, [(0, 10 * i + j, i, payload(f"u{i}-{j}", "p", 5, i)) for j in range(3)])
+        ingest_available(read_record_table_stream(spark, topic), log, ck)
+    files = sorted((tmp_path / "log").glob("part-*.json"), key=lambda f: f.read_text())
+    for f in files:
+        first = json.loads(f.read_text().splitlines()[0])["time"]
+        os.utime(f, (1_700_000_000 + first, 1_700_000_000 + first))
+    whole = recent_events_in_folder(read_event_log_dir(spark, log), 30).collect()
+    (tmp_path / "log/part-stray.json").write_text('{"user_id":"stray"}\n')
+    for limit in (1, 20, 30):
+        newest = read_newest_events(spark, log, limit)
+        assert recent_events_in_folder(newest, limit).collect() == whole[:limit]
+        assert newest.select("file_path").distinct().count() == (8 if limit <= 24 else 12)
+    assert read_newest_events(spark, str(tmp_path / "none"), 5).count() == 0
