@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.vectors import dot
 from ratewise.operators.als import AlsParams, factor_table, fit_als, require_rows
 from ratewise.operators.scoring import join_side, per_split
+from ratewise.session import shared_root
 
 STRENGTHS = (1.0, 4.0, 16.0, 64.0, 256.0)
 #: Regularisation of the factors, each tried once.
@@ -89,14 +90,14 @@ def fit_offset_model(ratings: DataFrame, n_users: int, n_products: int, params:
     """
     train, validation = (ratings.where(F.col("split") == name) for name in ("train", "validation"))
     require_rows(train)
+    shared_root(ratings.sparkSession)
     mean = train.agg(F.avg(F.col("rating").cast("double"))).first()[0]
     users, products = _offsets(train, mean, n_users, n_products)
 
     above = F.col("rating").cast("double") - F.lit(mean)
     both = [F.coalesce(F.col("_u.offsets")[i], F.lit(0.0)) + F.coalesce(F.col("_p.offsets")[i], F.lit(0.0)) for i in range(len(STRENGTHS))]
     held = _with_sides(validation, users, products, n_users, n_products)
-    gains = [_surely(above * above - (above - b) * (above - b)) for b in both]
-    gains = held.agg(*gains).first()
+    gains = held.agg(*(_surely(above * above - (above - b) * (above - b)) for b in both)).first()
     nothing = F.lit(None).cast("array<float>")
     if gains[0] is None or max(gains) <= 0:
         flat = [s.select("index", F.lit(0.0).alias("offset"), nothing.alias("features")) for s in (users, products)]
