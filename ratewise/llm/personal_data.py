@@ -2,11 +2,14 @@
 
 Four kinds have strict rules (e-mail and IP addresses, card and phone numbers).
 Around them, generous generators propose spans that may overlap, and boosted
-trees judge each proposal by its format and its surroundings. The trees learn
-from a bounded sample of proposals that the strict rules accept or refuse; the
-threshold is the lowest at which the proposals of all texts are accepted with
-the wanted precision. Texts are searched once: what was found is
-written out, and the trees are applied to it as one column expression.
+trees judge each proposal by its surroundings and its rough layout. They learn
+from the proposals that the strict rules accept or refuse, but never see what
+those rules ask for (digits, check digits, the plus sign, dots), so an unusual
+format scores like the usual ones that stand in the same places. Half of the
+proposals are held out. A proposal that the rules refuse is added where at least
+PRECISION of the held-out ones with scores like its own are accepted by them.
+Texts are searched once: what was found is written out, and the trees are
+applied to it as one column expression.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.scratch import saved
-from ratewise.llm.spans import SPAN, find_spans, of_kind, outside
+from ratewise.llm.spans import SPAN, apart, excerpt, find_spans, given, of_kind, pieces_of
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # A match can only begin where a run of its characters does or where the match before it ended.
@@ -30,10 +33,19 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 NUMBERS = r"[+(]?[0-9][0-9().\x20/-]{5,38}[0-9]"
 ADDRESSES = r"(?:(?<![^\s@])|\G)[^\s@]+?\x20?(?:@|\(at\)|\[at\])\x20?[^\s@]{2,64}"
+PROPOSALS = "array<struct<start:int,end:int,features:array<double>>>"
 SAMPLE = 20_000
-PRECISION = 0.99
-FEATURES = ("length", "digits", "letters", "dots", "dashes", "spaces", "plus", "at", "groups", "luhn", "hint", "glued")
-_HINTS = r"(?i)(mail|phone|tel|call|fax|card|visa|ip|host|contact|kontakt|appel|llama)\W*$"
+PRECISION, STEP = 0.9, 50
+FEATURES = ("named", "counted", "measured", "colon", "glued", "address", "brackets", "groups")
+#: Words that announce personal data, in English, German, French and Spanish.
+NAMED = (
+    r"(?i)\b(?:e?-?mail|phone|tel|telephone|call|ring|text|fax|mobile|reach|contact|write|card|visa|ip|host|login"
+    r"|telefon|anruf|kontakt|karte|appel\w*|carte|llam\w*|correo|tarjeta)\b[^0-9]{0,16}$"
+)
+#: Words and signs that announce other numbers, and what follows amounts.
+COUNTED = r"(?i)(?:\b(?:no|nr|id|order|batch|item|part|page|isbn|invoice|version|serial|lot)\b|[#$€£])[^0-9]{0,8}$"
+MEASURED = r"(?i)^\x20?(?:[%€$]|(?:kg|km|cm|mm|mb|gb|ms|units|items|pieces|people|years)\b)"
+CONTEXT = 32
 
 
 def passes_luhn(value: Column) -> Column:
@@ -78,29 +90,26 @@ def _known(text: Column) -> Column:
 def _proposals(text: Column) -> Column:
     """Spans of both generators, each with the features that the trees judge."""
 
-    def describe(s: Column) -> Column:
+    def describe(s: Column, pieces: Column) -> Column:
         value = s["value"]
-        count = lambda kind: F.char_length(F.regexp_replace(value, f"[^{kind}]", "")).cast("double")
-        before = F.substring(text, F.greatest(s["start"] - 11, F.lit(1)), F.least(s["start"], F.lit(12)))
-        after = F.substring(text, s["end"] + 1, F.lit(1))
+        before = excerpt(pieces, F.greatest(s["start"] - CONTEXT, F.lit(0)), s["start"])
+        after = excerpt(pieces, s["end"], s["end"] + CONTEXT)
         flag = lambda c: c.cast("double")
         features = F.array(
-            F.char_length(value).cast("double"),
-            count("0-9"),
-            count("A-Za-z"),
-            count("."),
-            count("-"),
-            count(r"\x20"),
-            count("+"),
-            count("@"),
-            F.size(F.split(value, "[^0-9]+")).cast("double"),
-            flag(passes_luhn(value)),
-            flag(before.rlike(_HINTS)),
+            flag(before.rlike(NAMED)),
+            flag(before.rlike(COUNTED)),
+            flag(after.rlike(MEASURED)),
+            flag(before.rlike(r"[:=]\s*$")),
             flag(before.rlike(r"\w$") | after.rlike(r"^\w")),
+            flag(value.rlike("@|[(\\[]at[)\\]]")),
+            flag(value.rlike(r"[(][0-9]")),
+            F.least(F.size(F.split(value, "[^0-9]+")), F.lit(4)).cast("double"),
         )
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), features.alias("features"))
 
-    return F.transform(F.concat(find_spans(text, NUMBERS), _found(text, ADDRESSES, "@", "(at)", "[at]")), describe)
+    found = F.concat(find_spans(text, NUMBERS), _found(text, ADDRESSES, "@", "(at)", "[at]"))
+    described = lambda spans: given(pieces_of(text), lambda pieces: F.transform(spans, lambda s: describe(s, pieces)))
+    return given(found, lambda spans: F.when(F.size(spans) > 0, described(spans)).otherwise(F.array().cast(PROPOSALS)))
 
 
 def _tree(node, features: Column) -> Column:
@@ -114,12 +123,11 @@ def _tree(node, features: Column) -> Column:
 
 def _judge(found: DataFrame):
     """A function from features to whether the trees accept them; None if there is nothing to learn from."""
-    examples = found.select(F.explode("proposals").alias("p"), "known").select(
-        "p.features",
-        F.exists("known", lambda k: (k["start"] < F.col("p.end")) & (F.col("p.start") < k["end"])).cast("double").alias("label"),
-        F.xxhash64("p").alias("order"),
+    examples = found.select(F.posexplode("proposals").alias("at", "p"), "apart", "digest").select(
+        "p.features", (~F.get("apart", F.col("at"))).cast("double").alias("label"), F.xxhash64("digest", "at").alias("order")
     )
-    sample = saved(examples.orderBy("order").limit(SAMPLE), "span-examples")
+    held_out = F.col("order") % 2 == 0
+    sample = saved(examples.where(~held_out).orderBy("order").limit(SAMPLE), "span-examples")
     if sample.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(
@@ -132,13 +140,15 @@ def _judge(found: DataFrame):
         return F.round(reduce(lambda a, b: a + b, (w * _tree(root, features) for w, root in roots)), 3)
 
     # Scores have three decimals, so a few thousand rows at most come back.
-    judged = examples.groupBy(score(F.col("features")).alias("score"))
-    right = accepted = 0
+    judged = examples.where(held_out).groupBy(score(F.col("features")).alias("score"))
+    right = seen = 0
     threshold = None
     for row in judged.agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
-        right, accepted = right + row.right, accepted + row.n
-        if right >= PRECISION * accepted:
-            threshold = row.score
+        right, seen = right + row.right, seen + row.n
+        if seen >= STEP:
+            if right < PRECISION * seen:
+                break
+            threshold, right, seen = row.score, 0, 0
     return None if threshold is None else lambda features: score(features) >= threshold
 
 
@@ -149,20 +159,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and then by start. ``known`` has email, ip (parts up to 255), card (13 to 19
     digits with a right check digit) and phone (a plus sign and 9 to 15 digits);
     ``spans`` adds likely, the spans that only the trees accept. The trees fit
-    on at most SAMPLE proposals, chosen by hash; texts without any proposals
-    that the rules accept get no likely spans.
+    on at most SAMPLE proposals, chosen by hash. There are no likely spans where
+    the rules accept no proposal, or all, or where fewer than STEP are held out.
 
     Positions count code points and ends are exclusive. Null and empty texts
     have no spans. Other columns are ignored, equal rows give equal results and
     an empty table an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    searched = docs.select("doc_id", "text", _known(text).alias("known"), _proposals(text).alias("proposals"))
     own = saved(
-        docs.select("doc_id", "text", _known(text).alias("known"), _proposals(text).alias("proposals")), "personal-data"
+        searched.select("*", apart(F.col("proposals"), F.col("known")).alias("apart"), F.xxhash64("text").alias("digest")),
+        "personal-data",
     )
     accepts = _judge(own)
     if accepts is None:
         return own.select("doc_id", "text", "known", F.col("known").alias("spans"))
-    likely = F.filter(outside(F.col("proposals"), F.col("known")), lambda s: accepts(s["features"]))
-    added = F.array_sort(F.array_distinct(of_kind(likely, "likely", 4)))
+    likely = F.filter("proposals", lambda s, i: F.get("apart", i) & accepts(s["features"]))
+    once = lambda spans: F.filter(spans, lambda s, i: (i == 0) | (s != F.get(spans, i - 1)))
+    added = given(F.array_sort(of_kind(likely, "likely", 4)), once)
     return own.select("doc_id", "text", "known", F.concat("known", added).alias("spans"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.spans import find_spans, of_kind, outside
+from ratewise.llm.spans import excerpt, find_spans, given, of_kind, outside, pieces_of, running
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?+[A-Za-z0-9+/_.=-]++"""
 ASSIGNED_VALUE = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?+"""
@@ -28,17 +28,18 @@ WINDOW = 20
 ENTROPY_BY_CLASS = ((r"^[0-9a-fA-F-]+$", 3.1), (r"^([^A-Z]+|[^a-z]+)$", 3.6), (r"", 3.8))
 #: UUIDs, dated or numbered names of plain words, and paths.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|^([A-Za-z]{2,}|[0-9]{1,8})([_/=+-]+([A-Za-z]{2,}|[0-9]{1,8}))+$"
+    r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
+    r"|^(?:[A-Za-z]{2,}+|[0-9]{1,8}+)(?:[_/=+-]++(?:[A-Za-z]{2,}+|[0-9]{1,8}+))++$"
 )
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` characters in a row; null if there are fewer."""
-    pieces = F.regexp_extract_all(text, F.lit(r".{1,200}+"), F.lit(0))
-    joined = F.transform(
+    overlap = lambda pieces: F.transform(
         pieces,
         lambda p, i: F.when(i > 0, F.concat(F.right(F.get(pieces, i - 1), F.lit(window - 1)), p)).otherwise(p),
     )
+    joined = given(F.regexp_extract_all(text, F.lit(r".{1,200}+"), F.lit(0)), overlap)
     count = lambda part, char: F.char_length(part) - F.char_length(F.replace(part, char, F.lit("")))
     weigh = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
@@ -97,14 +98,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span, and spans that overlap as one, replaced by ``mark``."""
 
-    def cut(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"),
+    def cut(pieces: Column, ends: Column) -> Column:
+        """The text before each span that doesn't begin inside an earlier one, and what follows the last."""
+        after = lambda i: F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+        before = F.transform(
+            spans,
+            lambda s, i: F.when(
+                s["start"] >= after(i), F.concat(excerpt(pieces, after(i), s["start"]), F.lit(mark))
+            ).otherwise(""),
         )
+        return F.concat(F.array_join(before, ""), excerpt(pieces, F.element_at(ends, -1), F.char_length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    whole = given(pieces_of(text), lambda pieces: given(ends, lambda e: cut(pieces, e)))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)

@@ -40,8 +40,18 @@ def invented_texts(rng, n):
     return [rng.choice(["", " "]).join(rng.choice(parts)() for _ in range(rng.randint(0, 7))) for _ in range(n)]
 
 
+def announced_texts(rng, n):
+    """Usual phone numbers, n other numbers and, last, two unusual phone numbers, all made up for this test."""
+    number = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
+    usual = [lambda: f"please call +1 ({number(3)}) 555-{number(4)} today", lambda: f"my phone: +44 {number(4)} {number(6)}"]
+    other = [lambda: f"order {number(8)} has left", lambda: f"they sold {number(7)} units", lambda: f"in all {number(9)} of them"]
+    texts = [rng.choice(kind)() for kind in (usual, other) for _ in range(n)]
+    return [*texts, "please call (212) 555-0147 today", "my phone: 0151 5550147 or later"]
+
+
 def test_known_kinds_match_brute_force(spark):
     texts = [None, "", "x" * 100_000, "1" * 50_000, "1-" * 20_000, "+1" + " " * 5000, *invented_texts(random.Random(9), 400)]
+    texts += announced_texts(random.Random(9), 400)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
     got = {r.doc_id: r for r in find_personal_data(docs).collect()}
     for i, text in enumerate(texts):
@@ -54,3 +64,13 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "no data here"), (None, None)], "doc_id long, text string")
     assert [r.spans for r in find_personal_data(docs).collect()] == [[], []]
     assert find_personal_data(docs.where("doc_id > 5")).count() == 0
+
+
+def test_unusual_formats_are_found_by_their_surroundings(spark):
+    texts = announced_texts(random.Random(4), 600)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    likely = [[text[s.start : s.end] for s in got[i].spans if s.kind == "likely"] for i, text in enumerate(texts)]
+    assert likely[-2:] == [["(212) 555-0147"], ["0151 5550147"]]
+    assert not any(likely[:-2])
+    assert all([tuple(s) for s in r.known] == known_spans(r.text) for r in got.values())
