@@ -1,14 +1,17 @@
 """Link embeddings whose cosine similarity reaches a threshold.
 
 Equal vectors count as one. The distinct ones are dealt over shards by hash, and
-each shard gets a hierarchical navigable small-world graph: every level keeps a
-sixteenth of the level below, and a vector's edges lead to near vectors in
-different directions. All vectors are then searched in every shard with a beam.
-For each pair of shards, a sample of the queries is also answered by comparing
-everything; the beam widens until it finds at least RECALL of those answers, in
-all and for the average query. Where too few queries have answers to judge by,
-everything is compared. Queries whose beam is full of hits might have more, so
-they too are answered by comparing everything, and the sample leaves them out. Hits are verified in double precision.
+each shard gets a hierarchical navigable small-world graph, built once and stored
+with it: every level keeps a sixteenth of the level below, and a vector's edges
+lead to near vectors in different directions first, then to the nearest.
+
+All vectors are searched in every shard with a beam, so a pair can be found from
+either end. The beam widens until it passes two audits against comparing
+everything: slightly changed copies of the shard's vectors must lead back to
+them, and a sample of the queries must find its own answers, at least RECALL of
+them in all and for the average query. A beam full of hits may hide more, so
+those queries are answered by comparing everything, as are all where even the
+widest beam fails. Hits are verified in double precision.
 
 A task holds two shards, counts the links of their vectors and joins linked ones
 by label, so links are never listed for a whole group.
@@ -28,14 +31,20 @@ from ratewise.llm.scratch import saved
 
 SHARD = 8192
 EDGES, NEAREST, LEVEL_STEP = 16, 48, 16
-BEAM, WIDEST_BEAM, AUDITED, RECALL = 32, 128, 512, 0.98
-#: With fewer audited queries that have answers, one that loses all of its own would not show.
+BEAM, WIDEST_BEAM, AUDITED, RECALL = 16, 128, 512, 0.98
+#: Fewer audited queries with answers of their own say too little; the changed copies always have one.
 LEAST_JUDGED = 50
-_BLOCK = 1024
+#: Tasks that link shards; each takes its pairs of shards one after another.
+MOST_TASKS = 20_000
+_BLOCK, _PAIRS = 256, 65_536
 
 
 def _graph(unit: np.ndarray) -> np.ndarray:
-    """Edges of each vector: near ones, each nearer to it than to those already chosen; -1 fills up."""
+    """Edges of each vector; -1 fills up.
+
+    Near vectors that are nearer to it than to those already chosen come first.
+    The nearest others take the places left, which keeps tight groups connected.
+    """
     n = len(unit)
     edges = np.full((n, EDGES), -1, np.int32)
     near = min(NEAREST, n - 1)
@@ -47,27 +56,33 @@ def _graph(unit: np.ndarray) -> np.ndarray:
         score = np.take_along_axis(close, ids, 1)
         by = np.argsort(-score, axis=1)
         ids, score = np.take_along_axis(ids, by, 1), np.take_along_axis(score, by, 1)
-        between = np.einsum("qad,qbd->qab", unit[ids], unit[ids])
+        between = unit[ids] @ unit[ids].transpose(0, 2, 1)
         chosen = np.zeros(ids.shape, bool)
         for i in range(near):
-            shadowed = (chosen & (between[:, i] > score[:, i, None])).any(1)
-            chosen[:, i] = ~shadowed & (chosen.sum(1) < EDGES)
-        rank = np.cumsum(chosen, 1) - 1
-        row, column = np.nonzero(chosen)
-        edges[own[row], rank[row, column]] = ids[row, column]
+            chosen[:, i] = ~(chosen & (between[:, i] > score[:, i, None])).any(1)
+        first = np.argsort(~chosen, axis=1, kind="stable")[:, :EDGES]
+        edges[own, : first.shape[1]] = np.take_along_axis(ids, first, 1)
     return edges
 
 
 class SmallWorld:
-    """Levels from the top down; each is (members, edges between them by position)."""
+    """A search graph over unit vectors.
+
+    ``order`` lists the vectors so that every level holds the first ones;
+    ``graphs`` are the levels' edges, by position, from the top down.
+    """
 
-    def __init__(self, unit: np.ndarray, seed: int = 0):
-        self.unit = unit
-        order = np.random.default_rng(seed).permutation(len(unit))
+    def __init__(self, unit: np.ndarray, order: np.ndarray, graphs: list[np.ndarray]):
+        self.unit, self.order, self.graphs = unit, order, graphs
+        self.levels = [(order[: len(edges)], edges) for edges in graphs]
+
+    @classmethod
+    def build(cls, unit: np.ndarray, seed: int = 0) -> SmallWorld:
+        order = np.random.default_rng(seed).permutation(len(unit)).astype(np.int32)
         sizes = [len(unit)]
         while sizes[-1] > 2 * LEVEL_STEP:
             sizes.append(sizes[-1] // LEVEL_STEP)
-        self.levels = [(order[:n], _graph(unit[order[:n]])) for n in reversed(sizes)]
+        return cls(unit, order, [_graph(unit[order[:n]]) for n in reversed(sizes)])
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, similarities) of the best vectors found for each query, best first; -1 fills up."""
@@ -113,31 +128,51 @@ def _all_hits(queries: np.ndarray, unit: np.ndarray, least: float) -> tuple[np.n
     return np.concatenate([*query, np.zeros(0, int)]), np.concatenate([*(v for _, v in parts), np.zeros(0, int)])
 
 
+def _changed_copies(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """Some of the vectors, each moved in a random direction to about ``cosine`` from itself."""
+    some = unit[np.linspace(0, len(unit) - 1, min(AUDITED, len(unit))).astype(int)]
+    move = np.random.default_rng(len(unit)).normal(size=some.shape)
+    moved = some + move * (np.sqrt(1 / cosine**2 - 1) / np.linalg.norm(move, axis=1, keepdims=True))
+    return (moved / np.linalg.norm(moved, axis=1, keepdims=True)).astype(np.float32)
+
+
+def choose_beam(queries: np.ndarray, world: SmallWorld, least: float) -> int | None:
+    """The narrowest beam that passes both audits; None if even the widest fails."""
+    same = 1 - 1e-6  # a vector that is searched in its own shard finds itself, which says nothing
+    audits = []
+    sample = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
+    for asked, enough in ((_changed_copies(world.unit, (1 + least) / 2), 1), (sample, LEAST_JUDGED)):
+        query, vector = _all_hits(asked, world.unit, least)
+        others = np.einsum("pd,pd->p", asked[query], world.unit[vector]) < same
+        audits.append((asked, np.bincount(query[others], minlength=len(asked)), enough))
+    beam = BEAM
+    while beam <= WIDEST_BEAM:
+        passed = True
+        for asked, expected, enough in audits:
+            _, score = world.search(asked, beam)
+            hit = score >= least
+            judged = ~hit.all(1) & (expected > 0)
+            if np.count_nonzero(judged) >= enough:
+                wanted = expected[judged]
+                missed = np.maximum(wanted - (hit & (score < same)).sum(1)[judged], 0)
+                passed &= max(missed.sum() / wanted.sum(), (missed / wanted).mean()) <= 1 - RECALL
+        if passed:
+            return beam
+        beam *= 2
+    return None
+
+
 def find_hits(queries: np.ndarray, world: SmallWorld, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) pairs at or above ``threshold``; both sides are unit vectors in double precision."""
+    """(query, vector) pairs at or above ``threshold``; the queries are unit vectors in double precision."""
     least = threshold - 1e-5
     single, unit = queries.astype(np.float32), world.unit
-    audited = single[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
-    query, vector = _all_hits(audited, unit, least)
-    # A vector that is searched in its own shard finds itself, which says nothing.
-    same = 1 - 1e-6
-    many = np.bincount(query[np.einsum("pd,pd->p", audited[query], unit[vector]) < same], minlength=len(audited))
-    if np.count_nonzero(many) < LEAST_JUDGED:
+    # A beam as wide as the shard compares everything anyway.
+    beam = choose_beam(single, world, least) if len(unit) > WIDEST_BEAM else None
+    if beam is None:
         return _all_hits(single, unit, least)
-    beam, found = BEAM, ([], [])
-    while True:
-        _, score = world.search(audited, min(beam, len(unit)))
-        hit = score >= least
-        judged = ~hit.all(1) & (many > 0)
-        expected = many[judged]
-        missed = np.maximum(expected - (hit & (score < same)).sum(1)[judged], 0)
-        if len(missed) >= LEAST_JUDGED and max(missed.sum() / expected.sum(), (missed / expected).mean()) <= 1 - RECALL:
-            break
-        if beam >= min(WIDEST_BEAM, len(unit)):
-            return _all_hits(single, unit, least)
-        beam *= 2
+    found = ([], [])
     for lo in range(0, len(queries), _BLOCK):
-        ids, score = world.search(single[lo : lo + _BLOCK], min(beam, len(unit)))
+        ids, score = world.search(single[lo : lo + _BLOCK], beam)
         hit = score >= least
         full = np.flatnonzero(hit.all(1))
         hit[full] = False
@@ -162,33 +197,44 @@ def _labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = after
 
 
+def _unit(flat: np.ndarray, n: int) -> np.ndarray:
+    vectors = flat.reshape(n, -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(1, keepdims=True)  # keeps squares of tiny or huge values finite
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _link(threshold: float):
     """Links between two shards, or within one: each vector's number of links and its label."""
 
-    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(row["ids"]), -1).astype(np.float64)
-        vectors /= np.abs(vectors).max(1, keepdims=True)  # keeps squares of tiny or huge values finite
-        return np.array(row["ids"], np.int64), np.array(row["copies"], np.int64), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, SmallWorld]:
+        unit = _unit(np.frombuffer(row["vectors"], np.float32), len(row["ids"]))
+        graphs = [np.frombuffer(g, np.int32).reshape(-1, EDGES) for g in row["graphs"]]
+        world = SmallWorld(unit.astype(np.float32), np.frombuffer(row["order"], np.int32), graphs)
+        return np.array(row["ids"], np.int64), np.array(row["copies"], np.int64), unit, world
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                ids, copies, unit = unpack(batch.column("one")[i].as_py())
-                own = batch.column("same")[i].as_py()
-                others, times, wanted = (ids, copies, unit) if own else unpack(batch.column("other")[i].as_py())
-                query, vector = find_hits(wanted, SmallWorld(unit.astype(np.float32)), threshold)
-                exact = np.einsum("pd,pd->p", wanted[query], unit[vector]) >= threshold
-                query, vector = query[exact], vector[exact]
-                if own:  # a link found from either end counts for both
-                    low, high = np.minimum(query, vector), np.maximum(query, vector)
-                    pair = np.unique((low * len(ids) + high)[low < high])
-                    query, vector = pair // len(ids), pair % len(ids)
+                ids, copies, unit, world = unpack(batch.column("one")[i].as_py())
+                if batch.column("same")[i].as_py():
+                    a, b = find_hits(unit, world, threshold)
                 else:
-                    query = query + len(ids)
-                    ids, copies = np.append(ids, others), np.append(copies, times)
-                links = np.bincount(query, copies[vector], len(ids)) + np.bincount(vector, copies[query], len(ids))
+                    others, times, wanted, there = unpack(batch.column("other")[i].as_py())
+                    (a, b), (c, d) = find_hits(unit, there, threshold), find_hits(wanted, world, threshold)
+                    a, b = np.concatenate([a, d]), np.concatenate([b, c]) + len(ids)
+                    ids, copies, unit = np.append(ids, others), np.append(copies, times), np.concatenate([unit, wanted])
+                # A link found from either end counts for both.
+                low, high = np.minimum(a, b), np.maximum(a, b)
+                pair = np.unique((low * len(ids) + high)[low < high])
+                a, b = pair // len(ids), pair % len(ids)
+                exact = np.concatenate(
+                    [np.einsum("pd,pd->p", unit[a[lo : lo + _PAIRS]], unit[b[lo : lo + _PAIRS]]) >= threshold for lo in range(0, len(a), _PAIRS)]
+                    or [np.zeros(0, bool)]
+                )
+                a, b = a[exact], b[exact]
+                links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
                 linked = np.flatnonzero(links)
-                label = _labels(len(ids), query, vector)
+                label = _labels(len(ids), a, b)
                 yield pa.record_batch(
                     {"id": ids[linked], "links": links[linked].astype(np.int64), "label": ids[label[linked]]}
                 )
@@ -230,8 +276,18 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     def gather(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(tables)
         flat = np.concatenate([c.flatten().to_numpy() for c in table.column("embedding").chunks]).astype(np.float32)
-        one = {"ids": table.column("id").to_pylist(), "copies": table.column("copies").to_pylist(), "vectors": flat.tobytes()}
-        kind = pa.struct([("ids", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("vectors", pa.binary())])
+        world = SmallWorld.build(_unit(flat, len(table)).astype(np.float32))
+        one = {
+            "ids": table.column("id").to_pylist(),
+            "copies": table.column("copies").to_pylist(),
+            "vectors": flat.tobytes(),
+            "order": world.order.tobytes(),
+            "graphs": [edges.tobytes() for edges in world.graphs],
+        }
+        numbers = pa.list_(pa.int64())
+        kind = pa.struct(
+            [("ids", numbers), ("copies", numbers), ("vectors", pa.binary()), ("order", pa.binary()), ("graphs", pa.list_(pa.binary()))]
+        )
         yield pa.record_batch(
             {
                 "size": pa.array([key[0].as_py()], pa.int32()),
@@ -241,7 +297,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             }
         )
 
-    packed = "struct<ids:array<long>,copies:array<long>,vectors:binary>"
+    packed = "struct<ids:array<long>,copies:array<long>,vectors:binary,order:binary,graphs:array<binary>>"
     shards = saved(
         distinct.withColumn("size", size)
         .withColumn("shard", F.pmod("id", shards_of[F.col("size")]).cast("int"))
@@ -251,7 +307,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     )
     pairs = shards.select("size", "shard", "one", F.explode(F.sequence("shard", F.col("shards") - 1)).alias("with"))
     others = shards.select("size", F.col("shard").alias("with"), F.col("one").alias("other"))
-    tasks = max(1, sum(n * (n + 1) // 2 for n in parts.values()))
+    tasks = min(MOST_TASKS, max(1, sum(n * (n + 1) // 2 for n in parts.values())))
     found = saved(
         pairs.join(others, ["size", "with"])
         .select("one", "other", (F.col("shard") == F.col("with")).alias("same"))

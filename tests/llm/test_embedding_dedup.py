@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from ratewise.llm import embedding_dedup
-from ratewise.llm.embedding_dedup import SmallWorld, find_hits, link_embeddings
+from ratewise.llm.embedding_dedup import SmallWorld, choose_beam, find_hits, link_embeddings
 
 
 def invented_vectors(rng, n, groups, size=24):
@@ -16,11 +16,25 @@ def test_search_finds_nearly_all(monkeypatch):
     rng = np.random.default_rng(1)
     unit = invented_vectors(rng, 4000, 150).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    query, vector = find_hits(unit, SmallWorld(unit.astype(np.float32)), 0.95)
+    query, vector = find_hits(unit, SmallWorld.build(unit.astype(np.float32)), 0.95)
     exact = np.count_nonzero(unit @ unit.T >= 0.95)
     assert 0.97 * exact <= len(query) <= 1.001 * exact
 
 
+@pytest.mark.parametrize("groups", [0, 60])
+def test_the_graph_itself_finds_tight_groups_and_loners(groups):
+    """Made-up vectors: groups of 12 far apart, smaller than the narrowest beam, among loners."""
+    rng = np.random.default_rng(5)
+    centres = np.repeat(rng.normal(size=(groups, 64)), 12, axis=0)
+    unit = np.concatenate([centres + rng.normal(size=centres.shape) * 0.1, rng.normal(size=(3000 - len(centres), 64))])
+    unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
+    world = SmallWorld.build(unit)
+    beam = choose_beam(unit, world, 0.95)
+    assert beam is not None
+    _, score = world.search(unit, beam)
+    assert np.count_nonzero(score >= 0.95) >= 0.97 * np.count_nonzero(unit @ unit.T >= 0.95)
+
+
 @pytest.mark.parametrize("crowd", [0, 1500])
 def test_a_crowd_does_not_hide_lost_pairs(crowd):
     """Made-up vectors: a crowd that is all linked, and pairs far from everything else."""
@@ -29,7 +43,7 @@ def test_a_crowd_does_not_hide_lost_pairs(crowd):
     unit = np.concatenate([rng.normal(size=64) + rng.normal(size=(crowd, 64)) * 0.1, one, one + rng.normal(size=one.shape) * 0.1])
     unit = np.concatenate([unit, rng.normal(size=(4500 - len(unit), 64))])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    query, vector = find_hits(unit, SmallWorld(unit.astype(np.float32)), 0.95)
+    query, vector = find_hits(unit, SmallWorld.build(unit.astype(np.float32)), 0.95)
     pairs = np.count_nonzero((query >= crowd) & (query != vector))
     assert pairs >= 0.97 * 2 * len(one)
 
