@@ -5,8 +5,8 @@ each shard gets a hierarchical navigable small-world graph, built once and store
 with it: every level keeps a sixteenth of the level below, and a vector's edges
 lead to near vectors in different directions first, then to the nearest.
 
-All vectors are searched in every shard with a beam, so a pair can be found from
-either end. The beam widens until it passes two audits against comparing
+Within a shard, and from one shard of each pair to the other, all vectors are
+searched with a beam. The beam widens until it passes two audits against comparing
 everything: slightly changed copies of the shard's vectors must lead back to
 them, and a sample of the queries must find its own answers, at least RECALL of
 them in all and for the average query. A beam full of hits may hide more, so
@@ -219,11 +219,11 @@ def _link(threshold: float):
                 if batch.column("same")[i].as_py():
                     a, b = find_hits(unit, world, threshold)
                 else:
-                    others, times, wanted, there = unpack(batch.column("other")[i].as_py())
-                    (a, b), (c, d) = find_hits(unit, there, threshold), find_hits(wanted, world, threshold)
-                    a, b = np.concatenate([a, d]), np.concatenate([b, c]) + len(ids)
+                    others, times, wanted, _ = unpack(batch.column("other")[i].as_py())
+                    b, a = find_hits(wanted, world, threshold)
+                    b = b + len(ids)
                     ids, copies, unit = np.append(ids, others), np.append(copies, times), np.concatenate([unit, wanted])
-                # A link found from either end counts for both.
+                # Within a shard, a link found from either end counts for both.
                 low, high = np.minimum(a, b), np.maximum(a, b)
                 pair = np.unique((low * len(ids) + high)[low < high])
                 a, b = pair // len(ids), pair % len(ids)
