@@ -70,24 +70,26 @@ def _record_shape(df: DataFrame) -> DataFrame:
 def read_record_table_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str = "*.parquet",
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream exported topic records from Parquet files in ``folder`` matching ``file_glob``.
+    """Stream exported topic records from the Parquet files in ``folder``, or from its entry ``table`` alone.
 
-    New files dropped into the folder later are picked up by the next run
+    ``table`` may be a single file or a folder of files. New files dropped into the folder later are picked up by the next run
     on the same checkpoint; files already processed are never read again.
     The schema comes from the files present, or is the record shape above
     when the folder is still empty.
     """
+    # Streams take a single file only by a pattern; the braces make the name one that matches nothing else.
+    path, files = (f"{folder.rstrip('/')}/{{{table}}}", "*") if table else (folder, "*.parquet")
     try:
-        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+        schema = spark.read.option("pathGlobFilter", files).parquet(path).schema
     except AnalysisException:
         schema = RECORD_TABLE_SCHEMA
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _record_shape(reader.parquet(folder))
+    return _record_shape(reader.parquet(path))
 
 
 def read_record_table(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.log import check_limit, recent_events, recent_events_in_folder, serve_recent_events
+from ratewise.plans.streams import stream_ingest_partitioned
 from ratewise.sources.event_log import read_event_log_dir, read_newest_events
 from ratewise.sources.topic import read_record_table_stream, write_record_files
 from ratewise.streaming import queries as sq
@@ -237,3 +238,15 @@ def test_newest_events_open_only_the_newest_files(spark, tmp_path):
         assert recent_events_in_folder(newest, limit).collect() == whole[:limit]
         assert newest.select("file_path").distinct().count() == (8 if limit <= 24 else 12)
     assert read_newest_events(spark, str(tmp_path / "none"), 5).count() == 0
+
+
+def test_topic_table_may_be_a_folder_or_a_single_file(spark, tmp_path):
+    many, one = tmp_path / "many", tmp_path / "one"
+    write_records(spark, str(many / "review_messages.parquet"), FIRST)
+    write_records(spark, str(many / "review_messages.parquet"), SECOND)
+    write_records(spark, str(many / "other.parquet"), FIRST)
+    write_records(spark, str(tmp_path / "part"), FIRST)
+    one.mkdir()
+    next((tmp_path / "part").glob("*.parquet")).rename(one / "review_messages.parquet")
+    assert sorted(r["offset"] for r in stream_ingest_partitioned(spark, str(many)).collect()) == [0, 1, 2, 3, 4, 5]
+    assert sorted(r["offset"] for r in stream_ingest_partitioned(spark, str(one)).collect()) == [0, 1, 2]
