@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.log import check_limit, recent_events, recent_events_in_folder, serve_recent_events
-from ratewise.plans.streams import stream_ingest_partitioned
+from ratewise.plans.streams import stream_ingest_partitioned, stream_score_events
 from ratewise.sources.event_log import read_event_log_dir, read_newest_events
 from ratewise.sources.topic import read_record_table_stream, write_record_files
 from ratewise.streaming import queries as sq
@@ -250,3 +250,14 @@ def test_topic_table_may_be_a_folder_or_a_single_file(spark, tmp_path):
     next((tmp_path / "part").glob("*.parquet")).rename(one / "review_messages.parquet")
     assert sorted(r["offset"] for r in stream_ingest_partitioned(spark, str(many)).collect()) == [0, 1, 2, 3, 4, 5]
     assert sorted(r["offset"] for r in stream_ingest_partitioned(spark, str(one)).collect()) == [0, 1, 2]
+
+
+def test_events_of_a_folder_table_are_scored(spark, tmp_path):
+    write_records(spark, f"{tmp_path}/review_messages.parquet", FIRST)
+    write_records(spark, f"{tmp_path}/review_messages.parquet", SECOND)
+    vectors = [("user", 0, [1.0, 2.0]), ("product", 0, [3.0, 0.5]), ("product", 1, [0.0, 1.0])]
+    labels = [("user", "u1", 0), ("product", "p1", 0), ("product", "p2", 1)]
+    spark.createDataFrame(vectors, "side string, vec_id bigint, features array<float>").write.parquet(f"{tmp_path}/model_vectors.parquet")
+    spark.createDataFrame(labels, "side string, label string, vec_id bigint").write.parquet(f"{tmp_path}/id_labels.parquet")
+    scored = stream_score_events(spark, str(tmp_path)).select("offset", "prediction").collect()
+    assert sorted(map(tuple, scored)) == [(0, 4.0), (3, 4.0), (4, 2.0)]
