@@ -35,7 +35,7 @@ QUERY_BLOCK = 2048
 ITEM_BLOCK = 4096
 # Items per task group. A task scans its group in ITEM_BLOCK chunks and keeps
 # a running top-k per query, so it emits k candidates per query per group.
-ITEM_GROUP = 65536
+ITEM_GROUP = 262144
 # Longest items scored first, before a query can be done with the rest.
 FIRST_ITEMS = 256
 # Rounding allowed for when scores are compared with their bound.
@@ -111,6 +111,35 @@ def _merge(best_s: np.ndarray, best_i: np.ndarray, s: np.ndarray, i: np.ndarray,
     )
 
 
+def _pair_scores(q: np.ndarray, i: np.ndarray, normalise: bool) -> np.ndarray:
+    """The score of each row of ``q`` with the same row of ``i``, equal to that of :func:`_scores`."""
+    s, nq, ni = np.zeros((3, len(q)))
+    for j in range(q.shape[1]):
+        s += q[:, j] * i[:, j]
+        if normalise:
+            nq += q[:, j] * q[:, j]
+            ni += i[:, j] * i[:, j]
+    return s / np.sqrt(nq * ni) if normalise else s
+
+
+def _enter(best_s: np.ndarray, best_i: np.ndarray, rows: np.ndarray, s: np.ndarray, i: np.ndarray) -> None:
+    """Put scored items into the lists of their rows, which stay in order (score desc, id asc)."""
+    k = best_s.shape[1]
+    touched = np.unique(rows)
+    rows = np.concatenate([np.repeat(touched, k), rows])
+    s, i = np.concatenate([best_s[touched].ravel(), s]), np.concatenate([best_i[touched].ravel(), i])
+    order = np.lexsort((i, -s, rows))
+    starts = np.searchsorted(rows[order], touched)
+    kept = order[starts[:, None] + np.arange(k)]
+    best_s[touched], best_i[touched] = s[kept], i[kept]
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1 in single precision; those without a length become zero."""
+    lengths = np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 0).astype(np.float32)
+
+
 def _item_order(items: np.ndarray, normalise: bool, chunk: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Positions of the items in chunks from the longest vectors to the shortest, and each chunk's largest length.
 
@@ -141,14 +170,20 @@ def scan(
     score exceeds that bound for the next chunk, no later item can enter its list, and
     the query is done. A score equal to the bound still counts: ties go to smaller ids.
     ``ids`` ascend; ``banned`` holds the (query, item) positions that may not be recommended.
+
+    Once lists are full, a matrix product in single precision finds the few pairs that can still enter one,
+    and only these are scored exactly.
     """
     chunks, longest = _item_order(items, normalise, chunk)
     reach = np.ones(len(q)) if normalise else np.sqrt((q * q).sum(axis=1))
+    towards = _directions(q)
+    # Twice what rounding can change in a product of two vectors of length 1.
+    margin = (q.shape[1] + 4) * 2.0**-23
     best_s = np.full((len(q), k), -np.inf)
     best_i = np.full((len(q), k), -1, dtype=np.int64)
     by_row = np.argsort(banned[0], kind="stable")
     banned_r, banned_c = banned[0][by_row], banned[1][by_row]
-    where, scored = np.empty(len(items), np.int64), 0
+    where, scored = np.full(len(items), -1, np.int64), 0
     for lo in range(0, len(q), QUERY_BLOCK):
         hi = min(lo + QUERY_BLOCK, len(q))
         active = np.arange(lo, hi)
@@ -157,15 +192,31 @@ def scan(
             active = active[best_s[active, -1] <= reach[active] * length * (1 + SLACK)]
             if not len(active):
                 break
-            s = _scores(q[active], items[members], normalise)
-            scored += s.size
+            scored += len(active) * len(members)
+            hit_r = hit_c = np.empty(0, np.int64)
             if len(no_r):
-                where.fill(-1)
                 where[members] = np.arange(len(members))
                 row = np.searchsorted(active, no_r)
                 row[row == len(active)] = 0
                 hit = (active[row] == no_r) & (where[no_c] >= 0)
-                s[row[hit], where[no_c[hit]]] = -np.inf
+                hit_r, hit_c = row[hit], where[no_c[hit]]
+                where[members] = -1
+            least = best_s[active, -1]
+            if np.isfinite(least).all():
+                scale = reach[active] * length
+                bar = np.divide(least, scale, out=np.full(len(active), -1.0), where=scale > 0) - margin
+                near = _directions(items[members]) if normalise else (items[members] / (length or 1.0)).astype(np.float32)
+                can = towards[active] @ near.T >= bar.astype(np.float32)[:, None]
+                can[hit_r, hit_c] = False
+                pairs = np.flatnonzero(can)
+                if len(pairs) <= can.size // 8:
+                    r, c = np.divmod(pairs, len(members))
+                    v = _pair_scores(q[active[r]], items[members[c]], normalise)
+                    enters = np.isfinite(v) & (v >= least[r])
+                    _enter(best_s, best_i, active[r[enters]], v[enters], ids[members[c[enters]]])
+                    continue
+            s = _scores(q[active], items[members], normalise)
+            s[hit_r, hit_c] = -np.inf
             r, c, v, pos = _select(s, k)
             chunk_s = np.full((len(active), k), -np.inf)
             chunk_i = np.full((len(active), k), -1, dtype=np.int64)

@@ -178,3 +178,20 @@ def test_skew_join_matches_plain_join_with_hot_keys(spark):
         got = sorted(tuple(r) for r in skew_join(big, small, "k", how, share=0.1, min_rows=10)
                      .select("rid", "k", "v").collect())
         assert got == want
+
+
+def test_only_near_misses_are_scored_exactly(monkeypatch):
+    """With cosine no item can be skipped by its length, but few pairs need an exact score."""
+    rng = np.random.default_rng(5)
+    items, ids = rng.normal(size=(6000, 8)), np.arange(6000) * 2
+    items[[40, 900, 5999]] = items[7]
+    dense, exact = topk._scores, []
+    monkeypatch.setattr(topk, "_scores", lambda q, i, n: exact.append(len(q) * len(i)) or dense(q, i, n))
+    itself = (np.arange(1000), np.arange(1000))
+    found, best, _ = topk.scan(items[:1000], items, ids, 10, itself, True, 1024)
+    scores = dense(items[:1000], items, True)
+    scores[itself] = -np.inf
+    want = np.array([np.lexsort((ids, -row))[:10] for row in scores])
+    assert (best == ids[want]).all()
+    assert (found == np.take_along_axis(scores, want, axis=1)).all()
+    assert sum(exact) < 0.1 * scores.size
