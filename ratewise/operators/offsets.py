@@ -24,6 +24,9 @@ STRENGTHS = (1.0, 4.0, 16.0, 64.0, 256.0)
 #: Regularisation of the factors, each tried once.
 FACTOR_REG = (0.1, 0.4)
 PASSES = 2
+#: Largest side, in rows, that is broadcast. A fit joins both sides about ten times, with all offsets or
+#: with factors, and the driver builds and holds each broadcast.
+BROADCAST_SIDE = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ def _with_sides(rows: DataFrame, users: DataFrame, products: DataFrame, n_users:
     """``rows`` with the matching row of each side as a struct, null where there is none."""
     for side, key, name, size in ((products, "product_index", "_p", n_products), (users, "user_index", "_u", n_users)):
         packed = side.select(F.col("index").alias(key), F.struct(*(c for c in side.columns if c != "index")).alias(name))
-        rows = join_side(rows, packed, key, size, "left")
+        rows = join_side(rows, packed, key, size, "left", BROADCAST_SIDE)
     return rows
 
 
@@ -69,13 +72,13 @@ def _offsets(train: DataFrame, mean: float, n_users: int, n_products: int) -> tu
     products = _damped(train, "product_index", [above] * len(STRENGTHS))
     for i in range(PASSES):
         users = _damped(
-            join_side(train, products.withColumnRenamed("index", "product_index"), "product_index", n_products),
+            join_side(train, products.withColumnRenamed("index", "product_index"), "product_index", n_products, limit=BROADCAST_SIDE),
             "user_index",
             [above - F.col("offsets")[j] for j in range(len(STRENGTHS))],
         ).checkpoint()
         if i < PASSES - 1:
             products = _damped(
-                join_side(train, users.withColumnRenamed("index", "user_index"), "user_index", n_users),
+                join_side(train, users.withColumnRenamed("index", "user_index"), "user_index", n_users, limit=BROADCAST_SIDE),
                 "product_index",
                 [above - F.col("offsets")[j] for j in range(len(STRENGTHS))],
             ).checkpoint()

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from ratewise.operators import scoring
 from ratewise.operators.offsets import fit_offset_model, held_out_errors
 
 SCHEMA = "user_index int, product_index int, rating float, split string"
@@ -44,3 +45,17 @@ def test_missing_splits(spark):
     assert got == {"validation": (0, None, None), "test": (1, 0.5, 0.5)}
     with pytest.raises(ValueError):
         fit_offset_model(frame.where("split = 'test'"), 2, 1)
+
+
+def test_many_users_are_not_broadcast(spark, monkeypatch):
+    """The fit is the same, but the driver doesn't build a table of all users for each join."""
+    frame = spark.createDataFrame(ratings(np.random.default_rng(1), 1.0), SCHEMA)
+    errors = lambda n_users: {r.split: tuple(r) for r in held_out_errors(frame, fit_offset_model(frame, n_users, 41)).collect()}
+    small, shuffled = errors(61), []
+    join = scoring.skew_join
+    monkeypatch.setattr(scoring, "skew_join", lambda rows, side, key, how: shuffled.append(key) or join(rows, side, key, how))
+    many = errors(1_000_000)
+    assert set(shuffled) == {"user_index"}
+    for split, row in small.items():
+        assert many[split][:2] == row[:2]
+        assert many[split][2:] == pytest.approx(row[2:], rel=1e-3)
