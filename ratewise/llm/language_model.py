@@ -49,7 +49,9 @@ SMOOTHING = 50.0
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xDA942042E4DD58B5)
-_OWN_BITS = np.uint64(0xFFFFF00000000000)
+#: First bits of an n-gram's key, which come from its last word and alone decide its range.
+_OWN = 20
+_OWN_BITS = np.uint64((1 << 64) - (1 << 64 - _OWN))
 
 
 class Filter(NamedTuple):
@@ -89,7 +91,7 @@ class Filter(NamedTuple):
 
 
 def _bucket(ngrams: np.ndarray, n: int) -> np.ndarray:
-    return ((ngrams >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+    return ((ngrams >> np.uint64(64 - _OWN)) * np.uint64(n) >> np.uint64(_OWN)).astype(np.int64)
 
 
 def _position(ngrams: np.ndarray, level: int, probe: int, size: np.ndarray) -> np.ndarray:
@@ -104,7 +106,7 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _ngram(own: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """The key of n-grams: its first bits come from the last word, so that those which end alike share a range."""
-    return (own & _OWN_BITS) | (whole >> np.uint64(20))
+    return (own & _OWN_BITS) | (whole >> np.uint64(_OWN))
 
 
 def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -250,6 +252,18 @@ def _score_more(model):
     return run
 
 
+def _filter(table: pa.Table, low: int, high: int, ranges: int, probes: int) -> Filter:
+    """The ranges from ``low`` to before ``high`` from their rows; the driver holds their bits no more than twice."""
+    empty = pa.py_buffer(bytes(8))
+    own = {
+        bucket.as_py(): (first.as_buffer(), higher.as_buffer())
+        for bucket, first, higher in zip(table["bucket"], table["first"], table["higher"])
+    }
+    arrays = [a for bucket in range(low, high) for a in own.get(bucket, (empty, empty))]
+    size = np.array([8 * len(a) for a in arrays], np.int64)
+    return Filter(np.frombuffer(b"".join(arrays), np.uint8), np.cumsum(size) - size, size, low, ranges, probes)
+
+
 def _filters(parts: DataFrame, ranges: int, probes: int) -> Iterator[Filter]:
     """The filter in runs of ranges of at most BROADCAST_BYTES (or one range), each read when it is asked for."""
     sizes = dict(parts.select("bucket", F.octet_length("first") + F.octet_length("higher")).collect())
@@ -262,11 +276,7 @@ def _filters(parts: DataFrame, ranges: int, probes: int) -> Iterator[Filter]:
             lowest, held = bucket, 0
         held += size
     for low, high in [*borders, (lowest, ranges)]:
-        table = parts.where(F.col("bucket").between(low, high - 1)).toArrow()
-        own = {row["bucket"]: (row["first"], row["higher"]) for row in table.to_pylist()}
-        arrays = [a for bucket in range(low, high) for a in own.get(bucket, (bytes(8), bytes(8)))]
-        size = np.array([8 * len(a) for a in arrays], np.int64)
-        yield Filter(np.frombuffer(b"".join(arrays), np.uint8), np.cumsum(size) - size, size, low, ranges, probes)
+        yield _filter(parts.where(F.col("bucket").between(low, high - 1)).toArrow(), low, high, ranges, probes)
 
 
 def _frequent(counts: DataFrame) -> tuple[DataFrame, float]:

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,12 @@ def test_score_matches_exact_counts_in_one_or_many_parts(spark, monkeypatch, bro
     assert -1e-6 < min(off) and max(off) < 0.15 and sum(off) / len(off) < 0.02
     for before in list(counts)[:40]:
         assert sum(chance(counts, pairs, total, before, w) for w in counts) <= 1
+
+
+@pytest.mark.parametrize("ranges", [7, 138, 5000])
+def test_ngrams_that_end_alike_share_a_range(ranges):
+    """A part of the filter that holds a word holds all pairs that end in it, wherever it is cut."""
+    words = np.random.default_rng(8).integers(0, 1 << 64, 400_000, np.uint64)
+    alone = language_model._ngram(words, language_model.mix(words))
+    pairs = language_model._pairs(words, np.array([0, len(words)]))
+    assert (language_model._bucket(alone, ranges) == language_model._bucket(pairs, ranges)).all()
