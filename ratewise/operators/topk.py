@@ -24,9 +24,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Rows per block. Scores are computed QUERY_BLOCK x ITEM_BLOCK at a time in
 # doubles (64 MiB at these sizes), which bounds a task's memory whatever the
@@ -34,8 +35,10 @@ from pyspark.sql import types as T
 QUERY_BLOCK = 2048
 ITEM_BLOCK = 4096
 # Items per task group. A task scans its group in ITEM_BLOCK chunks and keeps
-# a running top-k per query, so it emits k candidates per query per group.
-ITEM_GROUP = 262144
+# a running top-k per query, so it emits k candidates per query per group. The
+# more items a group has, the smaller the share of them that must be scored; the
+# vectors stay in single precision, about 100 MB a group at rank 10.
+ITEM_GROUP = 1 << 21
 # Longest items scored first, before a query can be done with the rest.
 FIRST_ITEMS = 256
 # Rounding allowed for when scores are compared with their bound.
@@ -46,18 +49,16 @@ MIN_QUERY_BLOCK = 128
 # large; a task scores them QUERY_BLOCK rows at a time.
 MAX_QUERY_BLOCK = 65536
 
-CANDIDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("qid", T.LongType(), False),
-        T.StructField("iid", T.LongType(), False),
-        T.StructField("score", T.DoubleType(), False),
-        T.StructField("rank", T.IntegerType(), False),
-    ]
-)
+CANDIDATES = pa.schema([("qid", pa.int64()), ("iid", pa.int64()), ("score", pa.float64()), ("rank", pa.int32())])
 
 
-def _stack(cells: np.ndarray) -> np.ndarray:
-    return np.vstack([np.asarray(c, dtype=np.float64) for c in cells])
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """One row for each vector, in the column's own precision."""
+    vectors = column.combine_chunks()
+    lengths = pc.unique(pc.list_value_length(vectors))
+    if len(lengths) != 1 or lengths.null_count:
+        raise ValueError(f"factor lengths differ: {lengths.to_pylist()}")
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), lengths[0].as_py())
 
 
 def _scores(q: np.ndarray, i: np.ndarray, normalise: bool) -> np.ndarray:
@@ -145,7 +146,7 @@ def _item_order(items: np.ndarray, normalise: bool, chunk: int) -> tuple[list[np
 
     The first chunks are small: they set the scores that the others have to beat.
     """
-    lengths = np.ones(len(items)) if normalise else np.sqrt((items * items).sum(axis=1))
+    lengths = np.ones(len(items)) if normalise else np.sqrt(np.einsum("ij,ij->i", items, items, dtype=np.float64))
     order = np.argsort(-lengths, kind="stable")
     sizes = [min(chunk, FIRST_ITEMS)]
     while sum(sizes) < len(items):
@@ -193,6 +194,7 @@ def scan(
             if not len(active):
                 break
             scored += len(active) * len(members)
+            part = items[members].astype(np.float64)
             hit_r = hit_c = np.empty(0, np.int64)
             if len(no_r):
                 where[members] = np.arange(len(members))
@@ -205,17 +207,17 @@ def scan(
             if np.isfinite(least).all():
                 scale = reach[active] * length
                 bar = np.divide(least, scale, out=np.full(len(active), -1.0), where=scale > 0) - margin
-                near = _directions(items[members]) if normalise else (items[members] / (length or 1.0)).astype(np.float32)
+                near = _directions(part) if normalise else (part / (length or 1.0)).astype(np.float32)
                 can = towards[active] @ near.T >= bar.astype(np.float32)[:, None]
                 can[hit_r, hit_c] = False
                 pairs = np.flatnonzero(can)
                 if len(pairs) <= can.size // 8:
                     r, c = np.divmod(pairs, len(members))
-                    v = _pair_scores(q[active[r]], items[members[c]], normalise)
+                    v = _pair_scores(q[active[r]], part[c], normalise)
                     enters = np.isfinite(v) & (v >= least[r])
                     _enter(best_s, best_i, active[r[enters]], v[enters], ids[members[c[enters]]])
                     continue
-            s = _scores(q[active], items[members], normalise)
+            s = _scores(q[active], part, normalise)
             s[hit_r, hit_c] = -np.inf
             r, c, v, pos = _select(s, k)
             chunk_s = np.full((len(active), k), -np.inf)
@@ -227,45 +229,33 @@ def scan(
 
 
 def _block_scorer(k: int, normalise: bool, skip_self: bool, chunk: int):
-    def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        is_vec = left["ex_item"].isna().to_numpy()
-        vecs = left[is_vec]
+    def score_block(left: pa.Table, right: pa.Table) -> pa.Table:
+        is_vec = pc.is_null(left["ex_item"])
+        vecs, ex = left.filter(is_vec), left.filter(pc.invert(is_vec))
         if len(vecs) == 0 or len(right) == 0:
-            return pd.DataFrame({"qid": [], "iid": [], "score": [], "rank": []}).astype(
-                {"qid": "int64", "iid": "int64", "score": "float64", "rank": "int32"}
-            )
-        q_ids = vecs["id"].to_numpy(dtype=np.int64)
-        q = _stack(vecs["features"].to_numpy())
-        order = np.argsort(right["id"].to_numpy(dtype=np.int64), kind="stable")
-        i_ids = right["id"].to_numpy(dtype=np.int64)[order]
-        items = _stack(right["features"].to_numpy()[order])
+            return pa.table({"qid": [], "iid": [], "score": [], "rank": []}, CANDIDATES)
+        q_ids, q = vecs["id"].to_numpy(), _matrix(vecs["features"]).astype(np.float64)
+        order = np.argsort(right["id"].to_numpy(), kind="stable")
+        i_ids, items = right["id"].to_numpy()[order], _matrix(right["features"])[order]
         if q.shape[1] != items.shape[1]:
             raise ValueError(f"factor lengths differ: {q.shape[1]} and {items.shape[1]}")
         # (row, column) cells that may not be recommended, as positions in the sorted items.
-        item_index = pd.Index(i_ids)
         banned_r, banned_c = np.empty(0, np.int64), np.empty(0, np.int64)
         if skip_self:
-            cols = item_index.get_indexer(q_ids)
+            cols = pd.Index(i_ids).get_indexer(q_ids)
             hit = cols >= 0
             banned_r, banned_c = np.nonzero(hit)[0], cols[hit]
-        ex = left[~is_vec]
         if len(ex):
-            rows = pd.Index(q_ids).get_indexer(ex["id"].to_numpy(dtype=np.int64))
-            cols = item_index.get_indexer(ex["ex_item"].to_numpy(dtype=np.int64))
+            rows = pd.Index(q_ids).get_indexer(ex["id"].to_numpy())
+            cols = pd.Index(i_ids).get_indexer(ex["ex_item"].to_numpy())
             hit = (rows >= 0) & (cols >= 0)
             banned_r = np.concatenate([banned_r, rows[hit]])
             banned_c = np.concatenate([banned_c, cols[hit]])
 
         best_s, best_i, _ = scan(q, items, i_ids, k, (banned_r, banned_c), normalise, chunk)
         rows, cols = np.nonzero(np.isfinite(best_s))
-        return pd.DataFrame(
-            {
-                "qid": q_ids[rows],
-                "iid": best_i[rows, cols],
-                "score": best_s[rows, cols],
-                "rank": (cols + 1).astype(np.int32),
-            }
-        )
+        found = [q_ids[rows], best_i[rows, cols], best_s[rows, cols], (cols + 1).astype(np.int32)]
+        return pa.Table.from_arrays([pa.array(c) for c in found], schema=CANDIDATES)
 
     return score_block
 
@@ -338,7 +328,7 @@ def top_k(
     candidates = (
         left.groupBy("qb", "ib")
         .cogroup(right.groupBy("qb", "ib"))
-        .applyInPandas(_block_scorer(k, cosine, skip_self, ITEM_BLOCK), CANDIDATE_SCHEMA)
+        .applyInArrow(_block_scorer(k, cosine, skip_self, ITEM_BLOCK), "qid long, iid long, score double, rank int")
     )
     if i_blocks == 1:
         # One product group: each task's running top-k is already final.

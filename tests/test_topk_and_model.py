@@ -195,3 +195,12 @@ def test_only_near_misses_are_scored_exactly(monkeypatch):
     assert (best == ids[want]).all()
     assert (found == np.take_along_axis(scores, want, axis=1)).all()
     assert sum(exact) < 0.1 * scores.size
+
+
+def test_items_in_single_precision_are_scored_in_double():
+    """Vectors may stay as stored, which halves a task's memory, without changing any score."""
+    vectors = np.random.default_rng(5).random((3000, 10), np.float32)
+    ids, itself = np.arange(3000), (np.arange(500), np.arange(500))
+    for cosine in (False, True):
+        results = [topk.scan(vectors[:500].astype(float), v, ids, 5, itself, cosine, 512) for v in (vectors, vectors.astype(float))]
+        assert np.array_equal(results[0][0], results[1][0]) and np.array_equal(results[0][1], results[1][1])
