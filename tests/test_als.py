@@ -48,6 +48,17 @@ def test_factors_are_non_negative_and_objective_falls(planted):
     assert objs[0] >= objs[1] * (1 - 1e-6) and objs[1] >= objs[2] * (1 - 1e-6)
 
 
+def test_further_iterations_equal_those_of_a_longer_fit(planted):
+    train, _ = planted
+    model = A.fit_als(train, A.AlsParams(max_iter=1))
+    for i in (2, 3, 4):
+        model = A.next_iteration(train, model, 0.1)
+        longer = A.fit_als(train, A.AlsParams(max_iter=i))
+        want, got = (A.objective(train, m, 0.1).first() for m in (longer, model))
+        assert got["objective"] == pytest.approx(want["objective"], rel=1e-4)
+        assert got["train_rmse"] == pytest.approx(want["train_rmse"], rel=1e-3)
+
+
 def test_user_factors_solve_their_non_negative_least_squares(planted):
     train, _ = planted
     reg = 0.1
