@@ -81,23 +81,17 @@ def _select(s: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
     Returns row, column, score and position within the row of each kept entry.
     """
-    n_cols = s.shape[1]
-    if n_cols > k:
-        kth = np.partition(s, n_cols - k, axis=1)[:, n_cols - k]
-        mask = (s >= kth[:, None]) & np.isfinite(s)
-    else:
-        mask = np.isfinite(s)
-    rows, cols = np.nonzero(mask)
-    vals = s[rows, cols]
-    order = np.lexsort((cols, -vals, rows))
-    rows, cols, vals = rows[order], cols[order], vals[order]
-    if len(rows) == 0:
-        return rows, cols, vals, rows
-    idx = np.arange(len(rows))
-    starts = np.where(np.r_[True, rows[1:] != rows[:-1]], idx, 0)
-    pos = idx - np.maximum.accumulate(starts)
-    keep = pos < k
-    return rows[keep], cols[keep], vals[keep], pos[keep]
+    left = np.where(np.isfinite(s), s, -np.inf)
+    each = np.arange(len(s))
+    cols = np.empty((len(s), min(k, s.shape[1])), np.int64)
+    vals = np.empty(cols.shape)
+    for pos in range(cols.shape[1]):
+        # The first of equal scores, however many items tie.
+        cols[:, pos] = left.argmax(axis=1)
+        vals[:, pos] = left[each, cols[:, pos]]
+        left[each, cols[:, pos]] = -np.inf
+    rows, pos = np.nonzero(np.isfinite(vals))
+    return rows, cols[rows, pos], vals[rows, pos], pos
 
 
 def _merge(best_s: np.ndarray, best_i: np.ndarray, s: np.ndarray, i: np.ndarray, k: int):
@@ -156,6 +150,21 @@ def _item_order(items: np.ndarray, normalise: bool, chunk: int) -> tuple[list[np
     return chunks, lengths[order[starts]]
 
 
+def _first_items(
+    best_s: np.ndarray, best_i: np.ndarray, rows: np.ndarray, items: np.ndarray, ids: np.ndarray, banned: tuple[np.ndarray, np.ndarray]
+) -> None:
+    """Fill the lists of queries that score 0 with every item: all items tie, so the smallest ids win."""
+    k = best_s.shape[1]
+    usable = np.flatnonzero(np.isfinite(items).all(axis=1))
+    starts, ends = (np.searchsorted(banned[0], rows, side) for side in ("left", "right"))
+    for row, start, end in zip(rows, starts, ends):
+        first = usable[: k + end - start]
+        if end > start:
+            first = first[~np.isin(first, banned[1][start:end])][:k]
+        best_s[row, : len(first)] = 0
+        best_i[row, : len(first)] = ids[first]
+
+
 def scan(
     q: np.ndarray,
     items: np.ndarray,
@@ -173,7 +182,7 @@ def scan(
     ``ids`` ascend; ``banned`` holds the (query, item) positions that may not be recommended.
 
     Once lists are full, a matrix product in single precision finds the few pairs that can still enter one,
-    and only these are scored exactly.
+    and only these are scored exactly. Zero vectors never get past a bound, so their lists are filled without scoring.
     """
     chunks, longest = _item_order(items, normalise, chunk)
     reach = np.ones(len(q)) if normalise else np.sqrt((q * q).sum(axis=1))
@@ -185,9 +194,12 @@ def scan(
     by_row = np.argsort(banned[0], kind="stable")
     banned_r, banned_c = banned[0][by_row], banned[1][by_row]
     where, scored = np.full(len(items), -1, np.int64), 0
+    zero = np.zeros(len(q), bool) if normalise else ~q.any(axis=1)
+    if zero.any():
+        _first_items(best_s, best_i, np.flatnonzero(zero), items, ids, (banned_r, banned_c))
     for lo in range(0, len(q), QUERY_BLOCK):
         hi = min(lo + QUERY_BLOCK, len(q))
-        active = np.arange(lo, hi)
+        active = lo + np.flatnonzero(~zero[lo:hi])
         no_r, no_c = (b[np.searchsorted(banned_r, lo) : np.searchsorted(banned_r, hi)] for b in (banned_r, banned_c))
         for members, length in zip(chunks, longest):
             active = active[best_s[active, -1] <= reach[active] * length * (1 + SLACK)]
@@ -214,8 +226,9 @@ def scan(
                 if len(pairs) <= can.size // 8:
                     r, c = np.divmod(pairs, len(members))
                     v = _pair_scores(q[active[r]], part[c], normalise)
-                    enters = np.isfinite(v) & (v >= least[r])
-                    _enter(best_s, best_i, active[r[enters]], v[enters], ids[members[c[enters]]])
+                    i = ids[members[c]]
+                    enters = np.isfinite(v) & ((v > least[r]) | (v == least[r]) & (i < best_i[active[r], -1]))
+                    _enter(best_s, best_i, active[r[enters]], v[enters], i[enters])
                     continue
             s = _scores(q[active], part, normalise)
             s[hit_r, hit_c] = -np.inf

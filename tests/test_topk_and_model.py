@@ -78,6 +78,22 @@ def test_shorter_items_are_skipped_once_lists_are_full(vectors):
     assert scored < 0.5 * scores.size
 
 
+def test_zero_vectors_are_ranked_without_scoring_every_item():
+    """All items tie at 0 for them, so they get the smallest ids that are allowed."""
+    rng = np.random.default_rng(3)
+    q, items, ids = rng.random((300, 6)), rng.random((4000, 6)) * (0.99 ** np.arange(4000))[:, None], np.arange(4000) * 3
+    q[[5, 70, 299]] = 0
+    items[2] = np.inf, 0, 0, 0, 0, 0
+    items[2, 0] = np.nan
+    banned = np.array([70, 8, 70, 70]), np.array([0, 9, 3, 900])
+    found, best, scored = topk.scan(q, items, ids, 3, banned, False, 512)
+    assert best[[5, 70, 299]].tolist() == [[0, 3, 9], [3, 12, 15], [0, 3, 9]]
+    assert not found[[5, 70, 299]].any()
+    assert scored < 0.5 * len(q) * len(items)
+    few, short, _ = topk.scan(q[5:6], items[:2], ids[:2], 3, (np.array([0]), np.array([1])), False, 512)
+    assert short.tolist() == [[0, -1, -1]] and few.tolist() == [[0, -np.inf, -np.inf]]
+
+
 def test_top_k_exclusions_and_short_lists(spark, vectors, monkeypatch):
     monkeypatch.setattr(topk, "ITEM_BLOCK", 50)
     monkeypatch.setattr(topk, "ITEM_GROUP", 300)
